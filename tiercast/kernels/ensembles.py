@@ -1,0 +1,215 @@
+"""Boosted trees and random forests for one series, on top of the batched tree grower.
+
+Each tree chooses greedily among a fresh random draw of thresholds, dealt evenly over the features,
+rather than among all of them. That is what makes 250 fits per search affordable.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from math import exp, factorial, isqrt
+from typing import NamedTuple
+
+import numpy as np
+
+from tiercast.kernels.arrays import uniform
+from tiercast.kernels.model import Folds, Model, Problem
+from tiercast.kernels.trees import MAX_SINGLE_PRECISION_ROWS, Rules, Trees, grow
+
+BOOSTING_MIN_LEAF = 20
+BOOSTING_CANDIDATE_SPLITS = 32
+FOREST_CANDIDATE_SPLITS = 64
+
+_POISSON_CDF = np.cumsum([exp(-1) / factorial(k) for k in range(8)])
+_THRESHOLDS, _ROWS, _COLUMNS = range(3)
+
+
+class _Spec(NamedTuple):
+    """One ensemble's settings; the last six are the grower's ``Rules``. Forests have no learning rate."""
+
+    n_trees: int
+    rate: float
+    row_share: float
+    column_share: float | str
+    max_depth: int
+    min_leaf: int
+    min_split: int
+    min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+
+    @property
+    def tree_weight(self) -> float:
+        return self.rate or 1 / self.n_trees
+
+    def with_column_count(self, n_features: int) -> _Spec:
+        named = {"sqrt": isqrt(n_features), "log2": n_features.bit_length() - 1}
+        share = self.column_share
+        return self._replace(column_share=max(1, named[share] if share in named else round(share * n_features)))
+
+
+class _Grown(NamedTuple):
+    """Trees of the problems ``owner`` and the models ``models``, with their candidate splits."""
+
+    owner: np.ndarray
+    models: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    trees: Trees
+
+
+def precision(problem: Problem) -> type:
+    """Problems of one precision can share a batch without affecting each other's results."""
+    return np.float32 if len(problem.y) <= MAX_SINGLE_PRECISION_ROWS else np.float64
+
+
+def cross_validate(
+    problems: Sequence[Problem], folds: Sequence[Folds], candidates: Sequence[Mapping], seed: int
+) -> np.ndarray:
+    """Predictions [problem, candidate, fold, test row]. Candidates that differ only in tree count share a fit."""
+    specs = [_spec(params, max(len(problem.y) for problem in problems)) for params in candidates]
+    longest = {spec[1:]: spec for spec in sorted(specs, key=lambda spec: spec.n_trees)}
+    fit_of = [list(longest).index(spec[1:]) for spec in specs]
+    n_train, test = (np.concatenate([np.stack(part)] * len(longest), axis=1) for part in zip(*folds))
+    n_folds = len(folds[0].n_train)
+    models = [spec for spec in longest.values() for _ in range(n_folds)]
+
+    batch = _Batch(problems, [models] * len(problems), n_train, seed)
+    summed = np.zeros(test.shape)
+    predictions = np.empty((len(problems), len(specs), *folds[0].test.shape))
+    for stop in sorted({spec.n_trees for spec in specs}):
+        for grown in batch.grow_until(stop, test):
+            cells = np.ix_(grown.owner, grown.models)
+            np.add.at(summed, cells, np.take_along_axis(grown.trees.fitted, test[cells], axis=2))
+        for candidate, (spec, fit) in enumerate(zip(specs, fit_of)):
+            if spec.n_trees == stop:
+                own = slice(fit * n_folds, (fit + 1) * n_folds)
+                predictions[:, candidate] = batch.means[:, own] + spec.tree_weight * summed[:, own]
+    return predictions
+
+
+def fit(problems: Sequence[Problem], settings: Sequence[Mapping], seed: int) -> list[Model]:
+    """One model per problem, each with its own settings, on all rows."""
+    specs = [_spec(params, len(problem.y)) for problem, params in zip(problems, settings)]
+    batch = _Batch(problems, [[spec] for spec in specs], np.array([[len(problem.y)] for problem in problems]), seed)
+    root_sums, parts = np.zeros(len(problems)), []
+    for stop in sorted({spec.n_trees for spec in specs}):
+        for grown in batch.grow_until(stop):
+            np.add.at(root_sums, grown.owner, grown.trees.node_value[0])
+            parts.append(_split_records(grown))
+    owner, *records = map(np.concatenate, zip(*parts))
+    models = []
+    for index, spec in enumerate(specs):
+        branch, parent_branch, feature, threshold, values = (record[owner == index] for record in records)
+        tree_key = np.cumsum(parent_branch < 0) * 2 * batch.width
+        parent = 2 * np.searchsorted(tree_key + branch, tree_key + (parent_branch & ~1)) + parent_branch % 2
+        models.append(
+            Model(
+                intercept=batch.means[index].item() + spec.tree_weight * root_sums[index],
+                split_parent=np.where(parent_branch < 0, -1, parent).astype(np.int32),
+                split_feature=feature.astype(np.int32),
+                split_threshold=threshold,
+                branch_value=spec.tree_weight * values.ravel().astype(float),
+            )
+        )
+    return models
+
+
+def _spec(params: Mapping, n_rows: int) -> _Spec:
+    n_trees = int(params["n_estimators"])
+    if "learning_rate" not in params:
+        min_leaf = params["min_samples_leaf"]
+        min_split = max(params["min_samples_split"], 2 * min_leaf)
+        return _Spec(n_trees, 0.0, 1.0, params["max_features"], params["max_depth"] or n_rows, min_leaf, min_split)
+    # Depths that the leaf size puts out of reach are all the same model.
+    depth = min(params["max_depth"], max(1, n_rows // BOOSTING_MIN_LEAF - 1))
+    shares = params.get("subsample", 1.0), params.get("colsample_bytree", 1.0)
+    penalties = (params.get(name, 0.0) for name in ("gamma", "reg_alpha", "reg_lambda"))
+    return _Spec(n_trees, params["learning_rate"], *shares, depth, BOOSTING_MIN_LEAF, 2 * BOOSTING_MIN_LEAF, *penalties)
+
+
+def _split_records(grown: _Grown) -> tuple[np.ndarray, ...]:
+    """The splits that were made, tree by tree. Branch b of a tree leads to its node b + 1."""
+    tree, step = np.nonzero(grown.trees.parent.T >= 0)
+    parent, split, value = grown.trees.parent[step, tree], grown.trees.split[step, tree], grown.trees.node_value
+    gains = np.column_stack([value[2 * step + 1, tree], value[2 * step + 2, tree]]) - value[parent, tree, None]
+    return grown.owner[tree], 2 * step, parent - 1, grown.feature[tree, split], grown.threshold[tree, split], gains
+
+
+class _Batch:
+    """Ensembles ``specs[problem][model]`` in training, each on its first ``n_train[problem, model]`` rows."""
+
+    def __init__(self, problems: Sequence[Problem], specs: Sequence[Sequence[_Spec]], n_train: np.ndarray, seed: int):
+        self.seed, self.n_grown, self.is_forest = seed, 0, not specs[0][0].rate
+        self.width = max(BOOSTING_MIN_LEAF + 1, *(len(problem.y) for problem in problems))
+        self.n_features, self.n_rows = np.array([problem.x.shape for problem in problems]).T[:, :, None]
+        self.x = np.full((len(problems), max(1, self.n_features.max()), self.width), np.nan)
+        y = np.zeros((len(problems), 1, self.width))
+        for index, (x, target, _) in enumerate(problems):
+            self.x[index, : len(x), : len(target)], y[index, 0, : len(target)] = x, target
+        self.ordered = np.sort(self.x, axis=2)
+
+        dtype = precision(problems[0])
+        counted = [[spec.with_column_count(len(problem.x)) for spec in row] for problem, row in zip(problems, specs)]
+        self.specs = np.array(counted, dtype).transpose(2, 0, 1)
+        self.in_train = (np.arange(self.width) < n_train[:, :, None]).astype(dtype)
+        self.means = (np.take_along_axis(y[:, 0].cumsum(axis=1), n_train - 1, axis=1) / n_train)[:, :, None]
+        self.targets = (y - self.means).astype(dtype)
+
+    def grow_until(self, n_trees: int, test: np.ndarray | None = None) -> Iterator[_Grown]:
+        """Extend the ensembles that are to have at least ``n_trees`` trees to that many."""
+        growing = self.specs[0] >= n_trees
+        owner, models = np.flatnonzero(growing.any(axis=1)), np.flatnonzero(growing.any(axis=0))
+        numbers, self.n_grown = np.arange(self.n_grown, n_trees), n_trees
+        if self.is_forest:
+            return self._bag(owner.repeat(len(numbers)), models, np.tile(numbers, len(owner))[:, None], test)
+        return self._boost(owner, models, numbers)
+
+    def _boost(self, owner: np.ndarray, models: np.ndarray, numbers: np.ndarray) -> Iterator[_Grown]:
+        cells = np.ix_(owner, models)
+        spec = _Spec(*(setting[cells] for setting in self.specs))
+        residuals, in_train = self.targets[cells], self.in_train[cells]
+        samples_rows, samples_columns = (spec.row_share < 1).any(), (spec.column_share < self.n_features[owner]).any()
+        draws = (
+            uniform(self.seed, stream, numbers[:, None], np.arange(size))
+            for stream, size in enumerate([BOOSTING_CANDIDATE_SPLITS, self.width, self.x.shape[1]])
+        )
+        for number, threshold_draws, row_draws, column_draws in zip(numbers, *draws):
+            feature, threshold, goes_left = self._candidate_splits(owner, number, threshold_draws, BOOSTING_MIN_LEAF)
+            weights = in_train * (row_draws < spec.row_share[:, :, None]) if samples_rows else in_train
+            mask = self._column_mask(owner, feature, column_draws, spec) if samples_columns else None
+            trees = grow(goes_left, weights, residuals, Rules(*spec[4:]), (lambda: mask) if samples_columns else None)
+            residuals -= spec.rate[:, :, None] * trees.fitted
+            yield _Grown(owner, models, feature, threshold, trees)
+        self.targets[cells] = residuals
+
+    def _bag(self, owner: np.ndarray, models: np.ndarray, number: np.ndarray, test: np.ndarray | None) -> Iterator[_Grown]:
+        """A forest's trees are independent, so they grow side by side, and only toward the ``test`` rows if given."""
+        cells = np.ix_(owner, models)
+        spec = _Spec(*(setting[cells] for setting in self.specs))
+        threshold_draws = uniform(self.seed, _THRESHOLDS, number, np.arange(FOREST_CANDIDATE_SPLITS))
+        feature, threshold, goes_left = self._candidate_splits(owner, number, threshold_draws, 1)
+        bootstrap = np.searchsorted(_POISSON_CDF, uniform(self.seed, _ROWS, number, np.arange(self.width)))
+        weights = self.in_train[cells] * bootstrap[:, None].astype(np.uint8)
+        masks = (
+            self._column_mask(owner, feature, uniform(self.seed, _COLUMNS, node, number, np.arange(self.x.shape[1])), spec)
+            for node in count()
+        )
+        wanted = None if test is None else test[cells]
+        trees = grow(goes_left, weights, self.targets[cells], Rules(*spec[4:]), lambda: next(masks), wanted)
+        yield _Grown(owner, models, feature, threshold, trees)
+
+    def _candidate_splits(self, owner: np.ndarray, number: np.ndarray, draws: np.ndarray, margin: int) -> tuple:
+        """Thresholds at random ranks, ``margin`` rows from either end. Missing values always go right."""
+        n_splits, n_rows, problem = draws.shape[-1], self.n_rows[owner], owner[:, None]
+        feature = (np.arange(n_splits) + number * n_splits) % np.maximum(self.n_features[owner], 1)
+        rank = margin + (draws * np.maximum(n_rows - 2 * margin + 1, 0)).astype(int)
+        threshold = np.fmin((self.ordered[problem, feature, rank - 1] + self.ordered[problem, feature, rank]) / 2, np.inf)
+        return feature, threshold, self.x[problem, feature] <= threshold[:, :, None]
+
+    def _column_mask(self, owner: np.ndarray, feature: np.ndarray, draws: np.ndarray, spec: _Spec) -> np.ndarray:
+        """Which candidate splits lie on the features with the lowest draws, as [split, problem, model]."""
+        order = np.where(np.arange(self.x.shape[1]) < self.n_features[owner], draws, 1).argsort(axis=1)
+        rank = np.take_along_axis(order.argsort(axis=1), feature, axis=1).astype(spec.column_share.dtype)
+        return np.ascontiguousarray(rank.T)[:, :, None] < spec.column_share

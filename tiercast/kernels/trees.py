@@ -1,0 +1,159 @@
+"""Regression trees on short series, grown many at a time.
+
+A series has a few hundred rows, so growing its trees one by one would be all interpreter overhead.
+Here all trees split one node per step, and one product with the 0/1 matrix of candidate splits gives
+every tree's sums on the left of every split. Arrays are indexed [problem, model, row]: the models of
+a problem share its rows and candidate splits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+# Longer series need doubles to leave enough digits for the targets.
+MAX_SINGLE_PRECISION_ROWS = 192
+
+
+class Rules(NamedTuple):
+    """Growth limits and penalties, each as an array [problem, model]."""
+
+    max_depth: np.ndarray
+    min_leaf: np.ndarray
+    min_split: np.ndarray
+    min_gain: np.ndarray
+    l1: np.ndarray
+    l2: np.ndarray
+
+
+class Trees(NamedTuple):
+    """Step s splits node ``parent[s]`` (-1: none) by candidate ``split[s]`` into nodes 2s + 1 and 2s + 2."""
+
+    parent: np.ndarray
+    split: np.ndarray
+    node_value: np.ndarray
+    fitted: np.ndarray
+
+
+def grow(
+    goes_left: np.ndarray,
+    weights: np.ndarray,
+    targets: np.ndarray,
+    rules: Rules,
+    allowed: Callable[[], np.ndarray] | None = None,
+    wanted: np.ndarray | None = None,
+) -> Trees:
+    """Grow one greedy tree per problem and model over the candidate splits ``goes_left[problem, split, row]``.
+
+    ``weights`` are whole numbers, 0 for rows that are only predicted. ``allowed()`` gives the mask
+    [split, problem, model] of the next node. Given ``wanted`` rows, only branches that hold one are grown.
+    """
+    n_problems, n_models, width = targets.shape
+    n_splits, n_trees = goes_left.shape[1], n_problems * n_models
+    rules = Rules(*(rule.ravel() for rule in rules))
+    packed, unit = _pack(weights.reshape(n_trees, width), targets.reshape(n_trees, width))
+    l1, min_gain, penalised = rules.l1 / unit, rules.min_gain / unit**2, rules.l1.any() or rules.l2.any()
+    indicators, sides = goes_left.astype(packed.dtype), goes_left.reshape(-1, width).view(np.uint8)
+
+    max_steps = int(width // rules.min_leaf.min())
+    tree, first_split = np.arange(n_trees), np.arange(n_problems).repeat(n_models) * n_splits
+    node_of = np.zeros((n_trees, width), np.min_scalar_type(2 * max_steps))
+    totals, depths = np.zeros((2, 2 * max_steps + 1, n_trees), packed.dtype)
+    pending = np.zeros(totals.shape, np.uint16)
+    parents, splits = np.empty((2, max_steps, n_trees), np.intp)
+    left = np.empty((n_splits, n_trees), packed.dtype)
+    left_by_problem = left.reshape(n_splits, n_problems, n_models).transpose(1, 0, 2)
+    totals[0] = np.einsum("tr->t", packed)
+    wanted_cells = None if wanted is None else wanted.reshape(n_trees, -1).T + tree * width
+
+    step, node, active = 0, np.zeros(n_trees, np.intp), np.rint(totals[0]) >= rules.min_split
+    while step < max_steps and active.any():
+        cell = node * n_trees + tree
+        total, depth = totals.take(cell), depths.take(cell)
+        inside = (node_of == node.astype(node_of.dtype)[:, None]).view(np.uint8)
+        values = packed * inside if step else packed
+        np.matmul(indicators, values.reshape(targets.shape).transpose(0, 2, 1), out=left_by_problem)
+        gain = _penalised_gain(left, total, rules.min_leaf, l1, rules.l2) if penalised else _gain(left, total, rules.min_leaf)
+        if allowed:
+            gain *= allowed().reshape(left.shape).view(np.uint8)
+        splits[step] = best = gain.argmax(axis=0)
+        chosen = best * n_trees + tree
+        active &= gain.take(chosen) > min_gain
+        parents[step] = np.where(active, node, -1)
+
+        children = slice(2 * step + 1, 2 * step + 3)
+        moved = node_of.dtype.type(2 * step + 2) - sides.take(first_split + best, axis=0)
+        moved *= inside
+        moved[~active] = 0
+        np.maximum(node_of, moved, out=node_of)
+        left_total = left.take(chosen)
+        totals[children], depths[children] = (left_total, total - left_total), depth + 1
+        can_split = active & (depth + 1 < rules.max_depth) & (np.rint(totals[children]) >= rules.min_split)
+        child_ids = np.arange(children.start, children.stop, dtype=np.uint16)[:, None]
+        if wanted is not None:
+            can_split &= (node_of.take(wanted_cells) == child_ids[:, None]).any(axis=1)
+        pending[children] = can_split * child_ids
+        pending.put(cell, 0)
+        node = pending[: children.stop].max(axis=0).astype(np.intp)
+        step, active = step + 1, node > 0
+
+    sizes = np.rint(totals[: 2 * step + 1])
+    sums = totals[: 2 * step + 1] - sizes
+    node_value = (sums - np.clip(sums, -l1, l1)) / np.maximum(sizes + rules.l2, 1) * unit
+    fitted = np.ascontiguousarray(node_value.T).take(node_of + (tree * len(sizes))[:, None], mode="wrap")
+    return Trees(parents[:step], splits[:step], node_value, fitted.reshape(targets.shape))
+
+
+def _pack(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number per row: its weight, plus its weighted target as a small multiple of the returned unit.
+
+    Any sum of these rounds to the row count and leaves the target sum as the remainder, so one product
+    yields both. Targets are rounded to a grid on which such sums are exact, which makes a tree
+    independent of the order of summation, and so of the rest of its batch.
+    """
+    packed = weights * targets
+    unit = 3 * np.einsum("tr->t", np.abs(packed), dtype=float).astype(np.float32)
+    unit[unit < 1e-12] = 1
+    coarse = MAX_SINGLE_PRECISION_ROWS if packed.dtype == np.float32 else 1.5 * 2**20
+    packed *= (1 / unit)[:, None]
+    packed += coarse
+    packed -= coarse
+    packed += weights
+    return packed, unit
+
+
+def _gain(left: np.ndarray, total: np.ndarray, min_leaf: np.ndarray) -> np.ndarray:
+    """The fall in squared error for every split, 0 where a side would be too small."""
+    n, n_left = np.maximum(np.rint(total), 1), np.rint(left)
+    gain = left - n_left
+    gain -= n_left * ((total - n) / n)
+    gain *= gain
+    balance = n - n_left
+    balance *= n_left
+    gain *= (balance >= min_leaf * (n - min_leaf)).view(np.uint8)
+    balance += 1e-20
+    gain /= balance
+    gain *= n
+    return gain
+
+
+def _penalised_gain(left: np.ndarray, total: np.ndarray, min_leaf: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """``_gain`` with L1 and L2 penalties on the leaf values."""
+
+    def score(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = np.rint(sums)
+        large_enough = size >= min_leaf
+        excess = np.maximum(np.abs(sums - size), l1)
+        excess -= l1
+        excess *= excess
+        size += l2 + 1e-20
+        excess /= size
+        return excess, large_enough
+
+    (gain, left_ok), (right, right_ok) = score(left), score(total - left)
+    gain += right
+    gain -= score(total)[0]
+    gain *= (left_ok & right_ok).view(np.uint8)
+    return gain
