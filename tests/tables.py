@@ -81,8 +81,14 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def read_rows(folder: str, name: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").select(list(TABLES[name])).to_pylist()]
+def with_altered_future(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same sales and covariates in reverse order, with other numbers after the backtest origin."""
+    later = {spelled(offset, padded) for offset in range(1, 60) for padded in (True, False)}
+
+    def altered(row: tuple) -> tuple:
+        return row if later.isdisjoint(row) else tuple(3 * v + 17 if isinstance(v, float) else v for v in row)
+
+    return {**tables, **{name: [altered(row) for row in reversed(tables[name])] for name in ("dept_sales", "store_features")}}
 
 
 def awkward_chain() -> dict[str, list[tuple]]:

@@ -15,9 +15,14 @@ def pad_rows(rows: Sequence[np.ndarray], fill: float = np.nan) -> np.ndarray:
     return padded
 
 
-def exact_mean(values: np.ndarray) -> float:
-    """A mean that returns a constant vector's value to the last bit."""
-    return values[0] + np.mean(values - values[0])
+def centred(values: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Along the last axis: the offsets from the mean (0 where ``missing``), the mean, and the count (at least 1)."""
+    offsets = np.where(missing, 0.0, values)
+    counts = np.maximum(missing.shape[-1] - np.count_nonzero(missing, axis=-1), 1)
+    means = offsets.sum(axis=-1) / counts
+    offsets -= means[..., None]
+    np.copyto(offsets, 0.0, where=missing)
+    return offsets, means, counts
 
 
 def independent_columns(triangle: np.ndarray) -> np.ndarray:

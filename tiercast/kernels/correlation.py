@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tiercast.kernels.arrays import centred
+
 
 def pairwise_pearson(left: np.ndarray, right: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Pair counts and r of every row of ``left`` with every row of ``right``.
@@ -29,11 +31,12 @@ def pairwise_pearson(left: np.ndarray, right: np.ndarray, tolerance: float) -> t
     return n_pairs.astype(np.int64), np.clip(r, -1, 1)
 
 
-def lag_correlations(columns: np.ndarray, horizon: int, lags: int, tolerance: float) -> np.ndarray:
-    """r between the target, ``columns[0]``, and each column h to h + lags - 1 rows earlier.
+def lags_in_band(
+    columns: np.ndarray, horizon: int, lags: int, low: float, high: float, tolerance: float
+) -> tuple[list[np.ndarray], ...]:
+    """Per horizon h: the column numbers, lags and r of the lagged columns with low < |r| < high against ``columns[0]``.
 
-    The result has a row per horizon h, holding the lags of the first column, then of the second, and
-    so on. Each horizon leaves out the first h + lags - 1 target rows, which lack some of its lags.
+    Candidates lie h to h + lags - 1 rows back, and the target's first h + lags - 1 rows are left out.
     """
     n_columns, n_rows = columns.shape
     longest = horizon + lags - 1
@@ -41,16 +44,17 @@ def lag_correlations(columns: np.ndarray, horizon: int, lags: int, tolerance: fl
     lagged = sliding_window_view(padded, n_rows, axis=1)[:, ::-1].reshape(-1, n_rows)
     usable = np.arange(n_rows) >= np.arange(lags, lags + horizon)[:, None]
     _, r = pairwise_pearson(np.where(usable, columns[0], np.nan), lagged, tolerance)
-    by_lag = r.reshape(horizon, n_columns, longest)
-    return np.stack([by_lag[h, :, h : h + lags].ravel() for h in range(horizon)])
+    selections = []
+    for shortest, by_lag in enumerate(r.reshape(horizon, n_columns, longest), start=1):
+        own = by_lag[:, shortest - 1 : shortest - 1 + lags]
+        column, offset = np.nonzero((np.abs(own) > low) & (np.abs(own) < high))
+        selections.append((column.astype(np.int32), (shortest + offset).astype(np.int32), own[column, offset]))
+    return tuple(map(list, zip(*selections)))
 
 
 def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     missing = np.isnan(values)
-    present = 1.0 - missing
-    filled = np.where(missing, 0.0, values)
-    mean = filled.sum(axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
-    return (filled - mean) * present, present
+    return centred(values, missing)[0], (~missing).astype(float)
 
 
 def _paired_pearson(left: np.ndarray, right: np.ndarray, tolerance: float) -> np.ndarray:

@@ -7,7 +7,7 @@ rather than among all of them. That is what makes 250 fits per search affordable
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from itertools import count, repeat
 from math import exp, factorial, isqrt
 from typing import NamedTuple
 
@@ -15,23 +15,23 @@ import numpy as np
 
 from tiercast.kernels.arrays import uniform
 from tiercast.kernels.model import Folds, Model, Problem
-from tiercast.kernels.trees import MAX_SINGLE_PRECISION_ROWS, Rules, Trees, grow
+from tiercast.kernels.trees import MAX_SINGLE_PRECISION_ROWS, Trees, grow
 
 BOOSTING_MIN_LEAF = 20
 BOOSTING_CANDIDATE_SPLITS = 32
 FOREST_CANDIDATE_SPLITS = 64
 
 _POISSON_CDF = np.cumsum([exp(-1) / factorial(k) for k in range(8)])
-_THRESHOLDS, _ROWS, _COLUMNS = range(3)
+_THRESHOLD_STREAM, _ROW_STREAM, _COLUMN_STREAM = range(3)
 
 
 class _Spec(NamedTuple):
-    """One ensemble's settings; the last six are the grower's ``Rules``. Forests have no learning rate."""
+    """One ensemble's settings; from ``columns`` on they are the grower's rules. A forest has rate 0."""
 
     n_trees: int
     rate: float
     row_share: float
-    column_share: float | str
+    columns: float | str
     max_depth: int
     min_leaf: int
     min_split: int
@@ -45,28 +45,21 @@ class _Spec(NamedTuple):
 
     def with_column_count(self, n_features: int) -> _Spec:
         named = {"sqrt": isqrt(n_features), "log2": n_features.bit_length() - 1}
-        share = self.column_share
-        return self._replace(column_share=max(1, named[share] if share in named else round(share * n_features)))
+        n_columns = named[self.columns] if self.columns in named else round(self.columns * n_features)
+        return self._replace(columns=max(1, n_columns))
 
 
 class _Grown(NamedTuple):
-    """Trees of the problems ``owner`` and the models ``models``, with their candidate splits."""
+    """Trees of the problems ``owner`` and the models ``models``. A candidate split is a feature and a rank in it."""
 
     owner: np.ndarray
     models: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
+    rank: np.ndarray
     trees: Trees
 
 
-def precision(problem: Problem) -> type:
-    """Problems of one precision can share a batch without affecting each other's results."""
-    return np.float32 if len(problem.y) <= MAX_SINGLE_PRECISION_ROWS else np.float64
-
-
-def cross_validate(
-    problems: Sequence[Problem], folds: Sequence[Folds], candidates: Sequence[Mapping], seed: int
-) -> np.ndarray:
+def cross_validate(problems: Sequence[Problem], folds: Sequence[Folds], candidates: Sequence[Mapping], seed: int) -> np.ndarray:
     """Predictions [problem, candidate, fold, test row]. Candidates that differ only in tree count share a fit."""
     specs = [_spec(params, max(len(problem.y) for problem in problems)) for params in candidates]
     longest = {spec[1:]: spec for spec in sorted(specs, key=lambda spec: spec.n_trees)}
@@ -79,9 +72,13 @@ def cross_validate(
     summed = np.zeros(test.shape)
     predictions = np.empty((len(problems), len(specs), *folds[0].test.shape))
     for stop in sorted({spec.n_trees for spec in specs}):
+        tested = None
         for grown in batch.grow_until(stop, test):
-            cells = np.ix_(grown.owner, grown.models)
-            np.add.at(summed, cells, np.take_along_axis(grown.trees.fitted, test[cells], axis=2))
+            if tested is None:
+                cells, sums = np.ix_(grown.owner, grown.models), np.float64(0)
+                tested = test[cells] + np.arange(0, grown.trees.fitted.size, batch.width).reshape(len(grown.owner), -1, 1)
+            sums = sums + grown.trees.fitted.take(tested)
+        np.add.at(summed, cells, sums)
         for candidate, (spec, fit) in enumerate(zip(specs, fit_of)):
             if spec.n_trees == stop:
                 own = slice(fit * n_folds, (fit + 1) * n_folds)
@@ -96,20 +93,21 @@ def fit(problems: Sequence[Problem], settings: Sequence[Mapping], seed: int) ->
     root_sums, parts = np.zeros(len(problems)), []
     for stop in sorted({spec.n_trees for spec in specs}):
         for grown in batch.grow_until(stop):
-            np.add.at(root_sums, grown.owner, grown.trees.node_value[0])
+            root_sums += np.bincount(grown.owner, grown.trees.node_value[0], len(problems))
             parts.append(_split_records(grown))
     owner, *records = map(np.concatenate, zip(*parts))
+    by_owner = np.split(owner.argsort(kind="stable"), np.bincount(owner, minlength=len(specs)).cumsum())
     models = []
-    for index, spec in enumerate(specs):
-        branch, parent_branch, feature, threshold, values = (record[owner == index] for record in records)
-        tree_key = np.cumsum(parent_branch < 0) * 2 * batch.width
-        parent = 2 * np.searchsorted(tree_key + branch, tree_key + (parent_branch & ~1)) + parent_branch % 2
+    for index, (spec, own) in enumerate(zip(specs, by_owner)):
+        branch, parent_branch, feature, rank, values = (record.take(own, 0) for record in records)
+        tree_start = np.cumsum(parent_branch < 0) * 2 * batch.width
+        parent = 2 * (np.searchsorted(tree_start + branch, tree_start + parent_branch, "right") - 1) + parent_branch % 2
         models.append(
             Model(
                 intercept=batch.means[index].item() + spec.tree_weight * root_sums[index],
                 split_parent=np.where(parent_branch < 0, -1, parent).astype(np.int32),
                 split_feature=feature.astype(np.int32),
-                split_threshold=threshold,
+                split_threshold=batch.thresholds(index, feature, rank),
                 branch_value=spec.tree_weight * values.ravel().astype(float),
             )
         )
@@ -133,8 +131,8 @@ def _split_records(grown: _Grown) -> tuple[np.ndarray, ...]:
     """The splits that were made, tree by tree. Branch b of a tree leads to its node b + 1."""
     tree, step = np.nonzero(grown.trees.parent.T >= 0)
     parent, split, value = grown.trees.parent[step, tree], grown.trees.split[step, tree], grown.trees.node_value
-    gains = np.column_stack([value[2 * step + 1, tree], value[2 * step + 2, tree]]) - value[parent, tree, None]
-    return grown.owner[tree], 2 * step, parent - 1, grown.feature[tree, split], grown.threshold[tree, split], gains
+    increments = np.column_stack([value[2 * step + 1, tree], value[2 * step + 2, tree]]) - value[parent, tree, None]
+    return grown.owner[tree], 2 * step, parent - 1, grown.feature[tree, split], grown.rank[tree, split], increments
 
 
 class _Batch:
@@ -142,74 +140,92 @@ class _Batch:
 
     def __init__(self, problems: Sequence[Problem], specs: Sequence[Sequence[_Spec]], n_train: np.ndarray, seed: int):
         self.seed, self.n_grown, self.is_forest = seed, 0, not specs[0][0].rate
-        self.width = max(BOOSTING_MIN_LEAF + 1, *(len(problem.y) for problem in problems))
         self.n_features, self.n_rows = np.array([problem.x.shape for problem in problems]).T[:, :, None]
-        self.x = np.full((len(problems), max(1, self.n_features.max()), self.width), np.nan)
-        y = np.zeros((len(problems), 1, self.width))
+        self.width = int(self.n_rows.max())
+        self.ordered = [np.sort(problem.x, axis=1) for problem in problems]
+        # How many of a feature's values lie below each row's. Missing values rank last, so they always go right.
+        shape = (len(problems), max(1, self.n_features.max()), self.width)
+        self.ranks = np.full(shape, self.width, np.min_scalar_type(self.width))
+        y = np.zeros((len(problems), self.width))
         for index, (x, target, _) in enumerate(problems):
-            self.x[index, : len(x), : len(target)], y[index, 0, : len(target)] = x, target
-        self.ordered = np.sort(self.x, axis=2)
+            y[index, : len(target)] = target
+            for ranks, ordered, values in zip(self.ranks[index], self.ordered[index], x):
+                ranks[: len(values)] = np.where(np.isnan(values), self.width, ordered.searchsorted(values))
 
-        dtype = precision(problems[0])
+        dtype = batch_key(problems[0])
         counted = [[spec.with_column_count(len(problem.x)) for spec in row] for problem, row in zip(problems, specs)]
         self.specs = np.array(counted, dtype).transpose(2, 0, 1)
         self.in_train = (np.arange(self.width) < n_train[:, :, None]).astype(dtype)
-        self.means = (np.take_along_axis(y[:, 0].cumsum(axis=1), n_train - 1, axis=1) / n_train)[:, :, None]
-        self.targets = (y - self.means).astype(dtype)
+        self.means = (np.take_along_axis(y.cumsum(axis=1), n_train - 1, axis=1) / n_train)[:, :, None]
+        # A model that cannot split keeps its mean exactly, free of sampling and rounding noise.
+        can_split = (self.n_features > 0) & (n_train >= _Spec(*self.specs).min_split)
+        self.targets = ((y[:, None] - self.means) * can_split[:, :, None]).astype(dtype)
+
+    def thresholds(self, problem: int, feature: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """The values that send a feature's ``rank`` lowest rows, and their ties, to the left."""
+        below, above = self.ordered[problem][feature, rank - 1], self.ordered[problem][feature, rank]
+        middle = np.fmin((below + above) / 2, np.inf)
+        return np.where(middle == above, below, middle)
 
     def grow_until(self, n_trees: int, test: np.ndarray | None = None) -> Iterator[_Grown]:
         """Extend the ensembles that are to have at least ``n_trees`` trees to that many."""
         growing = self.specs[0] >= n_trees
         owner, models = np.flatnonzero(growing.any(axis=1)), np.flatnonzero(growing.any(axis=0))
-        numbers, self.n_grown = np.arange(self.n_grown, n_trees), n_trees
+        numbers, self.n_grown = np.arange(self.n_grown, n_trees)[:, None], n_trees
         if self.is_forest:
-            return self._bag(owner.repeat(len(numbers)), models, np.tile(numbers, len(owner))[:, None], test)
+            return self._bag(owner.repeat(len(numbers)), models, np.tile(numbers, (len(owner), 1)), test)
         return self._boost(owner, models, numbers)
 
     def _boost(self, owner: np.ndarray, models: np.ndarray, numbers: np.ndarray) -> Iterator[_Grown]:
         cells = np.ix_(owner, models)
-        spec = _Spec(*(setting[cells] for setting in self.specs))
+        specs = np.ascontiguousarray(self.specs[:, *cells])
+        rate, row_share, rules = specs[1, :, :, None], specs[2, :, :, None], specs[3:]
         residuals, in_train = self.targets[cells], self.in_train[cells]
-        samples_rows, samples_columns = (spec.row_share < 1).any(), (spec.column_share < self.n_features[owner]).any()
-        draws = (
-            uniform(self.seed, stream, numbers[:, None], np.arange(size))
-            for stream, size in enumerate([BOOSTING_CANDIDATE_SPLITS, self.width, self.x.shape[1]])
+        samples_rows, samples_columns = (row_share < 1).any(), (rules[0] < self.n_features[owner]).any()
+        draws = zip(
+            uniform(self.seed, _THRESHOLD_STREAM, numbers, np.arange(BOOSTING_CANDIDATE_SPLITS)),
+            uniform(self.seed, _ROW_STREAM, numbers, np.arange(self.width)).astype(np.float32),
+            uniform(self.seed, _COLUMN_STREAM, numbers, np.arange(self.ranks.shape[1])),
         )
-        for number, threshold_draws, row_draws, column_draws in zip(numbers, *draws):
-            feature, threshold, goes_left = self._candidate_splits(owner, number, threshold_draws, BOOSTING_MIN_LEAF)
-            weights = in_train * (row_draws < spec.row_share[:, :, None]) if samples_rows else in_train
-            mask = self._column_mask(owner, feature, column_draws, spec) if samples_columns else None
-            trees = grow(goes_left, weights, residuals, Rules(*spec[4:]), (lambda: mask) if samples_columns else None)
-            residuals -= spec.rate[:, :, None] * trees.fitted
-            yield _Grown(owner, models, feature, threshold, trees)
+        for number, (threshold_draws, row_draws, column_draws) in zip(numbers, draws):
+            feature, rank, goes_left = self._candidate_splits(owner, number, threshold_draws, BOOSTING_MIN_LEAF)
+            weights = in_train * (row_draws <= row_share).view(np.uint8) if samples_rows else in_train
+            column_ranks = repeat(self._column_ranks(owner, feature, column_draws)) if samples_columns else None
+            trees = grow(goes_left, weights, residuals, rules, column_ranks)
+            residuals -= rate * trees.fitted
+            yield _Grown(owner, models, feature, rank, trees)
         self.targets[cells] = residuals
 
-    def _bag(self, owner: np.ndarray, models: np.ndarray, number: np.ndarray, test: np.ndarray | None) -> Iterator[_Grown]:
+    def _bag(self, owner: np.ndarray, models: np.ndarray, numbers: np.ndarray, test: np.ndarray | None) -> Iterator[_Grown]:
         """A forest's trees are independent, so they grow side by side, and only toward the ``test`` rows if given."""
-        cells = np.ix_(owner, models)
-        spec = _Spec(*(setting[cells] for setting in self.specs))
-        threshold_draws = uniform(self.seed, _THRESHOLDS, number, np.arange(FOREST_CANDIDATE_SPLITS))
-        feature, threshold, goes_left = self._candidate_splits(owner, number, threshold_draws, 1)
-        bootstrap = np.searchsorted(_POISSON_CDF, uniform(self.seed, _ROWS, number, np.arange(self.width)))
-        weights = self.in_train[cells] * bootstrap[:, None].astype(np.uint8)
-        masks = (
-            self._column_mask(owner, feature, uniform(self.seed, _COLUMNS, node, number, np.arange(self.x.shape[1])), spec)
-            for node in count()
+        cells, features = np.ix_(owner, models), np.arange(self.ranks.shape[1])
+        threshold_draws = uniform(self.seed, _THRESHOLD_STREAM, numbers, np.arange(FOREST_CANDIDATE_SPLITS))
+        feature, rank, goes_left = self._candidate_splits(owner, numbers, threshold_draws, 1)
+        bootstrap = np.searchsorted(_POISSON_CDF, uniform(self.seed, _ROW_STREAM, numbers, np.arange(self.width)))
+        trees = grow(
+            goes_left,
+            self.in_train[cells] * bootstrap[:, None].astype(np.uint8),
+            self.targets[cells],
+            np.ascontiguousarray(self.specs[3:, *cells]),
+            (self._column_ranks(owner, feature, uniform(self.seed, stream, numbers, features)) for stream in count(_COLUMN_STREAM)),
+            wanted=None if test is None else test[cells],
         )
-        wanted = None if test is None else test[cells]
-        trees = grow(goes_left, weights, self.targets[cells], Rules(*spec[4:]), lambda: next(masks), wanted)
-        yield _Grown(owner, models, feature, threshold, trees)
+        yield _Grown(owner, models, feature, rank, trees)
 
     def _candidate_splits(self, owner: np.ndarray, number: np.ndarray, draws: np.ndarray, margin: int) -> tuple:
-        """Thresholds at random ranks, ``margin`` rows from either end. Missing values always go right."""
-        n_splits, n_rows, problem = draws.shape[-1], self.n_rows[owner], owner[:, None]
+        """The features in turn, each cut at a random rank that is at least ``margin`` rows from either end."""
+        n_splits = draws.shape[-1]
         feature = (np.arange(n_splits) + number * n_splits) % np.maximum(self.n_features[owner], 1)
-        rank = margin + (draws * np.maximum(n_rows - 2 * margin + 1, 0)).astype(int)
-        threshold = np.fmin((self.ordered[problem, feature, rank - 1] + self.ordered[problem, feature, rank]) / 2, np.inf)
-        return feature, threshold, self.x[problem, feature] <= threshold[:, :, None]
-
-    def _column_mask(self, owner: np.ndarray, feature: np.ndarray, draws: np.ndarray, spec: _Spec) -> np.ndarray:
-        """Which candidate splits lie on the features with the lowest draws, as [split, problem, model]."""
-        order = np.where(np.arange(self.x.shape[1]) < self.n_features[owner], draws, 1).argsort(axis=1)
-        rank = np.take_along_axis(order.argsort(axis=1), feature, axis=1).astype(spec.column_share.dtype)
-        return np.ascontiguousarray(rank.T)[:, :, None] < spec.column_share
+        rank = margin + (draws * np.maximum(self.n_rows[owner] - 2 * margin + 1, 0)).astype(self.ranks.dtype)
+        ranks = self.ranks.reshape(-1, self.width).take(owner[:, None] * self.ranks.shape[1] + feature, 0)
+        return feature, rank, ranks < rank[:, :, None]
+
+    def _column_ranks(self, owner: np.ndarray, feature: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Per candidate split, the place of its feature in a random order of the problem's features."""
+        order = np.where(np.arange(self.ranks.shape[1]) < self.n_features[owner], draws, 1).argsort(axis=1)
+        return np.take_along_axis(order.argsort(axis=1), feature, axis=1).astype(np.float32)
+
+
+def batch_key(problem: Problem) -> type:
+    """The precision that a problem needs. Problems of one precision can share a batch without affecting each other's results."""
+    return np.float32 if len(problem.y) <= MAX_SINGLE_PRECISION_ROWS else np.float64

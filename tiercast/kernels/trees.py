@@ -8,18 +8,20 @@ a problem share its rows and candidate splits.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# Longer series need doubles to leave enough digits for the targets.
+# Longer series need doubles to leave enough digits for the targets; see ``_pack``.
 MAX_SINGLE_PRECISION_ROWS = 192
+MAX_CANDIDATE_SPLITS = 64
 
 
 class Rules(NamedTuple):
-    """Growth limits and penalties, each as an array [problem, model]."""
+    """Growth limits and penalties, each with one value per tree."""
 
+    n_columns: np.ndarray
     max_depth: np.ndarray
     min_leaf: np.ndarray
     min_split: np.ndarray
@@ -29,7 +31,7 @@ class Rules(NamedTuple):
 
 
 class Trees(NamedTuple):
-    """Step s splits node ``parent[s]`` (-1: none) by candidate ``split[s]`` into nodes 2s + 1 and 2s + 2."""
+    """Step s splits node ``parent[s, tree]`` (-1: none) by candidate ``split[s, tree]`` into nodes 2s + 1 and 2s + 2."""
 
     parent: np.ndarray
     split: np.ndarray
@@ -41,68 +43,76 @@ def grow(
     goes_left: np.ndarray,
     weights: np.ndarray,
     targets: np.ndarray,
-    rules: Rules,
-    allowed: Callable[[], np.ndarray] | None = None,
+    rules: np.ndarray,
+    column_ranks: Iterator[np.ndarray] | None = None,
     wanted: np.ndarray | None = None,
 ) -> Trees:
     """Grow one greedy tree per problem and model over the candidate splits ``goes_left[problem, split, row]``.
 
-    ``weights`` are whole numbers, 0 for rows that are only predicted. ``allowed()`` gives the mask
-    [split, problem, model] of the next node. Given ``wanted`` rows, only branches that hold one are grown.
+    ``weights`` are whole numbers, 0 for rows that are only predicted, and ``rules`` stacks the ``Rules``.
+    Each step takes the next of ``column_ranks[problem, split]`` and may use the splits ranked under
+    ``n_columns``. Given the numbers of ``wanted`` rows, only the branches that hold one are grown.
     """
     n_problems, n_models, width = targets.shape
     n_splits, n_trees = goes_left.shape[1], n_problems * n_models
-    rules = Rules(*(rule.ravel() for rule in rules))
     packed, unit = _pack(weights.reshape(n_trees, width), targets.reshape(n_trees, width))
-    l1, min_gain, penalised = rules.l1 / unit, rules.min_gain / unit**2, rules.l1.any() or rules.l2.any()
-    indicators, sides = goes_left.astype(packed.dtype), goes_left.reshape(-1, width).view(np.uint8)
+    rules = Rules(*rules.reshape(-1, n_trees))
+    own = rules = rules._replace(min_gain=rules.min_gain / unit**2, l1=rules.l1 / unit)
+    gain_of = _penalised_gain if rules.l1.any() or rules.l2.any() else _gain
+    sides = goes_left.reshape(-1, width).view(np.uint8)
+    indicators = goes_left.mT.astype(packed.dtype, order="C" if n_models > 1 else "K")
 
     max_steps = int(width // rules.min_leaf.min())
-    tree, first_split = np.arange(n_trees), np.arange(n_problems).repeat(n_models) * n_splits
-    node_of = np.zeros((n_trees, width), np.min_scalar_type(2 * max_steps))
+    leaf_of = node_of = np.zeros((n_trees, width), np.min_scalar_type(2 * max_steps))
     totals, depths = np.zeros((2, 2 * max_steps + 1, n_trees), packed.dtype)
-    pending = np.zeros(totals.shape, np.uint16)
-    parents, splits = np.empty((2, max_steps, n_trees), np.intp)
-    left = np.empty((n_splits, n_trees), packed.dtype)
-    left_by_problem = left.reshape(n_splits, n_problems, n_models).transpose(1, 0, 2)
+    pending = np.zeros(totals.shape, node_of.dtype)
+    parents, splits = np.full((2, max_steps, n_trees), -1, np.int16)
     totals[0] = np.einsum("tr->t", packed)
-    wanted_cells = None if wanted is None else wanted.reshape(n_trees, -1).T + tree * width
-
-    step, node, active = 0, np.zeros(n_trees, np.intp), np.rint(totals[0]) >= rules.min_split
-    while step < max_steps and active.any():
-        cell = node * n_trees + tree
-        total, depth = totals.take(cell), depths.take(cell)
-        inside = (node_of == node.astype(node_of.dtype)[:, None]).view(np.uint8)
-        values = packed * inside if step else packed
-        np.matmul(indicators, values.reshape(targets.shape).transpose(0, 2, 1), out=left_by_problem)
-        gain = _penalised_gain(left, total, rules.min_leaf, l1, rules.l2) if penalised else _gain(left, total, rules.min_leaf)
-        if allowed:
-            gain *= allowed().reshape(left.shape).view(np.uint8)
-        splits[step] = best = gain.argmax(axis=0)
-        chosen = best * n_trees + tree
-        active &= gain.take(chosen) > min_gain
-        parents[step] = np.where(active, node, -1)
-
-        children = slice(2 * step + 1, 2 * step + 3)
-        moved = node_of.dtype.type(2 * step + 2) - sides.take(first_split + best, axis=0)
-        moved *= inside
-        moved[~active] = 0
-        np.maximum(node_of, moved, out=node_of)
+
+    # ``tree`` lists the trees still being worked on, equally many per problem, and ``node`` the next node of each.
+    tree, columns, node = np.arange(n_trees), slice(None), np.zeros(n_trees, node_of.dtype)
+    step, active = 0, np.rint(totals[0]) >= rules.min_split
+    while step < max_steps and (busiest := active.reshape(n_problems, -1).sum(axis=1).max()):
+        if 3 * busiest * n_problems < 2 * len(tree):
+            idle_last = np.argsort(~active.reshape(n_problems, -1), axis=1, kind="stable")
+            keep = (idle_last[:, :busiest] + np.arange(0, len(tree), idle_last.shape[1])[:, None]).ravel()
+            leaf_of[columns] = node_of
+            tree, node, active, node_of, packed, *own = (a.take(keep, 0) for a in (tree, node, active, node_of, packed, *own))
+            columns, own = tree, Rules(*own)
+
+        cell, position = node * np.intp(n_trees) + tree, np.arange(len(tree))
+        total, depth = totals.take(cell), depths.take(cell) + 1
+        inside = (node_of == np.where(active, node, 2 * step + 1)[:, None]).view(np.uint8)
+        left = _left_sums(indicators, packed * inside if step else packed)
+        gain = gain_of(left, total, own)
+        if column_ranks:
+            allowed = np.less(next(column_ranks).T[:, :, None], own.n_columns.reshape(n_problems, -1), order="C")
+            gain *= allowed.reshape(gain.shape).view(np.uint8)
+        best = _argmax(gain)
+        chosen = best * len(tree) + position
+        active &= gain.take(chosen) > own.min_gain
+        parents[step, columns], splits[step, columns] = np.where(active, node, np.int16(-1)), best
+
+        children, child_ids = slice(2 * step + 1, 2 * step + 3), np.array([[2 * step + 1], [2 * step + 2]], node.dtype)
+        inside &= active.view(np.uint8)[:, None]
+        np.maximum(node_of, inside * (child_ids[1, 0] - sides.take(tree // n_models * n_splits + best, 0)), out=node_of)
         left_total = left.take(chosen)
-        totals[children], depths[children] = (left_total, total - left_total), depth + 1
-        can_split = active & (depth + 1 < rules.max_depth) & (np.rint(totals[children]) >= rules.min_split)
-        child_ids = np.arange(children.start, children.stop, dtype=np.uint16)[:, None]
+        totals[children, columns] = child_totals = np.array([left_total, total - left_total])
+        depths[children, columns] = depth
+        can_split = active & (depth < own.max_depth) & (np.rint(child_totals) >= own.min_split)
         if wanted is not None:
-            can_split &= (node_of.take(wanted_cells) == child_ids[:, None]).any(axis=1)
-        pending[children] = can_split * child_ids
-        pending.put(cell, 0)
-        node = pending[: children.stop].max(axis=0).astype(np.intp)
+            wanted_nodes = node_of.take(wanted.reshape(n_trees, -1)[columns].T + position * width)
+            can_split &= (wanted_nodes == child_ids[:, None]).any(axis=1)
+        pending[children, columns] = can_split * child_ids
+        pending.ravel()[cell] = 0
+        node = pending[: children.stop].max(axis=0)[columns]
         step, active = step + 1, node > 0
 
+    leaf_of[columns] = node_of
     sizes = np.rint(totals[: 2 * step + 1])
     sums = totals[: 2 * step + 1] - sizes
-    node_value = (sums - np.clip(sums, -l1, l1)) / np.maximum(sizes + rules.l2, 1) * unit
-    fitted = np.ascontiguousarray(node_value.T).take(node_of + (tree * len(sizes))[:, None], mode="wrap")
+    node_value = (sums - np.minimum(np.maximum(sums, -rules.l1), rules.l1)) / np.maximum(sizes + rules.l2, 1) * unit
+    fitted = node_value.T.take(leaf_of + np.arange(0, sizes.size, len(sizes))[:, None], mode="clip")
     return Trees(parents[:step], splits[:step], node_value, fitted.reshape(targets.shape))
 
 
@@ -117,14 +127,23 @@ def _pack(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndar
     unit = 3 * np.einsum("tr->t", np.abs(packed), dtype=float).astype(np.float32)
     unit[unit < 1e-12] = 1
     coarse = MAX_SINGLE_PRECISION_ROWS if packed.dtype == np.float32 else 1.5 * 2**20
-    packed *= (1 / unit)[:, None]
+    packed /= unit[:, None]
     packed += coarse
     packed -= coarse
     packed += weights
     return packed, unit
 
 
-def _gain(left: np.ndarray, total: np.ndarray, min_leaf: np.ndarray) -> np.ndarray:
+def _left_sums(indicators: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``values[tree, row]`` summed over the left side of each split, as [split, tree]."""
+    n_problems, width, n_splits = indicators.shape
+    sums = np.empty((n_splits, len(values)), values.dtype)
+    by_problem = sums.reshape(n_splits, n_problems, -1).transpose(1, 0, 2)
+    np.matmul(indicators.mT, values.reshape(n_problems, -1, width).mT, out=by_problem)
+    return sums
+
+
+def _gain(left: np.ndarray, total: np.ndarray, rules: Rules) -> np.ndarray:
     """The fall in squared error for every split, 0 where a side would be too small."""
     n, n_left = np.maximum(np.rint(total), 1), np.rint(left)
     gain = left - n_left
@@ -132,23 +151,24 @@ def _gain(left: np.ndarray, total: np.ndarray, min_leaf: np.ndarray) -> np.ndarr
     gain *= gain
     balance = n - n_left
     balance *= n_left
-    gain *= (balance >= min_leaf * (n - min_leaf)).view(np.uint8)
+    gain *= (balance >= rules.min_leaf * (n - rules.min_leaf)).view(np.uint8)
     balance += 1e-20
     gain /= balance
     gain *= n
     return gain
 
 
-def _penalised_gain(left: np.ndarray, total: np.ndarray, min_leaf: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+def _penalised_gain(left: np.ndarray, total: np.ndarray, rules: Rules) -> np.ndarray:
     """``_gain`` with L1 and L2 penalties on the leaf values."""
 
     def score(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = np.rint(sums)
-        large_enough = size >= min_leaf
-        excess = np.maximum(np.abs(sums - size), l1)
-        excess -= l1
+        large_enough = size >= rules.min_leaf
+        excess = sums - size
+        np.maximum(np.abs(excess, out=excess), rules.l1, out=excess)
+        excess -= rules.l1
         excess *= excess
-        size += l2 + 1e-20
+        size += rules.l2 + 1e-20
         excess /= size
         return excess, large_enough
 
@@ -157,3 +177,10 @@ def _penalised_gain(left: np.ndarray, total: np.ndarray, min_leaf: np.ndarray, l
     gain -= score(total)[0]
     gain *= (left_ok & right_ok).view(np.uint8)
     return gain
+
+
+def _argmax(gain: np.ndarray) -> np.ndarray:
+    """The best split per tree. With its number in a gain's last bits this is a plain maximum, which is far faster."""
+    numbered = gain.view(f"i{gain.itemsize}") & -MAX_CANDIDATE_SPLITS
+    numbered |= np.arange(len(gain), dtype=numbered.dtype)[:, None]
+    return numbered.max(axis=0) & (MAX_CANDIDATE_SPLITS - 1)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.numeric import CONSTANT_TOLERANCE, pearson
+from tiercast.functions.numeric import CONSTANT_TOLERANCE, array_mean, pearson
 from tiercast.kernels.correlation import pairwise_pearson
-from tiercast.operators.series import in_date_order, map_series, pack, spread, whole_series
-from tiercast.operators.windows import lead_names, with_changes, with_leads
+from tiercast.operators.series import map_series, pack, spread
+from tiercast.operators.windows import changes, lead_names
 
 _Z_95 = 1.96
 
@@ -47,21 +47,18 @@ def partial_autocorrelation(series: DataFrame, keys: Sequence[str], max_lag: int
 
 def lead_correlations(series: DataFrame, keys: Sequence[str], leads: int) -> DataFrame:
     """Pearson's ``r`` and ``n_pairs`` between ``y`` and ``y`` ``lead_k`` rows later."""
-    profile = [_against_y(name, F.lit(k).alias("lead_k")) for k, name in enumerate(lead_names(leads), 1)]
-    per_series = with_leads(series, keys, leads).groupBy(*keys).agg(F.array(*profile).alias("profile"))
-    return per_series.select(*keys, F.inline("profile"))
+    rows = _rows_per_offset(series, keys, "lead_k", 1, leads)
+    return rows.groupBy(*keys, "lead_k").agg(*_against_value(F.get("y", F.col("row") + F.col("lead_k"))))
 
 
 def change_correlations(series: DataFrame, keys: Sequence[str], lags: int, limit: float) -> DataFrame:
     """The changes ('diff' or 'pct'), 0 to ``lags`` rows back, whose correlation with ``y`` exceeds ``limit``."""
-    ordered = in_date_order(keys)
-    shifts = {f"{kind}_{k}": (kind, k) for kind in ("diff", "pct") for k in range(lags + 1)}
-    lagged = with_changes(series, keys).withColumns({name: F.lag(*shift).over(ordered) for name, shift in shifts.items()})
-    profile = [
-        _against_y(name, F.lit(kind).alias("change_kind"), F.lit(k).alias("lag_k")) for name, (kind, k) in shifts.items()
-    ]
-    per_series = lagged.groupBy(*keys).agg(F.array(*profile).alias("profile"))
-    return per_series.select(*keys, F.inline("profile")).where(F.abs("r") > limit)
+    then = F.col("row") - F.col("lag_k")
+    kinds = changes(F.get("y", then - 1), F.get("y", then))
+    rows = _rows_per_offset(series, keys, "lag_k", 0, lags).withColumns(kinds)
+    both = (F.struct(F.lit(kind).alias("change_kind"), "lag_k", *_against_value(F.col(kind))) for kind in kinds)
+    per_lag = rows.groupBy(*keys, "lag_k").agg(F.array(*both).alias("both"))
+    return per_lag.select(*keys, F.inline("both")).where(F.abs("r") > limit)
 
 
 def correlation_pairs(series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int) -> DataFrame:
@@ -82,13 +79,19 @@ def persistent_columns(series: DataFrame, keys: Sequence[str], covariates: Seque
 
 def _autocorrelations(series: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
     """Per series: its length ``n`` and the array ``r`` from lag 0, with one mean and one denominator throughout."""
-    ordered, whole = in_date_order(keys), whole_series(keys)
-    varies = F.max("y").over(whole) > F.min("y").over(whole)
-    centred = series.withColumn("d", F.when(varies, F.col("y") - F.avg("y").over(whole)))
-    lagged = centred.select(*keys, "d", *(F.lag("d", k).over(ordered).alias(f"d{k}") for k in range(max_lag + 1)))
-    ratios = F.array(*(F.expr(f"try_divide(sum(d * d{k}), sum(d * d0))") for k in range(max_lag + 1)))
-    sums = lagged.groupBy(*keys).agg(F.count("*").cast("int").alias("n"), ratios.alias("r"))
-    return sums.withColumn("r", F.slice("r", 1, F.col("n")))
+    mean = F.when(F.array_max("y") > F.array_min("y"), array_mean(F.col("y")))
+    packed = pack(series, keys).select(*keys, "y", F.size("y").alias("n"), mean.alias("mean"))
+    rows = packed.select("*", F.posexplode("y").alias("row", "value"))
+    products = ", ".join(f"sum((value - mean) * (get(y, row - {lag}) - mean))" for lag in range(max_lag + 1))
+    sums = rows.groupBy(*keys, "n").agg(F.expr(f"array({products})").alias("products"))
+    ratios = F.transform(F.slice("products", 1, F.col("n")), lambda product: F.try_divide(product, F.get("products", 0)))
+    return sums.select(*keys, "n", ratios.alias("r"))
+
+
+def _rows_per_offset(series: DataFrame, keys: Sequence[str], name: str, first: int, last: int) -> DataFrame:
+    """Each ``row`` and ``value`` beside its whole packed series, once per offset. This follows the shuffle and stays in one pipeline."""
+    offsets = pack(series, keys).withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return offsets.select(*keys, name, "y", F.posexplode("y").alias("row", "value"))
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -99,8 +102,8 @@ def _band(estimate: Column, half_width: Column) -> Column:
     return F.when(estimate.isNotNull(), F.when(F.col("lag_k") == 0, 0.0).otherwise(half_width)).alias("band")
 
 
-def _against_y(name: str, *labels: Column) -> Column:
-    return F.struct(*labels, F.count(name).alias("n_pairs"), pearson(F.col("y"), F.col(name)).alias("r"))
+def _against_value(other: Column) -> tuple[Column, Column]:
+    return F.count(other).alias("n_pairs"), pearson(F.col("value"), other).alias("r")
 
 
 def _matrix_rows(series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int) -> tuple[DataFrame, Column]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import each_horizon, forecast_week
 from tiercast.functions.numeric import CONSTANT_TOLERANCE, array_mean
-from tiercast.kernels.correlation import lag_correlations
+from tiercast.kernels.correlation import lags_in_band
 from tiercast.operators.series import map_series, pack, spread, to_long, whole_series
 from tiercast.operators.windows import COMPONENTS, with_components
 
@@ -101,78 +102,72 @@ def horizon_lags(series: DataFrame, keys: Sequence[str], covariates: Sequence[st
 
 
 def select_lags(series: DataFrame, keys: Sequence[str], spec: LagSpec, origin: date) -> DataFrame:
-    """One row per series and horizon, with the ``selected`` features in name order and the packed history.
+    """One row per series and horizon with ``selected``, its features (feature, r, source, lag) in name order.
 
-    The series is cut at ``origin`` before anything else, so later data cannot leak into the choice.
+    ``history`` holds the packed ``spec.sources`` at ``dates``, and ``source`` is a position in it. The series
+    is cut at ``origin`` before anything else, so later data cannot leak into the choice.
     """
     known = spread(series.where(F.col("ds") <= F.lit(origin)), keys)
     if spec.season_length:
         known = with_components(known, keys, spec.season_length)
-    packed = pack(known, keys, spec.sources).select(*keys, "ds", F.array(*spec.sources).alias("history"))
-    horizon, lags = spec.horizon, spec.lags
-    correlated = map_series(
+    packed = pack(known, keys, spec.sources).select(*keys, F.col("ds").alias("dates"), F.array(*spec.sources).alias("history"))
+    band = {"low": spec.corr_limit, "high": spec.corr_ceiling, "tolerance": CONSTANT_TOLERANCE}
+    chosen = map_series(
         packed,
-        lambda history: (lag_correlations(history, horizon, lags, CONSTANT_TOLERANCE),),
+        partial(lags_in_band, horizon=spec.horizon, lags=spec.lags, **band),
         inputs=["history"],
-        returns="correlations array<array<double>>",
+        returns="source array<array<int>>, lag array<array<int>>, r array<array<double>>",
         keep=packed.columns,
     )
 
-    def candidate(r: Column, position: Column) -> Column:
-        source, lag = F.floor(position / lags).cast("int"), F.col("horizon") + position % lags
-        name = F.concat(F.get(F.lit(spec.sources), source), F.lit("_lag"), lag.cast("string"))
-        described = F.struct(name.alias("feature"), r.alias("r"), source.alias("source"), lag.alias("lag"))
-        return F.when((F.abs(r) > spec.corr_limit) & (F.abs(r) < spec.corr_ceiling), described)
+    def named(choice: Column) -> Column:
+        name = F.concat(F.get(F.lit(spec.sources), choice.source), F.lit("_lag"), choice.lag.cast("string"))
+        return F.struct(name.alias("feature"), *(choice[part].alias(part) for part in ("r", "source", "lag")))
 
-    return (
-        correlated.select(*packed.columns, F.posexplode("correlations").alias("horizon", "r"))
-        .withColumn("horizon", F.col("horizon") + 1)
-        .select(*packed.columns, "horizon", F.sort_array(F.array_compact(F.transform("r", candidate))).alias("selected"))
-    )
+    steps = chosen.select(*packed.columns, F.posexplode(F.arrays_zip("source", "lag", "r")).alias("step", "own"))
+    by_horizon = steps.select(*packed.columns, (F.col("step") + 1).alias("horizon"), "own.*")
+    selected = F.sort_array(F.transform(F.arrays_zip("source", "lag", "r"), named))
+    return by_horizon.select(*packed.columns, "horizon", selected.alias("selected"))
 
 
 def designs(series: DataFrame, keys: Sequence[str], spec: LagSpec, origin: date) -> DataFrame:
-    """One row per series and horizon that holds a whole regression problem.
+    """``select_lags`` completed to one regression problem per row.
 
-    ``train_x`` has one array per entry of ``feature_names``, aligned with ``train_y`` and ``train_ds``.
-    ``next_x`` has the features of ``ds``, the week to predict, which counts as lying ``horizon`` rows
-    after the last one. ``n_weeks``, ``mean_y`` and ``is_constant`` describe the whole history.
+    The last ``n_train`` rows of the history are its training rows. ``next_x`` has the features of ``ds``, the
+    week to predict, which counts as lying ``horizon`` rows after the last one. ``mean_y`` and ``is_constant``
+    describe the whole history.
     """
-    y, n, skipped = F.get("history", 0), F.size("ds"), warm_up_rows(spec.lags)
-    n_train = F.greatest(n - skipped, F.lit(0))
-
-    def training_values(feature: Column) -> Column:
-        return F.slice(F.get("history", feature.source), skipped + 1 - feature.lag, n_train)
-
-    def next_value(feature: Column) -> Column:
-        return F.get(F.get("history", feature.source), n - 1 + F.col("horizon") - feature.lag)
-
-    return select_lags(series, keys, spec, origin).select(
-        *keys,
-        "horizon",
-        n.alias("n_weeks"),
-        array_mean(y).alias("mean_y"),
-        (F.array_max(y) - F.array_min(y) <= CONSTANT_TOLERANCE).alias("is_constant"),
-        F.col("selected.feature").alias("feature_names"),
-        F.slice("ds", skipped + 1, n_train).alias("train_ds"),
-        F.slice(y, skipped + 1, n_train).alias("train_y"),
-        F.transform("selected", training_values).alias("train_x"),
-        F.transform("selected", next_value).alias("next_x"),
-        forecast_week(origin, F.col("horizon")).alias("ds"),
+    y, n = F.get("history", 0), F.size("dates")
+    return select_lags(series, keys, spec, origin).withColumns(
+        {
+            "ds": forecast_week(origin, F.col("horizon")),
+            "n_train": F.greatest(n - warm_up_rows(spec.lags), F.lit(0)),
+            "mean_y": array_mean(y),
+            "is_constant": F.array_max(y) - F.array_min(y) <= CONSTANT_TOLERANCE,
+            "feature_names": F.col("selected.feature"),
+            "next_x": _features_at(n - 1 + F.col("horizon")),
+        }
     )
 
 
 def design_rows(problems: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``designs`` laid out as 'train' rows and one 'predict' row, with a constant as the last feature."""
-    row = F.col("row")
-    is_train = row < F.size("train_y")
-    values = F.when(is_train, F.transform("train_x", lambda feature: F.get(feature, row))).otherwise(F.col("next_x"))
-    return problems.withColumn("row", F.explode(F.sequence(F.lit(0), F.size("train_y")))).select(
-        *keys,
-        "horizon",
-        F.coalesce(F.get("train_ds", row), "ds").alias("ds"),
-        F.when(is_train, "train").otherwise("predict").alias("row_role"),
-        F.get("train_y", row).alias("y"),
-        F.concat("feature_names", F.lit(["constant"])).alias("feature_names"),
-        F.concat(values, F.lit([1.0])).alias("feature_values"),
+    n = F.size("dates")
+    # The rows are built before they are exploded, so that the history is not copied to each.
+    rows = F.transform(
+        F.sequence(n - F.col("n_train"), n),
+        lambda row: F.struct(
+            F.coalesce(F.get("dates", row), "ds").alias("ds"),
+            F.when(row < n, "train").otherwise("predict").alias("row_role"),
+            F.get(F.get("history", 0), row).alias("y"),
+            F.when(row < n, _features_at(row)).otherwise(F.col("next_x")).alias("values"),
+        ),
     )
+    names = F.concat("feature_names", F.lit(["constant"])).alias("feature_names")
+    exploded = problems.select(*keys, "horizon", names, F.inline(rows))
+    values = F.concat("values", F.lit([1.0])).alias("feature_values")
+    return exploded.select(*keys, "horizon", "ds", "row_role", "y", "feature_names", values)
+
+
+def _features_at(row: Column) -> Column:
+    return F.transform("selected", lambda feature: F.get(F.get("history", feature.source), row - feature.lag))

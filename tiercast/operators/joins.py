@@ -21,6 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def shared(frame: DataFrame) -> DataFrame:
+    """Let several branches of one plan reuse the last shuffle behind ``frame``.
+
+    Spark reuses only identical shuffles, and each branch would push its own columns and filters into it.
+    Nothing is pushed through a generator.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
+
+
 def within_days_before(rows: DataFrame, origins: DataFrame, days: int) -> DataFrame:
     """Repeat each row for every ``round_date`` in ``origins`` whose last ``days`` days include its ``ds``.
 

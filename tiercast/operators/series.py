@@ -103,15 +103,22 @@ def _from_arrow(column: pa.Array) -> list:
         return [dict(zip(column.type.names, row)) if valid else None for row, valid in zip(rows, column.is_valid().to_pylist())]
     if not pa.types.is_list(column.type):
         return column.to_pylist()
-    if pa.types.is_list(column.type.value_type):
-        vectors = _from_arrow(column.flatten())
-        return [pad_rows(vectors[start:stop]) for start, stop in _bounds(column)]
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return [values[start:stop] for start, stop in _bounds(column)]
+    elements, bounds = column.flatten(), pairwise(_offsets(column).tolist())
+    if not pa.types.is_list(elements.type):
+        values = elements.to_numpy(zero_copy_only=False)
+        return [values[start:stop] for start, stop in bounds]
+    values, offsets = elements.flatten().to_numpy(zero_copy_only=False), _offsets(elements)
+    return [_matrix(values, offsets[start : stop + 1]) for start, stop in bounds]
 
 
-def _bounds(column: pa.ListArray) -> Iterator[tuple[int, int]]:
-    return pairwise([0, *np.cumsum(column.value_lengths().fill_null(0)).tolist()])
+def _offsets(column: pa.ListArray) -> np.ndarray:
+    return np.cumulative_sum(column.value_lengths().fill_null(0).to_numpy(), include_initial=True)
+
+
+def _matrix(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    if len(set((offsets[1:] - offsets[:-1]).tolist())) == 1:
+        return values[offsets[0] : offsets[-1]].reshape(len(offsets) - 1, -1)
+    return pad_rows([values[start:stop] for start, stop in pairwise(offsets)])
 
 
 def _to_arrow(values: Sequence, data_type: pa.DataType) -> pa.Array:

@@ -33,12 +33,13 @@ def initial_history(sales: DataFrame) -> DataFrame:
 
 
 def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows to upsert into ``history``: each leaf week's latest update, if it is newer than what is stored.
+    """The rows to upsert into ``history``: those of ``updates``, one per leaf week, that are newer than what is stored.
 
     The order, batching and repetition of updates therefore make no difference.
     """
     stored = history.select(*LEAF_WEEK, F.col("change_kind").alias("was"), F.struct(*ARRIVAL_ORDER).alias("applied"))
-    compared = latest(updates, LEAF_WEEK, ARRIVAL_ORDER).join(stored.join(updates, LEAF_WEEK, "left_semi"), LEAF_WEEK, "left")
+    # The semi-join lets a small batch be broadcast, so that the history is only scanned.
+    compared = updates.join(stored.join(updates, LEAF_WEEK, "left_semi"), LEAF_WEEK, "left")
     is_newer = F.col("applied.update_id").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("applied"))
     kind = F.when(F.col("was").isin("kept", "updated"), "updated").otherwise("inserted")
     return compared.where(is_newer).withColumns({"y": or_zero(F.col("y")), "change_kind": kind}).select(*history.columns)

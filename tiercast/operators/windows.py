@@ -12,12 +12,15 @@ from tiercast.operators.series import in_date_order, whole_series
 COMPONENTS = ("trend", "season", "residual")
 
 
+def changes(before: Column, after: Column) -> dict[str, Column]:
+    """``diff``, the change, and ``pct``, that change as a fraction; null from a base of 0."""
+    return {"diff": after - before, "pct": F.try_divide(after - before, before)}
+
+
 def with_changes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``diff``, the change from the previous row, and ``pct``, that change as a fraction."""
-    previous = F.lag("y").over(in_date_order(keys))
-    change = F.col("y") - F.col("_previous")
-    changes = {"diff": change, "pct": F.try_divide(change, F.col("_previous"))}
-    return series.withColumn("_previous", previous).withColumns(changes).drop("_previous")
+    """Add the ``changes`` from the previous row."""
+    with_previous = series.withColumn("_previous", F.lag("y").over(in_date_order(keys)))
+    return with_previous.withColumns(changes(F.col("_previous"), F.col("y"))).drop("_previous")
 
 
 def with_rolling_stats(series: DataFrame, keys: Sequence[str], size: int) -> DataFrame:

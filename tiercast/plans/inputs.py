@@ -14,8 +14,11 @@ from tiercast.operators.dense import dense_series
 from tiercast.operators.eligibility import Eligibility
 from tiercast.operators.features import LagSpec, designs
 from tiercast.operators.hierarchy import CHAIN
+from tiercast.operators.registry import settings_store
 from tiercast.settings import DEFAULTS, Settings
+from tiercast.sources.inbox import read_lines
 from tiercast.sources.outputs import Outputs
+from tiercast.sources.result_files import read_flat_result_files
 from tiercast.sources.schemas import COVARIATES
 from tiercast.sources.tables import locate_table, read_table
 
@@ -23,6 +26,14 @@ STORE = ("store",)
 LEAF = CHAIN.keys
 FORECAST_WEEK = ("round_date", "ds")
 
+# These inputs can also be given as ``folder:<path>``: delivered files, result files, or a backtest's saved settings.
+FOLDER_PREFIX = "folder:"
+_FOLDER_READERS = {
+    "inbox_lines": read_lines,
+    "run_results": read_flat_result_files,
+    "tuned_params": lambda spark, path: settings_store(spark, path).log.read(),
+}
+
 
 def lag_spec(settings: Settings) -> LagSpec:
     season_length = settings.season_length if settings.use_components else None
@@ -48,7 +59,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """An input as delivered."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, name, self.location(name))
+            location = self.location(name)
+            if location.startswith(FOLDER_PREFIX):
+                self._tables[name] = _FOLDER_READERS[name](self.spark, location.removeprefix(FOLDER_PREFIX))
+            else:
+                self._tables[name] = read_table(self.spark, name, location)
         return self._tables[name]
 
     def set_aside_undated(self, outputs: Outputs) -> None:

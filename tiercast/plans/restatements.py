@@ -43,12 +43,13 @@ def refresh_hierarchy_totals(
 
 
 def _open_history(inputs: Inputs, outputs: Outputs) -> tuple[KeyedTable, DataFrame]:
-    """The stored history and the validly dated updates; the other updates are set aside."""
+    """The stored history and the latest update per leaf and week. Updates without a valid date are set aside."""
     delivered, initial = inputs.table("sales_updates"), updates.initial_history(inputs.sales)
+    winners = updates.latest(panel.clean_sales(delivered), updates.LEAF_WEEK, updates.ARRIVAL_ORDER)
     history, accepted, _ = concurrently(
         inputs.spark,
         lambda: _open(outputs, "history", updates.LEAF_WEEK, initial),
-        lambda: materialize(panel.clean_sales(delivered).dropDuplicates(["update_id"]), "updates"),
+        lambda: materialize(winners, "updates"),
         lambda: outputs.set_aside("rejected_updates", panel.without_dates(delivered)),
     )
     return history, accepted

@@ -51,7 +51,7 @@ class Settings:
     min_recent_rows: int = _setting(8, "recent rows that a leaf needs to be reconciled")
 
     locations: Mapping[str, str] = field(
-        default_factory=dict, metadata={"help": "NAME=PATH or NAME=table:TABLE for an input outside the data folder"}
+        default_factory=dict, metadata={"help": "an input that lies elsewhere: NAME=PATH, table:TABLE or folder:PATH"}
     )
 
     def __post_init__(self) -> None:
