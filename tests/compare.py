@@ -41,7 +41,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-6) -> None:
-    """Equal as multisets, where floats may differ by ``tolerance`` or in their tenth digit. A tolerance of 0 is exact."""
+    """Equal as multisets, where floats may differ by ``tolerance`` or in their tenth digit; 0 means exactly."""
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     different = [(a, b) for a, b in zip(actual, expected) if not _close(a, b, tolerance)]
     assert not different, f"{len(different)} rows differ, of {len(actual)} against {len(expected)}: {different[:3]}"

@@ -33,7 +33,13 @@ BAD_DATES = [None, "", "31/02/2011", "2012-08-31", " 31/08/2012", "31/08/2012\n"
 
 SAVED_PARAMS = {
     "EN": {"alpha": 0.5, "l1_ratio": 0.5},
-    "RF": {"n_estimators": 20, "max_depth": None, "min_samples_split": 2, "min_samples_leaf": 2, "max_features": "sqrt"},
+    "RF": {
+        "n_estimators": 20,
+        "max_depth": None,
+        "min_samples_split": 2,
+        "min_samples_leaf": 2,
+        "max_features": "sqrt",
+    },
     "LGBM": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1},
     "XGB": {
         "n_estimators": 100,
@@ -88,7 +94,10 @@ def with_altered_future(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]
     def altered(row: tuple) -> tuple:
         return row if later.isdisjoint(row) else tuple(3 * v + 17 if isinstance(v, float) else v for v in row)
 
-    return {**tables, **{name: [altered(row) for row in reversed(tables[name])] for name in ("dept_sales", "store_features")}}
+    return {
+        **tables,
+        **{name: [altered(row) for row in reversed(tables[name])] for name in ("dept_sales", "store_features")},
+    }
 
 
 def awkward_chain() -> dict[str, list[tuple]]:
@@ -145,9 +154,13 @@ def _awkward_sales(rng: random.Random) -> list[tuple]:
 
 def _awkward_features(rng: random.Random) -> list[tuple]:
     def row(store: int, w: int) -> tuple:
-        weather = round(60 + 25 * math.sin(w * math.tau / 52) + rng.gauss(0, 4), 2), round(3 + w / 200 + rng.gauss(0, 0.1), 3)
+        weather = round(60 + 25 * math.sin(w * math.tau / 52) + rng.gauss(0, 4), 2), round(
+            3 + w / 200 + rng.gauss(0, 0.1), 3
+        )
         markdowns = (_maybe(rng, round(rng.uniform(-20, 900), 2), 0.6) for _ in range(5))
-        economy = (None, 7.5) if store == 2 else (_maybe(rng, 210 + w / 9 + rng.random()), _maybe(rng, rng.uniform(6, 8)))
+        economy = (None, 7.5) if store == 2 else (
+            _maybe(rng, 210 + w / 9 + rng.random()), _maybe(rng, rng.uniform(6, 8))
+        )
         return store, spelled(w, store != 2), *weather, *markdowns, *economy, _maybe(rng, w % 26 == 0)
 
     rows = [row(store, w) for store in (1, 2, 3, 60, HUGE_ID) for w in range(-125, 20) if rng.random() < 0.95]
@@ -158,7 +171,14 @@ def _awkward_updates(rng: random.Random, leaves: Sequence[tuple]) -> list[tuple]
     texts = [spelled(w, padded) for w in (-100, -3, 0, 8, 9) for padded in (True, False)]
     ids = rng.sample(range(HUGE_ID, HUGE_ID + 1000), 90)
     return [
-        (id_, moment(rng.randrange(4)), *rng.choice(leaves), text, _maybe(rng, round(rng.uniform(-99, 900), 2), 0.2), None)
+        (
+            id_,
+            moment(rng.randrange(4)),
+            *rng.choice(leaves),
+            text,
+            _maybe(rng, round(rng.uniform(-99, 900), 2), 0.2),
+            None,
+        )
         for id_, text in zip(ids, BAD_DATES + rng.choices(texts, k=len(ids)))
     ]
 
@@ -190,7 +210,9 @@ def _awkward_forecasts(rng: random.Random, leaves: Sequence[tuple]) -> dict[str,
 def _awkward_experiments(rng: random.Random) -> dict[str, list[tuple]]:
     def result(name: str, store: int, horizon: int) -> tuple:
         actual = _maybe(rng, rng.choice([0.0, 900.0, 5000.0, 8000.0]))
-        outcomes = [((actual or 0) * rng.gauss(1, error), round(rng.uniform(0, 9), 2)) for error in (0.3, 0.05, 0.04, 0.06)]
+        outcomes = [
+            ((actual or 0) * rng.gauss(1, error), round(rng.uniform(0, 9), 2)) for error in (0.3, 0.05, 0.04, 0.06)
+        ]
         return name, ORIGIN, horizon, week(horizon), store, actual, *(_maybe(rng, x) for pair in outcomes for x in pair)
 
     names = ["a_CV.csv", "_CV 100%+(é=1) [x],{y}*.csv", "lower_cv.csv", "%C3%A9 CV/2"]
@@ -233,7 +255,11 @@ def _awkward_inbox() -> list[tuple]:
             "",
             None,
         ],
-        "features_.csv": ["header", "4,9/11/2012,-3.5,3,NA,,1,2,3,210.1,7,true", "4,9/11/2012,-3.5,3,NA,,1,2,3,2.1.0,7,true"],
+        "features_.csv": [
+            "header",
+            "4,9/11/2012,-3.5,3,NA,,1,2,3,210.1,7,true",
+            "4,9/11/2012,-3.5,3,NA,,1,2,3,2.1.0,7,true",
+        ],
         "stores_2.csv": ["header", "1, a b ,", "2,NA,2147483647", "3,A,2147483648", "4,A,1.0", ",A,5"],
         "Sales_1.csv": ["header", "1,1,02/11/2012,5.5,TRUE"],
         "sales_1.csv.bak": ["header", "1,1,02/11/2012,5.5,TRUE"],

@@ -27,7 +27,9 @@ def data_dir(request) -> str:
 
 
 def node_series(data_dir: str, source: str = "series") -> dict[str, tuple[list, np.ndarray]]:
-    _, rows = run_sql(data_dir, f"WITH {NODES} SELECT unique_id, list(ds ORDER BY ds), list(y ORDER BY ds) FROM {source} GROUP BY 1")
+    _, rows = run_sql(
+        data_dir, f"WITH {NODES} SELECT unique_id, list(ds ORDER BY ds), list(y ORDER BY ds) FROM {source} GROUP BY 1"
+    )
     return {node: (dates, np.array(values)) for node, dates, values in rows}
 
 
@@ -91,7 +93,10 @@ def test_pacf_solves_the_yule_walker_equations(spark, data_dir):
 
 
 def test_recursive_forecast_feeds_back_least_squares_predictions(spark, data_dir):
-    _, leaves = run_sql(data_dir, f"WITH {SALES}, {DENSE} SELECT store, dept, list(y ORDER BY ds) FROM dense WHERE ds <= '{ORIGIN}' GROUP BY ALL")
+    _, leaves = run_sql(
+        data_dir,
+        f"WITH {SALES}, {DENSE} SELECT store, dept, list(y ORDER BY ds) FROM dense WHERE ds <= '{ORIGIN}' GROUP BY ALL",
+    )
     expected = []
     for store, dept, y in leaves:
         x, mean = np.array([[1, *y[t - 8 : t]] for t in range(8, len(y))]), float(np.mean(y))
@@ -112,14 +117,18 @@ def test_every_node_is_smoothed_at_least_as_well_as_on_the_grid(spark, data_dir)
         sse, forecasts = smooth_by_hand(y, alpha, gamma)
         assert alpha >= 0 and gamma >= 0 and alpha + gamma <= 1
         assert sse <= min(smooth_by_hand(y, *pair)[0] for pair in TENTHS) * (1 + 1e-12) + 1e-12
-        expected += [(node, h, dates[-1] + timedelta(weeks=h), alpha, gamma, sse, yhat) for h, yhat in enumerate(forecasts, 1)]
+        expected += [
+            (node, h, dates[-1] + timedelta(weeks=h), alpha, gamma, sse, yhat) for h, yhat in enumerate(forecasts, 1)
+        ]
     assert_same_rows(rows, expected)
 
 
 def test_total_smoothing_beats_the_grid_and_attaches_actuals(spark, data_dir):
     dates, y = node_series(data_dir)["Total"]
     rows = smoothing.forecast_exp_smoothing(spark, data_dir).collect()
-    assert sorted((row.round_date, row.horizon) for row in rows) == [(o, h) for o in DEFAULTS.origins for h in range(1, 9)]
+    assert sorted((row.round_date, row.horizon) for row in rows) == [
+        (o, h) for o in DEFAULTS.origins for h in range(1, 9)
+    ]
     for row in rows:
         known = y[: dates.index(row.round_date) + 1]
         assert row.sse <= min(smooth_by_hand(known, *pair, first_row=0)[0] for pair in TENTHS)
@@ -137,7 +146,9 @@ def test_total_smoothing_recovers_a_pattern_once_it_has_two_seasons(spark, tmp_p
 
 def test_decomposition_with_an_odd_period_separates_a_line_and_a_pattern(spark):
     pattern = [3.0, -1.0, 0.0, -4.0, 2.0]
-    series = spark.createDataFrame([("a", week(t), 2.0 * t + pattern[t % 5]) for t in range(10)], "key string, ds date, y double")
+    series = spark.createDataFrame(
+        [("a", week(t), 2.0 * t + pattern[t % 5]) for t in range(10)], "key string, ds date, y double"
+    )
     rows = with_components(series, ["key"], period=5).orderBy("ds").collect()
     assert [row.season for row in rows] == pytest.approx(pattern * 2)
     assert [row.trend for row in rows] == [None, None, *(pytest.approx(2.0 * t) for t in range(2, 8)), None, None]

@@ -19,7 +19,8 @@ def data_dir(request) -> str:
 
 
 def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
-    query = f"WITH {SALES} SELECT coalesce({STORE_ID}, 'Total'), list(y) FROM sales WHERE y IS NOT NULL GROUP BY ROLLUP (store)"
+    query = f"""WITH {SALES} SELECT coalesce({STORE_ID}, 'Total'), list(y)
+        FROM sales WHERE y IS NOT NULL GROUP BY ROLLUP (store)"""
     amounts = dict(run_sql(data_dir, query)[1])
     rows = rows_of(exploration.approx_sales_percentiles(spark, data_dir))
     assert sorted(row[:2] for row in rows) == sorted((node, len(values)) for node, values in amounts.items())
@@ -30,7 +31,9 @@ def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
 
 
 def test_active_series_are_within_five_percent(spark, data_dir):
-    estimated, exact = sorted(rows_of(structure.approx_active_series(spark, data_dir))), sorted(run_sql(data_dir, EXACT_ACTIVE_SERIES_SQL)[1])
+    estimated, exact = sorted(rows_of(structure.approx_active_series(spark, data_dir))), sorted(
+        run_sql(data_dir, EXACT_ACTIVE_SERIES_SQL)[1]
+    )
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert all(mine[2:] == pytest.approx(true[2:], rel=0.05, abs=2) for mine, true in zip(estimated, exact))
 
@@ -38,5 +41,7 @@ def test_active_series_are_within_five_percent(spark, data_dir):
 @pytest.mark.parametrize("n_series", [1000, 3000, 200_000])
 def test_activity_estimates_ignore_repeats_and_row_order(spark, n_series):
     rows = spark.range(n_series, numPartitions=1).withColumn("ds", F.expr("date '2012-08-31'"))
-    estimates = [recent_activity(r, {"active": ["id"]}, 56).first().active for r in (rows, rows.union(rows).repartition(7))]
+    estimates = [
+        recent_activity(r, {"active": ["id"]}, 56).first().active for r in (rows, rows.union(rows).repartition(7))
+    ]
     assert estimates[0] == estimates[1] == pytest.approx(n_series, rel=0.03)

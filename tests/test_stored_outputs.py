@@ -13,8 +13,18 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.tables import BAD_DATES, awkward_chain, write_tables
 from tiercast import cli
-from tiercast.plans import evaluation, exploration, exploration_sql, ingest, main_run, model_inputs, preparation
-from tiercast.plans import reconciliation, restatements, structure
+from tiercast.plans import (
+    evaluation,
+    exploration,
+    exploration_sql,
+    ingest,
+    main_run,
+    model_inputs,
+    preparation,
+    reconciliation,
+    restatements,
+    structure,
+)
 from tiercast.plans.evaluation_sql import MODEL_LEADERBOARD_SQL
 from tiercast.plans.inputs_sql import NODES
 from tiercast.plans.preparation_sql import PREPARE_PANEL_SQL
@@ -74,7 +84,8 @@ def test_delivered_lines_end_in_typed_tables_or_quarantine(spark, awkward_dir, t
 
 def test_exported_forecasts_read_back_without_loss(spark, awkward_dir):
     rows = ingest.csv_sink(spark, awkward_dir).collect()
-    query = "SELECT DISTINCT round_date, ds, store || '_' || dept, store, dept, prediction, p_20, p_80 FROM leaf_forecasts"
+    query = """SELECT DISTINCT round_date, ds, store || '_' || dept, store, dept, prediction, p_20, p_80
+        FROM leaf_forecasts"""
     assert_same_rows([row[:-1] for row in rows], run_sql(awkward_dir, query)[1], tolerance=0)
     for row in rows:
         numbers = ["" if value is None else str(value).replace(".", ",") for value in row[5:8]]
@@ -83,32 +94,46 @@ def test_exported_forecasts_read_back_without_loss(spark, awkward_dir):
 
 def test_narrowed_tables_keep_their_rows(spark, small_dir, tmp_path):
     for choice in ingest.numeric_downcast(spark, small_dir, out_dir=tmp_path).collect():
-        assert dict(spark.read.parquet(f"{tmp_path}/{choice.table_name}").dtypes)[choice.column_name] == choice.narrow_type
-    narrowed = spark.read.parquet(f"{tmp_path}/dept_sales").selectExpr("store", "dept", "week_end", "weekly_sales is null as gap")
+        assert dict(
+            spark.read.parquet(f"{tmp_path}/{choice.table_name}").dtypes
+        )[choice.column_name] == choice.narrow_type
+    narrowed = spark.read.parquet(f"{tmp_path}/dept_sales").selectExpr(
+        "store", "dept", "week_end", "weekly_sales is null as gap"
+    )
     assert_matches_sql(narrowed, small_dir, "SELECT store, dept, week_end, weekly_sales IS NULL AS gap FROM dept_sales")
 
 
 def test_training_and_validation_weeks_are_stored_apart(spark, awkward_dir, tmp_path):
     preparation.densify_panel(spark, awkward_dir, out_dir=tmp_path)
-    train, valid = (spark.read.parquet(f"{tmp_path}/dense_panel/split_name={name}").collect() for name in ("train", "valid"))
+    train, valid = (
+        spark.read.parquet(f"{tmp_path}/dense_panel/split_name={name}").collect() for name in ("train", "valid")
+    )
     assert max(row.ds for row in train) == DEFAULTS.backtest_origin < min(row.ds for row in valid)
 
 
 def test_stored_weeks_hold_exactly_the_kept_features(spark, awkward_dir, tmp_path):
-    kept = model_inputs.drop_constant_features(spark, awkward_dir, out_dir=tmp_path).where("kept").select("store", "feature")
-    stored = spark.read.parquet(f"{tmp_path}/store_weeks").selectExpr("store", "explode(map_keys(features))").distinct()
-    assert_same_rows(rows_of(stored), rows_of(kept))
+    kept = model_inputs.drop_constant_features(
+        spark, awkward_dir, out_dir=tmp_path
+    ).where("kept").select("store", "feature")
+    stored = spark.read.parquet(f"{tmp_path}/store_weeks")
+    assert_same_rows(rows_of(stored.where("feature <> 'y'").select("store", "feature").distinct()), rows_of(kept))
+    sales = f"WITH {NODES} SELECT store, ds, y AS value FROM training WHERE node_level = 'store'"
+    assert_matches_sql(stored.where("feature = 'y'").drop("feature"), awkward_dir, sales)
 
 
 def test_forecasts_of_ineligible_leaves_are_delivered(spark, awkward_dir, tmp_path):
     structure.filter_series(spark, awkward_dir, out_dir=tmp_path)
     query = f"SELECT DISTINCT * FROM leaf_forecasts SEMI JOIN ({INELIGIBLE_SERIES_SQL}) USING (round_date, store, dept)"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/ineligible_forecasts").select(*TABLES["leaf_forecasts"]), awkward_dir, query)
+    assert_matches_sql(
+        spark.read.parquet(f"{tmp_path}/ineligible_forecasts").select(*TABLES["leaf_forecasts"]), awkward_dir, query
+    )
 
 
 def test_qualifying_learners_are_listed_fastest_first(spark, medium_dir, tmp_path):
     evaluation.select_best_model(spark, medium_dir, out_dir=tmp_path)
-    _, expected = run_sql(medium_dir, f"SELECT file_name, learner FROM ({MODEL_LEADERBOARD_SQL}) WHERE qualifies ORDER BY tuning_time")
+    _, expected = run_sql(
+        medium_dir, f"SELECT file_name, learner FROM ({MODEL_LEADERBOARD_SQL}) WHERE qualifies ORDER BY tuning_time"
+    )
     assert len(expected) > 1
     assert [(record["file_name"], record["learner"]) for record in csv_records(tmp_path / "qualifying")] == expected
 
@@ -116,13 +141,19 @@ def test_qualifying_learners_are_listed_fastest_first(spark, medium_dir, tmp_pat
 def test_restatements_give_the_same_tables_in_any_batches(spark, awkward_dir, tmp_path):
     chain = awkward_chain()
     for number, part in enumerate([0, 1, 0]):
-        folder = write_tables(tmp_path / str(number), dept_sales=chain["dept_sales"], sales_updates=chain["sales_updates"][part::2])
+        folder = write_tables(
+            tmp_path / str(number), dept_sales=chain["dept_sales"], sales_updates=chain["sales_updates"][part::2]
+        )
         touched = restatements.refresh_hierarchy_totals(spark, folder, out_dir=tmp_path / "out").collect()
     assert touched and all(row.y_before == row.y_after for row in touched)
-    assert_matches_sql(restatements.merge_sales_updates(spark, folder, out_dir=tmp_path / "out"), awkward_dir, MERGE_SALES_UPDATES_SQL)
-
-    totals = KeyedTable(spark, f"{tmp_path}/out/totals", ["unique_id", "ds"], "unique_id string, store bigint, ds date, y double")
-    recomputed = f"SELECT store, ds, sum(y) AS y FROM ({MERGE_SALES_UPDATES_SQL}) GROUP BY GROUPING SETS ((store, ds), (ds))"
+    assert_matches_sql(
+        restatements.merge_sales_updates(spark, folder, out_dir=tmp_path / "out"), awkward_dir, MERGE_SALES_UPDATES_SQL
+    )
+
+    totals = KeyedTable(
+        spark, f"{tmp_path}/out/totals", ["unique_id", "ds"], "unique_id string, store bigint, ds date, y double"
+    )
+    recomputed = f"SELECT store, ds, sum(y) AS y FROM ({MERGE_SALES_UPDATES_SQL}) GROUP BY ds, ROLLUP (store)"
     assert_matches_sql(totals.read().drop("unique_id"), awkward_dir, recomputed)
 
 
@@ -148,9 +179,13 @@ def test_exploration_stores_the_diagnostics_of_the_three_largest_series(spark, a
         "lead_profiles": (exploration_sql.LEAD_CORRELATION_PROFILE_SQL, below_total),
     }
     for name, (sql, condition) in stated.items():
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, f"SELECT * FROM ({sql}) WHERE {condition}")
+        assert_matches_sql(
+            spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, f"SELECT * FROM ({sql}) WHERE {condition}"
+        )
     for name, job in (("stationarity", exploration.adf_test), ("partial_autocorrelations", exploration.pacf)):
-        assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/{name}")), rows_of(job(spark, awkward_dir).where(all_three)))
+        assert_same_rows(
+            rows_of(spark.read.parquet(f"{tmp_path}/{name}")), rows_of(job(spark, awkward_dir).where(all_three))
+        )
 
 
 def test_reconciliation_writes_backtest_future_and_node_counts(spark, awkward_dir, tmp_path):
@@ -159,8 +194,13 @@ def test_reconciliation_writes_backtest_future_and_node_counts(spark, awkward_di
         nodes[str(row.round_date)].append(row.unique_id)
     for name, origin in (("reconciled_backtest", "2012-08-03"), ("reconciled_future", "2012-09-28")):
         assert sorted(record["unique_id"] for record in csv_records(tmp_path / name)) == sorted(nodes[origin])
-    history = structure.filter_series(spark, awkward_dir).select("round_date", "unique_id").distinct().groupBy("round_date").count()
-    counts = {(record["round_date"], int(record["history_nodes"]), int(record["forecast_nodes"])) for record in csv_records(tmp_path / "node_counts")}
+    history = structure.filter_series(spark, awkward_dir).select(
+        "round_date", "unique_id"
+    ).distinct().groupBy("round_date").count()
+    counts = {
+        (record["round_date"], int(record["history_nodes"]), int(record["forecast_nodes"]))
+        for record in csv_records(tmp_path / "node_counts")
+    }
     assert counts == {(str(origin), n, len(set(nodes[str(origin)]))) for origin, n in history.collect()}
 
 
@@ -176,16 +216,25 @@ def test_main_run_recovers_from_a_stop_and_reconciles_the_forecasts_it_wrote(spa
     assert [record["rmse_rank"] for record in csv_records(out / "scorecard")] == list("123456")
 
     def written(level: str, *keys: str) -> str:
-        records = csv_records(out / f"{level}_backtest") + csv_records(out / f"{level}_future", "," if level == "leaf" else ";")
+        records = csv_records(out / f"{level}_backtest") + csv_records(
+            out / f"{level}_future", "," if level == "leaf" else ";"
+        )
         rows = (
-            [*(r[key] for key in keys), f"DATE '{r['round_date']}'", f"DATE '{r['ds']}'", f"{r['yhat'].replace(',', '.') or 'NULL'}::DOUBLE"]
+            [
+                *(r[key] for key in keys),
+                f"DATE '{r['round_date']}'",
+                f"DATE '{r['ds']}'",
+                f"{r['yhat'].replace(',', '.') or 'NULL'}::DOUBLE",
+            ]
             for r in records
         )
         values = ", ".join(f"({', '.join(row)}, 0, 0)" for row in rows)
         return f"{level}_forecasts({', '.join([*keys, 'round_date, ds, prediction, p_20, p_80'])}) AS (VALUES {values})"
 
     levels = ", ".join([written("leaf", "store", "dept"), written("store", "store"), written("total")])
-    assert_matches_sql(nodes, awkward_dir, f"WITH {levels} FROM ({RECONCILE_ALL_SQL.replace('2012-08-03', '2012-08-31')})")
+    assert_matches_sql(
+        nodes, awkward_dir, f"WITH {levels} FROM ({RECONCILE_ALL_SQL.replace('2012-08-03', '2012-08-31')})"
+    )
 
 
 def test_main_run_beats_the_historical_means(spark, medium_dir):

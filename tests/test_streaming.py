@@ -39,7 +39,9 @@ def batch_answer(job, data_dir: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_stream_resumes_after_stopping_between_a_write_and_its_commit(spark, awkward_dir, tmp_path: Path, monkeypatch, job):
+def test_stream_resumes_after_stopping_between_a_write_and_its_commit(
+    spark, awkward_dir, tmp_path: Path, monkeypatch, job
+):
     name, inbox = SOURCES[job], tmp_path / "arrivals [1]"
     inbox.mkdir()
     rows, settings = awkward_chain()[name], Settings(locations={name: str(inbox)})

@@ -21,9 +21,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("--data", required=True, help="folder with the input tables")
-        command.add_argument("--out", help=f"folder for the job's outputs and its {RESULT_FOLDER}; else the result is shown")
+        command.add_argument(
+            "--out", help=f"folder for the job's outputs and its {RESULT_FOLDER}; else the result is shown"
+        )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         _add_settings(command, _default_settings(job))
     return parser
@@ -52,11 +56,15 @@ def _default_settings(job: Callable) -> Settings:
 def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
     group = command.add_argument_group("settings")
     for setting in fields(Settings):
-        flag, default, meaning = f"--{setting.name.replace('_', '-')}", getattr(defaults, setting.name), setting.metadata["help"]
+        flag, default, meaning = f"--{setting.name.replace('_', '-')}", getattr(
+            defaults, setting.name
+        ), setting.metadata["help"]
         if setting.name == "locations":
             group.add_argument("--input", dest="locations", type=_location, action="append", default=[], help=meaning)
         elif isinstance(default, bool):
-            group.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"{meaning} ({default})")
+            group.add_argument(
+                flag, action=argparse.BooleanOptionalAction, default=default, help=f"{meaning} ({default})"
+            )
         else:
             parse = date.fromisoformat if isinstance(default, date) else type(default)
             group.add_argument(flag, type=parse, default=default, help=f"{meaning} ({default})")

@@ -59,7 +59,9 @@ class _Grown(NamedTuple):
     trees: Trees
 
 
-def cross_validate(problems: Sequence[Problem], folds: Sequence[Folds], candidates: Sequence[Mapping], seed: int) -> np.ndarray:
+def cross_validate(
+    problems: Sequence[Problem], folds: Sequence[Folds], candidates: Sequence[Mapping], seed: int
+) -> np.ndarray:
     """Predictions [problem, candidate, fold, test row]. Candidates that differ only in tree count share a fit."""
     specs = [_spec(params, max(len(problem.y) for problem in problems)) for params in candidates]
     longest = {spec[1:]: spec for spec in sorted(specs, key=lambda spec: spec.n_trees)}
@@ -76,7 +78,9 @@ def cross_validate(problems: Sequence[Problem], folds: Sequence[Folds], candidat
         for grown in batch.grow_until(stop, test):
             if tested is None:
                 cells, sums = np.ix_(grown.owner, grown.models), np.float64(0)
-                tested = test[cells] + np.arange(0, grown.trees.fitted.size, batch.width).reshape(len(grown.owner), -1, 1)
+                tested = test[cells] + np.arange(
+                    0, grown.trees.fitted.size, batch.width
+                ).reshape(len(grown.owner), -1, 1)
             sums = sums + grown.trees.fitted.take(tested)
         np.add.at(summed, cells, sums)
         for candidate, (spec, fit) in enumerate(zip(specs, fit_of)):
@@ -196,7 +200,9 @@ class _Batch:
             yield _Grown(owner, models, feature, rank, trees)
         self.targets[cells] = residuals
 
-    def _bag(self, owner: np.ndarray, models: np.ndarray, numbers: np.ndarray, test: np.ndarray | None) -> Iterator[_Grown]:
+    def _bag(
+        self, owner: np.ndarray, models: np.ndarray, numbers: np.ndarray, test: np.ndarray | None
+    ) -> Iterator[_Grown]:
         """A forest's trees are independent, so they grow side by side, and only toward the ``test`` rows if given."""
         cells, features = np.ix_(owner, models), np.arange(self.ranks.shape[1])
         threshold_draws = uniform(self.seed, _THRESHOLD_STREAM, numbers, np.arange(FOREST_CANDIDATE_SPLITS))
@@ -207,7 +213,10 @@ class _Batch:
             self.in_train[cells] * bootstrap[:, None].astype(np.uint8),
             self.targets[cells],
             np.ascontiguousarray(self.specs[3:, *cells]),
-            (self._column_ranks(owner, feature, uniform(self.seed, stream, numbers, features)) for stream in count(_COLUMN_STREAM)),
+            (
+                self._column_ranks(owner, feature, uniform(self.seed, stream, numbers, features))
+                for stream in count(_COLUMN_STREAM)
+            ),
             wanted=None if test is None else test[cells],
         )
         yield _Grown(owner, models, feature, rank, trees)
@@ -227,5 +236,5 @@ class _Batch:
 
 
 def batch_key(problem: Problem) -> type:
-    """The precision that a problem needs. Problems of one precision can share a batch without affecting each other's results."""
+    """The precision that a problem needs. Problems of one precision can share a batch without affecting each other."""
     return np.float32 if len(problem.y) <= MAX_SINGLE_PRECISION_ROWS else np.float64

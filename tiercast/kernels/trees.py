@@ -31,7 +31,7 @@ class Rules(NamedTuple):
 
 
 class Trees(NamedTuple):
-    """Step s splits node ``parent[s, tree]`` (-1: none) by candidate ``split[s, tree]`` into nodes 2s + 1 and 2s + 2."""
+    """Step s splits node ``parent[s, tree]`` (-1: none) by ``split[s, tree]`` into nodes 2s + 1 and 2s + 2."""
 
     parent: np.ndarray
     split: np.ndarray
@@ -77,7 +77,9 @@ def grow(
             idle_last = np.argsort(~active.reshape(n_problems, -1), axis=1, kind="stable")
             keep = (idle_last[:, :busiest] + np.arange(0, len(tree), idle_last.shape[1])[:, None]).ravel()
             leaf_of[columns] = node_of
-            tree, node, active, node_of, packed, *own = (a.take(keep, 0) for a in (tree, node, active, node_of, packed, *own))
+            tree, node, active, node_of, packed, *own = (
+                a.take(keep, 0) for a in (tree, node, active, node_of, packed, *own)
+            )
             columns, own = tree, Rules(*own)
 
         cell, position = node * np.intp(n_trees) + tree, np.arange(len(tree))

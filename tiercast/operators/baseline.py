@@ -9,31 +9,40 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.dates import DAYS_PER_WEEK
 from tiercast.functions.numeric import array_mean
-from tiercast.operators.dense import value_at, values_up_to
+from tiercast.operators.dense import dense_series, undated_outside, value_at, values_up_to
 from tiercast.operators.hierarchy import Hierarchy
 
 LEAF_WEEKS = 8
 MIDDLE_WEEKS = 4
 
 
-def stand_in_forecasts(dense: DataFrame, hierarchy: Hierarchy, origin: date, horizon: int, season_length: int) -> DataFrame:
-    """``yhat`` and the actual ``y`` of every node, at the dense panel's dates within ``horizon`` weeks of ``origin``.
+def stand_in_forecasts(
+    rows: DataFrame, calendar: DataFrame, hierarchy: Hierarchy, origin: date, horizon: int, season_length: int
+) -> DataFrame:
+    """``yhat`` and the dense panel's ``y`` per node and calendar date in the ``horizon`` weeks after ``origin``.
 
     A leaf repeats the mean of its last ``LEAF_WEEKS``, a middle node that of its last ``MIDDLE_WEEKS``, and the
     root its value a season earlier, if there is one. One rule for all levels would already add up. Each rule
     is linear, so it is applied to the leaves and then summed.
     """
+    season = season_length * DAYS_PER_WEEK
+
+    def is_held_out(day: Column) -> Column:
+        return F.datediff(day, F.lit(origin)).between(1, horizon * DAYS_PER_WEEK)
 
     def recent_mean(weeks: int) -> Column:
         return array_mean(F.slice(F.reverse(values_up_to(origin)), 1, weeks))
 
-    held_out = F.filter("ds", lambda day: F.datediff(day, F.lit(origin)).between(1, horizon * DAYS_PER_WEEK))
+    day = F.col("ds")
+    latest = calendar.where(day <= F.lit(origin)).orderBy(day.desc()).limit(LEAF_WEEKS)
+    needed = latest.union(calendar.where(is_held_out(day) | is_held_out(day + season))).distinct()
     week = F.col("week")
     leaves = (
-        dense.withColumns({"leaf_rule": recent_mean(LEAF_WEEKS), "middle_rule": recent_mean(MIDDLE_WEEKS)})
-        .withColumn("week", F.explode(held_out))
-        .withColumns({"root_rule": value_at(week - season_length * DAYS_PER_WEEK), "y": value_at(week), "ds": week})
+        dense_series(undated_outside(rows, needed), hierarchy.keys, needed)
+        .withColumns({"leaf": recent_mean(LEAF_WEEKS), "middle": recent_mean(MIDDLE_WEEKS)})
+        .withColumn("week", F.explode(F.filter("ds", is_held_out)))
+        .withColumns({"root": value_at(week - season), "y": value_at(week), "ds": week})
     )
-    nodes = hierarchy.rollup(leaves, ["ds"], *(F.sum(c).alias(c) for c in ("y", "leaf_rule", "middle_rule", "root_rule")))
-    yhat = F.when(hierarchy.is_leaf(), nodes.leaf_rule).when(hierarchy.is_root(), nodes.root_rule).otherwise(nodes.middle_rule)
+    nodes = hierarchy.rollup(leaves, ["ds"], *(F.sum(name).alias(name) for name in ("y", "leaf", "middle", "root")))
+    yhat = F.when(hierarchy.is_leaf(), nodes.leaf).when(hierarchy.is_root(), nodes.root).otherwise(nodes.middle)
     return nodes.select(*hierarchy.keys, "ds", yhat.alias("yhat"), "y")

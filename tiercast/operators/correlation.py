@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.numeric import CONSTANT_TOLERANCE, array_mean, pearson
 from tiercast.kernels.correlation import pairwise_pearson
-from tiercast.operators.series import map_series, pack, spread
+from tiercast.operators.series import map_series, pack
 from tiercast.operators.windows import changes, lead_names
 
 _Z_95 = 1.96
@@ -35,7 +35,9 @@ def partial_autocorrelation(series: DataFrame, keys: Sequence[str], max_lag: int
 
         def updated(last: Column) -> Column:
             weights = F.zip_with(before.weights, F.reverse(before.weights), lambda own, mirror: own - last * mirror)
-            return state(F.array_append(weights, last), before.variance * (1 - last * last), F.array_append(before.pacf, last))
+            return state(
+                F.array_append(weights, last), before.variance * (1 - last * last), F.array_append(before.pacf, last)
+            )
 
         return F.transform(F.array(F.try_divide(r - explained, before.variance)), updated)[0]
 
@@ -69,7 +71,9 @@ def correlation_pairs(series: DataFrame, keys: Sequence[str], covariates: Sequen
     return named.where(F.col("col_a") < F.col("col_b")).select(*keys, "col_a", "col_b", "n_pairs", "r")
 
 
-def persistent_columns(series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int, limit: float) -> DataFrame:
+def persistent_columns(
+    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int, limit: float
+) -> DataFrame:
     """The columns whose correlation exceeds ``limit`` with ``y`` and with every one of its leads."""
     rows, _ = _matrix_rows(series, keys, covariates, leads)
     strengths = F.transform(F.slice("r", 1, leads + 1), lambda r: F.coalesce(F.abs(r), F.lit(-1.0)))
@@ -84,12 +88,14 @@ def _autocorrelations(series: DataFrame, keys: Sequence[str], max_lag: int) -> D
     rows = packed.select("*", F.posexplode("y").alias("row", "value"))
     products = ", ".join(f"sum((value - mean) * (get(y, row - {lag}) - mean))" for lag in range(max_lag + 1))
     sums = rows.groupBy(*keys, "n").agg(F.expr(f"array({products})").alias("products"))
-    ratios = F.transform(F.slice("products", 1, F.col("n")), lambda product: F.try_divide(product, F.get("products", 0)))
+    ratios = F.transform(
+        F.slice("products", 1, F.col("n")), lambda product: F.try_divide(product, F.get("products", 0))
+    )
     return sums.select(*keys, "n", ratios.alias("r"))
 
 
 def _rows_per_offset(series: DataFrame, keys: Sequence[str], name: str, first: int, last: int) -> DataFrame:
-    """Each ``row`` and ``value`` beside its whole packed series, once per offset. This follows the shuffle and stays in one pipeline."""
+    """Each ``row`` and ``value`` beside its whole packed series, once per offset. They are never shuffled."""
     offsets = pack(series, keys).withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
     return offsets.select(*keys, name, "y", F.posexplode("y").alias("row", "value"))
 
@@ -106,7 +112,9 @@ def _against_value(other: Column) -> tuple[Column, Column]:
     return F.count(other).alias("n_pairs"), pearson(F.col("value"), other).alias("r")
 
 
-def _matrix_rows(series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int) -> tuple[DataFrame, Column]:
+def _matrix_rows(
+    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int
+) -> tuple[DataFrame, Column]:
     """One row per series and ``feature`` with arrays ``n_pairs`` and ``r``, and the names that index them.
 
     A matrix product per series replaces the hundreds of aggregates that each input row would update.
@@ -114,7 +122,7 @@ def _matrix_rows(series: DataFrame, keys: Sequence[str], covariates: Sequence[st
     names = F.lit(["y", *lead_names(leads), *covariates])
     later = [F.slice("y", k + 1, F.size("y")) for k in range(1, leads + 1)]
     matrices = map_series(
-        pack(spread(series, keys), keys, ["y", *covariates]),
+        pack(series.repartition(*keys), keys, ["y", *covariates]),
         lambda columns: pairwise_pearson(columns, columns, CONSTANT_TOLERANCE),
         inputs=[F.array("y", *later, *covariates)],
         returns="n_pairs array<array<bigint>>, r array<array<double>>",

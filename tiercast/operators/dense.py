@@ -14,10 +14,11 @@ from tiercast.functions.numeric import or_zero, stable_mean
 def on_calendar(series: DataFrame, keys: Sequence[str], columns: Sequence[str], calendar: DataFrame) -> DataFrame:
     """One row per series, with ``ds`` and ``columns`` as arrays over all dates in ``calendar``; gaps are null.
 
-    The series' own dates must be in the calendar. Each series adds the dates that it lacks, so no
-    series-by-date grid is built or shuffled.
+    A row's date must be in the calendar, or be null to say only that its series exists. Each series adds
+    the dates that it lacks, so no series-by-date grid is built or shuffled.
     """
-    observed = series.groupBy(*keys).agg(F.collect_list(F.struct("ds", *columns)).alias("observed"))
+    observation = F.when(F.col("ds").isNotNull(), F.struct("ds", *columns))
+    observed = series.groupBy(*keys).agg(F.collect_list(observation).alias("observed"))
     all_dates = calendar.agg(F.collect_set("ds")).scalar()
     with_gaps = observed.withColumn("gaps", F.array_except(all_dates, F.col("observed.ds")))
     blanks = [F.lit(None).cast("double").alias(name) for name in columns]
@@ -36,6 +37,12 @@ def dense_series(rows: DataFrame, keys: Sequence[str], calendar: DataFrame) -> D
     return on_calendar(weekly, keys, ["y"], calendar).withColumns(filled)
 
 
+def undated_outside(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Null the dates that a partial ``calendar`` lacks. Such rows collapse before the shuffle but keep their series."""
+    listed = F.broadcast(calendar.select("ds", F.col("ds").alias("_listed")))
+    return rows.join(listed, "ds", "left").drop("ds").withColumnRenamed("_listed", "ds")
+
+
 def unpack_dense(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``dense_series`` with one row per series and date."""
     return dense.select(*keys, F.inline(F.arrays_zip("ds", "y", "is_filled")))

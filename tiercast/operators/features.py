@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tiercast.functions.dates import each_horizon, forecast_week
 from tiercast.functions.numeric import CONSTANT_TOLERANCE, array_mean
 from tiercast.kernels.correlation import lags_in_band
-from tiercast.operators.series import map_series, pack, spread, to_long, whole_series
+from tiercast.operators.dense import values_up_to
+from tiercast.operators.series import map_series, pack, spread
 from tiercast.operators.windows import COMPONENTS, with_components
 
 
@@ -42,50 +43,37 @@ def warm_up_rows(lags: int) -> Column:
     return F.col("horizon") + (lags - 1)
 
 
-def feature_variation(series: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per series and ``feature``: ``n_distinct`` non-null values, and ``kept`` unless there is exactly one."""
-    counts = series.groupBy(*keys).agg(*(F.size(F.collect_set(F.col(c) + 0.0)).cast("bigint").alias(c) for c in columns))
-    long = counts.unpivot(list(keys), list(columns), "feature", "n_distinct")
-    return long.withColumn("kept", F.col("n_distinct") != 1)
+def with_variation(packed: DataFrame) -> DataFrame:
+    """Add to packed series ``n_distinct``, their distinct non-null values, and ``kept``, unless there is just one."""
+    # Adding 0 turns -0.0 into 0.0.
+    n_distinct = F.size(F.array_compact(F.array_distinct(F.transform("y", lambda value: value + 0.0))))
+    return packed.withColumn("n_distinct", n_distinct.cast("bigint")).withColumn("kept", F.col("n_distinct") != 1)
 
 
-def without_constant_features(series: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` by a map ``features`` that lacks those with a single value in the row's series."""
-    whole = whole_series(keys)
-    constant = F.array_compact(F.array(*(F.when(F.min(c).over(whole) == F.max(c).over(whole), c) for c in columns)))
-    features = F.map_from_arrays(F.lit(list(columns)), F.array(*columns))
-    varying = F.map_filter(features, lambda name, _: ~F.array_contains("_constant", name))
-    return series.withColumn("_constant", constant).withColumn("features", varying).drop("_constant", *columns)
-
-
-def standardize(series: DataFrame, keys: Sequence[str], columns: Sequence[str], origin: date) -> DataFrame:
-    """Long rows with ``scaled`` = (value - center) / spread, from each series' rows up to ``origin``.
+def standardize(packed: DataFrame, keys: Sequence[str], origin: date) -> DataFrame:
+    """Unpack series with ``scaled`` = (value - center) / spread, by the statistics of their values up to ``origin``.
 
     ``spread`` is the population deviation, or 1 for a constant. ``unscale`` maps values back.
     """
-    whole = whole_series(keys)
-
-    def described(name: str) -> Column:
-        known = F.when(F.col("is_train"), F.col(name))
-        deviation = F.stddev_pop(known).over(whole)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.col(name).alias("value"),
-            F.avg(known).over(whole).alias("center"),
-            F.when(deviation == 0, 1.0).otherwise(deviation).alias("spread"),
-        )
-
-    marked = series.withColumn("is_train", F.col("ds") <= F.lit(origin))
-    wide = marked.select(*keys, "ds", "is_train", F.array(*map(described, columns)).alias("features"))
-    long = wide.select(*keys, "ds", "is_train", F.inline("features"))
-    return long.withColumn("scaled", (F.col("value") - F.col("center")) / F.col("spread"))
+    known, center = F.col("known"), F.col("center")
+    is_constant = F.array_min(known) == F.array_max(known)
+    deviation = F.sqrt(array_mean(F.transform(known, lambda value: F.pow(value - center, 2))))
+    return (
+        packed.withColumn("known", F.array_compact(values_up_to(origin)))
+        .withColumn("center", F.when(is_constant, F.get(known, 0)).otherwise(array_mean(known)))
+        .withColumn("spread", F.when(is_constant, 1.0).otherwise(deviation))
+        .select(*keys, center, "spread", F.inline(F.arrays_zip("ds", "y")))
+        .withColumns({"is_train": F.col("ds") <= F.lit(origin), "scaled": F.try_divide(F.col("y") - center, "spread")})
+    )
 
 
 def unscale(scaled: Column) -> Column:
     return scaled * F.col("spread") + F.col("center")
 
 
-def horizon_lags(series: DataFrame, keys: Sequence[str], covariates: Sequence[str], horizon: int, lags: int) -> DataFrame:
+def horizon_lags(
+    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], horizon: int, lags: int
+) -> DataFrame:
     """Per row and horizon h, an array ``<column>_lags`` of the values h to h + lags - 1 rows earlier.
 
     Rows that lack a lag are left out. The arrays are slices of the packed series, so the shuffle
@@ -94,7 +82,9 @@ def horizon_lags(series: DataFrame, keys: Sequence[str], covariates: Sequence[st
     columns = ["y", *covariates]
     packed = pack(spread(series, keys), keys, columns)
     newest_first = packed.select(*keys, "ds", *(F.reverse(name).alias(name) for name in columns))
-    rows = newest_first.select(*keys, *columns, F.size("ds").alias("n"), F.posexplode(F.reverse("ds")).alias("age", "ds"))
+    rows = newest_first.select(
+        *keys, *columns, F.size("ds").alias("n"), F.posexplode(F.reverse("ds")).alias("age", "ds")
+    )
     usable = rows.withColumn("horizon", each_horizon(horizon)).where(F.col("age") + warm_up_rows(lags) < F.col("n"))
     start = F.col("age") + F.col("horizon") + 1
     lagged = (F.slice(name, start, lags).alias(f"{name}_lags") for name in columns)
@@ -110,7 +100,9 @@ def select_lags(series: DataFrame, keys: Sequence[str], spec: LagSpec, origin: d
     known = spread(series.where(F.col("ds") <= F.lit(origin)), keys)
     if spec.season_length:
         known = with_components(known, keys, spec.season_length)
-    packed = pack(known, keys, spec.sources).select(*keys, F.col("ds").alias("dates"), F.array(*spec.sources).alias("history"))
+    packed = pack(known, keys, spec.sources).select(
+        *keys, F.col("ds").alias("dates"), F.array(*spec.sources).alias("history")
+    )
     band = {"low": spec.corr_limit, "high": spec.corr_ceiling, "tolerance": CONSTANT_TOLERANCE}
     chosen = map_series(
         packed,

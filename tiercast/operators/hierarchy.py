@@ -70,7 +70,9 @@ class Hierarchy:
 
     def split(self, nodes: DataFrame) -> list[DataFrame]:
         """The inverse of ``stack``."""
-        return [nodes.where(self.node_level() == level).drop(*self.keys[depth:]) for depth, level in enumerate(self.levels)]
+        return [
+            nodes.where(self.node_level() == level).drop(*self.keys[depth:]) for depth, level in enumerate(self.levels)
+        ]
 
     def join_nodes(self, nodes: DataFrame, other: DataFrame, by: Sequence[str]) -> DataFrame:
         """Left-join two tables of nodes, whose null keys must match each other."""
@@ -85,14 +87,17 @@ class Hierarchy:
         return rows.groupingSets(groups, *self.keys, *by).agg(*aggregates)
 
     def series(self, rows: DataFrame) -> DataFrame:
-        """The series table of all nodes: ``y`` summed per date, and ``n_rows``, the rows behind it."""
-        return self.rollup(rows, ["ds"], total(F.col("y")).alias("y"), F.count("*").alias("n_rows"))
+        """The series table of all nodes: ``y`` sums ``n_rows`` rows, of which ``n_values`` have an amount."""
+        counts = F.count("*").alias("n_rows"), F.count("y").alias("n_values")
+        return self.rollup(rows, ["ds"], total(F.col("y")).alias("y"), *counts)
 
     def series_of(self, rows: DataFrame, few_nodes: DataFrame) -> DataFrame:
         """``series`` for the root and ``few_nodes`` only, such as a top list, which every task receives whole."""
         listed = few_nodes.agg(F.collect_list(F.struct(*self.keys))).scalar()
         own_nodes = [
-            F.struct(*(F.when(F.lit(position < depth), F.col(key)).alias(key) for position, key in enumerate(self.keys)))
+            F.struct(
+                *(F.when(F.lit(position < depth), F.col(key)).alias(key) for position, key in enumerate(self.keys))
+            )
             for depth in range(len(self.levels))
         ]
         by_node = rows.select(F.explode(F.array(*own_nodes)).alias("node"), "ds", "y").select("node.*", "*")
@@ -117,7 +122,9 @@ class Hierarchy:
             F.struct(self._path(depth).alias("unique_id"), F.lit(level).alias("node_level"), size.alias("n_leaves"))
             for depth, (level, size) in enumerate(zip(self.levels, sizes))
         ]
-        with_ancestors = counted.select(*self.keys, self.unique_id().alias("leaf_id"), F.array(*ancestors).alias("nodes"))
+        with_ancestors = counted.select(
+            *self.keys, self.unique_id().alias("leaf_id"), F.array(*ancestors).alias("nodes")
+        )
         return with_ancestors.select(*self.keys, "leaf_id", F.inline("nodes"))
 
     def top_by_volume(self, rows: DataFrame, n: int) -> DataFrame:

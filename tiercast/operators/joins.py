@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key to one task. Joining on the keys' hash as well gives it that shuffle. A table that turns out
     to be small is still broadcast.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.expr(f"cast(`{key}` as {types[key]})") for key in keys))
     hashed_rows, hashed_table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def shared(frame: DataFrame) -> DataFrame:
-    """Let several branches of one plan reuse the last shuffle behind ``frame``.
-
-    Spark reuses only identical shuffles, and each branch would push its own columns and filters into it.
-    Nothing is pushed through a generator.
-    """
-    return frame.select(F.inline(F.array(F.struct("*"))))
+def on_dates(rows: DataFrame, *dates: DataFrame) -> DataFrame:
+    """The rows whose ``ds`` occurs in any of ``dates``, without a shuffle. The calendar bounds the broadcast."""
+    wanted = reduce(lambda some, more: some.union(more), (frame.select("ds") for frame in dates))
+    return rows.join(F.broadcast(wanted.distinct()), "ds", "left_semi")
 
 
 def within_days_before(rows: DataFrame, origins: DataFrame, days: int) -> DataFrame:

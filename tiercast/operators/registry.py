@@ -26,7 +26,9 @@ class LatestTable:
     and an ``apply`` that stopped half way can simply be repeated.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str], count_as: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str], count_as: str
+    ):
         self.keys, self.order, self.count_as = keys, order, count_as
         self.log = KeyedTable(spark, f"{path}/log", [order[-1], *keys], schema)
         self.current = KeyedTable(spark, f"{path}/current", keys, f"{schema}, {count_as} bigint")
@@ -49,8 +51,8 @@ def settings_store(spark: SparkSession, path: str) -> LatestTable:
 
 def model_store(spark: SparkSession, path: str) -> KeyedTable:
     """Fitted models with their settings and feature names, by learner, store and horizon."""
-    schema = f"learner string, store bigint, horizon int, params string, feature_names array<string>, model {MODEL_TYPE}"
-    return KeyedTable(spark, path, MODEL_KEY, schema)
+    described = "learner string, store bigint, horizon int, params string, feature_names array<string>"
+    return KeyedTable(spark, path, MODEL_KEY, f"{described}, model {MODEL_TYPE}")
 
 
 def successful(saves: DataFrame) -> DataFrame:

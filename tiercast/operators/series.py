@@ -38,13 +38,14 @@ def pack(series: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("y",)
     return packed.select(*keys, *(F.col("rows").getField(name).alias(name) for name in ("ds", *columns)))
 
 
-def to_long(series: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per input row and column, as ``feature`` and ``value``; nulls stay."""
-    return series.unpivot(list(ids), list(columns), "feature", "value")
+def pack_by_feature(series: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``pack`` with one row per series and ``feature``, whose values are the array ``y``."""
+    features = (F.struct(F.lit(name).alias("feature"), F.col(name).alias("y")) for name in columns)
+    return pack(spread(series, keys), keys, columns).select(*keys, "ds", F.inline(F.array(*features)))
 
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by series for work that is costly beside its bytes, which adaptive execution would merge into few tasks."""
+    """Partition by series for costly work on few bytes, which adaptive execution would merge into few tasks."""
     spark = frame.sparkSession
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return frame.repartition(n_tasks, *keys)
@@ -100,7 +101,10 @@ def map_series(
 def _from_arrow(column: pa.Array) -> list:
     if pa.types.is_struct(column.type):
         rows = zip(*map(_from_arrow, column.flatten()))
-        return [dict(zip(column.type.names, row)) if valid else None for row, valid in zip(rows, column.is_valid().to_pylist())]
+        return [
+            dict(zip(column.type.names, row)) if valid else None
+            for row, valid in zip(rows, column.is_valid().to_pylist())
+        ]
     if not pa.types.is_list(column.type):
         return column.to_pylist()
     elements, bounds = column.flatten(), pairwise(_offsets(column).tolist())

@@ -45,7 +45,8 @@ FROM scored WHERE y + yhat IS NOT NULL GROUP BY ALL
 """
 
 ACCURACY_BY_HORIZON_SQL = f"""{_SCORED}
-SELECT node_level, horizon, count(*) AS n, {WMAPE} AS wmape, {RMSE_K} AS rmse_k, sum(yhat - y) / nullif(sum(abs(y)), 0) AS bias
+SELECT node_level, horizon, count(*) AS n, {WMAPE} AS wmape, {RMSE_K} AS rmse_k,
+       sum(yhat - y) / nullif(sum(abs(y)), 0) AS bias
 FROM scored WHERE y + yhat IS NOT NULL GROUP BY ALL
 """
 
@@ -70,15 +71,18 @@ naive AS (
     FROM folds JOIN training past ON past.unique_id = folds.unique_id AND t <= n_train
     GROUP BY folds.unique_id, folds.node_level, horizon, fold, folds.y
 )
-SELECT forecaster, node_level, horizon, count(*) AS n_folds, {WMAPE} AS wmape, {RMSE_K} AS rmse_k FROM naive GROUP BY ALL
+SELECT forecaster, node_level, horizon, count(*) AS n_folds, {WMAPE} AS wmape, {RMSE_K} AS rmse_k
+FROM naive GROUP BY ALL
 """
 
 BASELINE_RECONCILIATION_SCORECARD_SQL = f"""
 WITH {SALES}, {DENSE},
 known AS (SELECT *, dense_rank() OVER (ORDER BY ds DESC) AS age FROM dense WHERE ds <= {BACKTEST_ORIGIN}),
-held_out AS (SELECT DISTINCT {BACKTEST_ORIGIN} AS round_date, ds FROM sales WHERE ds - {BACKTEST_ORIGIN} BETWEEN 1 AND 56),
+held_out AS (SELECT DISTINCT {BACKTEST_ORIGIN} AS round_date, ds FROM sales
+             WHERE ds - {BACKTEST_ORIGIN} BETWEEN 1 AND 56),
 leaf_rows AS (SELECT * FROM held_out, (SELECT store, dept, avg(y) AS yhat FROM known WHERE age <= 8 GROUP BY ALL)),
-store_rows AS (SELECT * FROM held_out, (SELECT store, sum(y) / max(age) AS yhat FROM known WHERE age <= 4 GROUP BY ALL)),
+store_rows AS (SELECT * FROM held_out,
+                             (SELECT store, sum(y) / max(age) AS yhat FROM known WHERE age <= 4 GROUP BY ALL)),
 total_rows AS (SELECT held_out.*, sum(y) AS yhat FROM held_out JOIN dense ON dense.ds = held_out.ds - 364 GROUP BY ALL),
 {reconciled("leaf_rows")},
 actuals AS (
@@ -96,6 +100,7 @@ MODEL_LEADERBOARD_SQL = f"WITH {_RESULTS} SELECT * FROM board"
 SELECT_BEST_MODEL_SQL = f"""
 WITH {_RESULTS}
 SELECT store, horizon, file_name, learner, round_date, ds, y, yhat
-FROM results SEMI JOIN (FROM board WHERE qualifies ORDER BY tuning_time, file_name, learner LIMIT 1) USING (file_name, learner)
+FROM results
+SEMI JOIN (FROM board WHERE qualifies ORDER BY tuning_time, file_name, learner LIMIT 1) USING (file_name, learner)
 WHERE y IS NOT NULL
 """

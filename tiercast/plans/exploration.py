@@ -9,7 +9,7 @@ from tiercast.operators import correlation, distribution, windows
 from tiercast.operators.autoregression import stationarity
 from tiercast.operators.hierarchy import CHAIN, ROOT_ID, STORES_AND_TOTAL
 from tiercast.operators.joins import lookup
-from tiercast.operators.series import spread, to_long
+from tiercast.operators.series import pack, pack_by_feature
 from tiercast.plans.inputs import STORE, Inputs
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
@@ -19,7 +19,9 @@ from tiercast.sources.scratch import materialize
 NODE = CHAIN.keys
 
 
-def explore_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def explore_panel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Store all diagnostics for the total and the ``top_n`` stores and leaves; return the total's outlier weeks."""
     inputs = Inputs(spark, data_dir, settings)
     chosen = CHAIN.series_of(inputs.sales, CHAIN.top_by_volume(inputs.sales, settings.top_n))
@@ -31,7 +33,7 @@ def explore_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         "series": focus,
         "rolling_statistics": windows.with_rolling_stats(series, NODE, settings.rolling_window),
         "stationarity": stationarity(series, NODE),
-        "sales_histograms": distribution.histogram(series, NODE, "y", settings.histogram_bins),
+        "sales_histograms": distribution.histogram(pack(series, NODE), NODE, settings.histogram_bins),
         "outliers": distribution.outliers(series, NODE, settings.outlier_z),
         "autocorrelations": correlation.autocorrelation(series, NODE, settings.max_acf_lag),
         "partial_autocorrelations": correlation.partial_autocorrelation(series, NODE, settings.max_acf_lag),
@@ -79,7 +81,7 @@ def zscore_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def sales_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the distribution of every node's weekly sales."""
     series = Inputs(spark, data_dir, settings).node_series
-    return CHAIN.named(distribution.histogram(series, NODE, "y", settings.histogram_bins))
+    return CHAIN.named(distribution.histogram(pack(series, NODE), NODE, settings.histogram_bins))
 
 
 def covariate_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,7 +115,9 @@ def pacf(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> D
 
 def lead_correlation_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlate every node's sales with its own sales in each of the following weeks."""
-    return CHAIN.named(correlation.lead_correlations(Inputs(spark, data_dir, settings).node_series, NODE, settings.lags))
+    return CHAIN.named(
+        correlation.lead_correlations(Inputs(spark, data_dir, settings).node_series, NODE, settings.lags)
+    )
 
 
 def change_lag_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -139,5 +143,5 @@ def _with_covariates(inputs: Inputs) -> DataFrame:
 
 
 def _store_histograms(store_series: DataFrame, settings: Settings) -> DataFrame:
-    long = to_long(spread(store_series, STORE), STORE, ["y", *COVARIATES])
-    return distribution.histogram(long, [*STORE, "feature"], "value", settings.histogram_bins)
+    by_feature = pack_by_feature(store_series, STORE, ["y", *COVARIATES])
+    return distribution.histogram(by_feature, [*STORE, "feature"], settings.histogram_bins)

@@ -47,7 +47,8 @@ def _histogram(values: str, keys: str) -> str:
         SELECT {keys}, least(floor(20 * (x - low) / (high - low)) + 1, 20)::INT AS bin_no, count(*) AS n
         FROM {values} JOIN ranges USING ({keys}) GROUP BY ALL
     )
-    SELECT {keys}, bin_no, low + (bin_no - 1) * (high - low) / 20 AS bin_low, low + bin_no * (high - low) / 20 AS bin_high,
+    SELECT {keys}, bin_no, low + (bin_no - 1) * (high - low) / 20 AS bin_low,
+           low + bin_no * (high - low) / 20 AS bin_high,
            coalesce(n, 0) AS n
     FROM (SELECT *, unnest(range(1, 21))::INT AS bin_no FROM ranges) LEFT JOIN counts USING ({keys}, bin_no)"""
 
@@ -102,7 +103,8 @@ LEAD_CORRELATION_PROFILE_SQL = f"""
 WITH {NODES}
 SELECT now.unique_id, lead_k, {PAIR_COUNT} AS n_pairs, {PEARSON} AS r
 FROM (SELECT unique_id, t, y AS a, unnest(range(1, 9))::INT AS lead_k FROM series) now
-LEFT JOIN (SELECT unique_id, t, y AS b FROM series) later ON later.unique_id = now.unique_id AND later.t = now.t + lead_k
+LEFT JOIN (SELECT unique_id, t, y AS b FROM series) later
+  ON later.unique_id = now.unique_id AND later.t = now.t + lead_k
 GROUP BY now.unique_id, lead_k
 """
 

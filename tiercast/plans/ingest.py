@@ -21,9 +21,12 @@ from tiercast.sources.schemas import COVARIATES
 from tiercast.sources.scratch import materialize
 
 RAW_INPUTS = ("dept_sales", "store_features", "stores")
+_CHOICE = "struct<table_name: string, column_name: string, min_value: double, max_value: double, narrow_type: string>"
 
 
-def csv_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def csv_source(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Load delivered CSV lines into one typed table per kind, and quarantine the malformed ones.
 
     Returns every data line with its verdict ``ok`` and, where ok, its values.
@@ -37,16 +40,24 @@ def csv_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     }
     with Outputs(spark, "csv_source", out_dir) as outputs:
         outputs.tables({**typed, "quarantine": parsed.where(~F.col("ok")).select(*lines.columns, "kind")})
-    return parsed.select("line_id", "kind", "ok", "store", "dept", "ds", "weekly_sales", *COVARIATES, "store_type", "store_size")
+    return parsed.select(
+        "line_id", "kind", "ok", "store", "dept", "ds", "weekly_sales", *COVARIATES, "store_type", "store_size"
+    )
 
 
 def csv_sink(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, dialect: Dialect = DECIMAL_COMMA
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    dialect: Dialect = DECIMAL_COMMA,
 ) -> DataFrame:
     """Export the stored leaf forecasts as CSV, and return every written line with the values read back from it."""
     forecasts = Inputs(spark, data_dir, settings).leaf_forecasts
     labels, values = ["round_date", "ds", "series_key"], ["prediction", "p_20", "p_80"]
-    export = forecasts.withColumns({"series_key": CHAIN.series_key(), "prediction": F.col("yhat")}).select(*labels, *values)
+    export = forecasts.withColumns(
+        {"series_key": CHAIN.series_key(), "prediction": F.col("yhat")}
+    ).select(*labels, *values)
     with Outputs(spark, "csv_sink", out_dir) as outputs:
         folder = outputs.path("leaf_forecasts")
         write_csv(export, folder, dialect)
@@ -54,7 +65,9 @@ def csv_sink(
     return lines.select(*labels, *CHAIN.keys_of_series("series_key"), *values, "line_text")
 
 
-def numeric_downcast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def numeric_downcast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Store the three inputs with each numeric column in the smallest type that holds it; return the choices."""
     inputs = Inputs(spark, data_dir, settings)
 
@@ -65,8 +78,9 @@ def numeric_downcast(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     with Outputs(spark, "numeric_downcast", out_dir) as outputs:
         choices = concurrently(spark, *(partial(store_narrowed, name) for name in RAW_INPUTS))
-    row_type = "struct<table_name: string, column_name: string, min_value: double, max_value: double, narrow_type: string>"
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*(row.cast(row_type) for rows in choices for row in rows))))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.array(*(row.cast(_CHOICE) for rows in choices for row in rows)))
+    )
 
 
 def input_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

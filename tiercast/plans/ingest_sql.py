@@ -4,6 +4,10 @@ from tiercast.plans.inputs_sql import VALID_DAY
 from tiercast.sources.schemas import MEASUREMENTS
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+_NUMBER_COLUMNS = ", ".join(
+    f"try_cast(numbers[{position}] AS DOUBLE) AS {column}"
+    for position, column in enumerate(["weekly_sales", *MEASUREMENTS], 1)
+)
 
 CSV_SOURCE_SQL = rf"""
 WITH split AS (
@@ -23,7 +27,7 @@ texts AS (
 ),
 good AS (
     SELECT line_id, try_cast(ids[1] AS BIGINT) AS store, try_cast(ids[2] AS BIGINT) AS dept, {VALID_DAY} AS ds,
-           {", ".join(f"try_cast(numbers[{i}] AS DOUBLE) AS {c}" for i, c in enumerate(["weekly_sales", *MEASUREMENTS], 1))},
+           {_NUMBER_COLUMNS},
            flag = 'true' AS is_holiday, store_type, try_cast(size AS INT) AS store_size
     FROM texts
     WHERE complete
@@ -64,14 +68,16 @@ checks(table_name, check_name, n_rows) AS (
     UNION ALL SELECT 'dept_sales', 'extra_copy', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s)) FROM s
     UNION ALL SELECT 'dept_sales', 'null_sales', count(*) FROM s WHERE weekly_sales IS NULL
     UNION ALL SELECT 'dept_sales', 'negative_sales', count(*) FROM s WHERE weekly_sales < 0
-    UNION ALL SELECT 'dept_sales', 'repeated_key', count(*) - count(DISTINCT (store, dept, ds)) FROM s WHERE ds IS NOT NULL
+    UNION ALL SELECT 'dept_sales', 'repeated_key', count(*) - count(DISTINCT (store, dept, ds))
+              FROM s WHERE ds IS NOT NULL
     UNION ALL SELECT 'dept_sales', 'no_features', count(*) FROM s ANTI JOIN f USING (store, ds) WHERE ds IS NOT NULL
     UNION ALL SELECT 'dept_sales', 'holiday_conflict', count(*)
               FROM s SEMI JOIN f ON s.store = f.store AND s.ds = f.ds AND s.is_holiday <> f.is_holiday
     UNION ALL SELECT 'store_features', 'invalid_date', count(*) FROM f WHERE ds IS NULL
     UNION ALL SELECT 'store_features', 'unknown_store', count(*) FROM f ANTI JOIN stores USING (store)
     UNION ALL SELECT 'store_features', 'extra_copy', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM f)) FROM f
-    UNION ALL SELECT 'stores', 'unknown_type', count(*) FROM stores WHERE coalesce(store_type, '') NOT IN ('A', 'B', 'C')
+    UNION ALL SELECT 'stores', 'unknown_type', count(*)
+              FROM stores WHERE coalesce(store_type, '') NOT IN ('A', 'B', 'C')
     UNION ALL SELECT 'stores', 'no_sales', count(*) FROM stores ANTI JOIN s USING (store)
 ),
 sizes(table_name, table_rows) AS (

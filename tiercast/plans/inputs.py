@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tiercast.operators.dense import dense_series
 from tiercast.operators.eligibility import Eligibility
 from tiercast.operators.features import LagSpec, designs
 from tiercast.operators.hierarchy import CHAIN
+from tiercast.operators.joins import on_dates
 from tiercast.operators.registry import settings_store
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.inbox import read_lines
@@ -37,7 +38,9 @@ _FOLDER_READERS = {
 
 def lag_spec(settings: Settings) -> LagSpec:
     season_length = settings.season_length if settings.use_components else None
-    return LagSpec(COVARIATES, settings.horizon, settings.lags, settings.corr_limit, settings.corr_ceiling, season_length)
+    return LagSpec(
+        COVARIATES, settings.horizon, settings.lags, settings.corr_limit, settings.corr_ceiling, season_length
+    )
 
 
 def eligibility(settings: Settings) -> Eligibility:
@@ -85,11 +88,6 @@ class Inputs:
         """The dates on which anything was reported."""
         return panel.calendar_of(self.table("dept_sales"))
 
-    def past_weeks_of(self, *forecast_tables: str) -> DataFrame:
-        """The part of the calendar that these tables forecast."""
-        forecast = reduce(lambda a, b: a.union(b), (self.table(name).select("ds") for name in forecast_tables))
-        return self.calendar.join(forecast.distinct(), "ds", "left_semi")
-
     @cached_property
     def covariates(self) -> DataFrame:
         return panel.clean_covariates(self.table("store_features"))
@@ -102,7 +100,11 @@ class Inputs:
     @cached_property
     def node_series(self) -> DataFrame:
         """Weekly sales of the total, every store and every leaf."""
-        return CHAIN.series(self.sales).drop("n_rows")
+        return CHAIN.series(self.sales).drop("n_rows", "n_values")
+
+    def node_series_on(self, *dates: DataFrame) -> DataFrame:
+        """``node_series`` with its row counts, at the given dates only."""
+        return CHAIN.series(on_dates(self.sales, *dates))
 
     @cached_property
     def store_series(self) -> DataFrame:

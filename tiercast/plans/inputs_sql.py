@@ -92,7 +92,7 @@ total_rows AS (
 
 
 def with_actuals(forecasts: str) -> str:
-    """A query that adds the actual ``y`` to a relation with ``unique_id``, ``node_level`` and ``ds``. It needs ``NODES``."""
+    """A query over ``NODES`` that adds the actual ``y`` to rows with ``unique_id``, ``node_level`` and ``ds``."""
     return f"""
     SELECT f.*, CASE WHEN f.node_level <> 'leaf' THEN nodes.y
                      WHEN f.ds IN (SELECT ds FROM sales) THEN coalesce(leaves.y, 0) END AS y

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiercast.operators import features, folds
 from tiercast.operators.hierarchy import CHAIN
 from tiercast.operators.panel import sum_by_week
+from tiercast.operators.series import pack_by_feature
 from tiercast.plans.inputs import STORE, Inputs, lag_spec
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
@@ -19,17 +20,19 @@ def drop_constant_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Decide per store which features never vary in training, and store its weeks without them."""
-    columns = [*COVARIATES, *STORE_ATTRIBUTES]
-    weeks = materialize(_training(Inputs(spark, data_dir, settings).store_panel, settings), "store-weeks")
+    weeks = _training(Inputs(spark, data_dir, settings).store_panel, settings)
+    by_feature = pack_by_feature(weeks, STORE, ["y", *COVARIATES, *STORE_ATTRIBUTES])
+    judged, is_target = materialize(features.with_variation(by_feature), "store-features"), F.col("feature") == "y"
+    values = judged.where(is_target | F.col("kept")).select(*STORE, "feature", F.inline(F.arrays_zip("ds", "y")))
     with Outputs(spark, "drop_constant_features", out_dir) as outputs:
-        outputs.table("store_weeks", features.without_constant_features(weeks, STORE, columns))
-    return features.feature_variation(weeks, STORE, columns)
+        outputs.table("store_weeks", values.withColumnRenamed("y", "value"))
+    return judged.where(~is_target).select(*STORE, "feature", "n_distinct", "kept")
 
 
 def standard_scale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Standardise each store's sales and covariates by their training statistics, and map them back."""
-    series = Inputs(spark, data_dir, settings).store_series
-    scaled = features.standardize(series, STORE, ["y", *COVARIATES], settings.backtest_origin)
+    series = pack_by_feature(Inputs(spark, data_dir, settings).store_series, STORE, ["y", *COVARIATES])
+    scaled = features.standardize(series, [*STORE, "feature"], settings.backtest_origin)
     restored = features.unscale(F.col("scaled")).alias("restored")
     return scaled.select(*STORE, "ds", "feature", "is_train", "center", "spread", "scaled", restored)
 

@@ -16,9 +16,11 @@ _STORE_TRAINING = "(SELECT * FROM training WHERE node_level = 'store')"
 
 _SELECTED = f"""{NODES}, {COVARIATE_ROWS}, {HORIZONS},
 weeks AS (SELECT * FROM ({decomposed(_STORE_TRAINING)}) LEFT JOIN covariates USING (store, ds)),
-cells AS (SELECT store, t, source, b FROM weeks UNPIVOT (b FOR source IN (y, {COVARIATE_LIST}, trend, season, residual))),
+cells AS (SELECT store, t, source, b FROM weeks
+          UNPIVOT (b FOR source IN (y, {COVARIATE_LIST}, trend, season, residual))),
 targets AS (
-    SELECT store, horizon, t, y AS a, unnest(range(horizon, horizon + 8)) AS k FROM weeks, horizons WHERE t > horizon + 7
+    SELECT store, horizon, t, y AS a, unnest(range(horizon, horizon + 8)) AS k
+    FROM weeks, horizons WHERE t > horizon + 7
 ),
 selected AS (
     SELECT targets.store, horizon, source || '_lag' || k AS feature, {PEARSON} AS r, source, k
@@ -75,7 +77,8 @@ WITH {_SELECTED},
 design AS (
     SELECT store, horizon, ds, 'train' AS row_role, y, t FROM weeks, horizons WHERE t > horizon + 7
     UNION ALL
-    SELECT store, horizon, {BACKTEST_ORIGIN} + 7 * horizon, 'predict', NULL, n + horizon FROM weeks, horizons WHERE t = 1
+    SELECT store, horizon, {BACKTEST_ORIGIN} + 7 * horizon, 'predict', NULL, n + horizon
+    FROM weeks, horizons WHERE t = 1
 )
 SELECT design.* EXCLUDE (t),
        list_append(list(feature ORDER BY feature) FILTER (feature IS NOT NULL), 'constant') AS feature_names,

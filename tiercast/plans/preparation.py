@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiercast.operators import panel
 from tiercast.operators.dense import split_name, unpack_dense
@@ -13,7 +12,9 @@ from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
 
 
-def prepare_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def prepare_panel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Store the cleaned panel: every validly dated sales row with its covariates and store attributes.
 
     Rows with invalid dates are set aside and counted.
@@ -45,7 +46,9 @@ def clip_non_negative(spark: SparkSession, data_dir: str, settings: Settings = D
     return Inputs(spark, data_dir, settings).sales
 
 
-def densify_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def densify_panel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Store every leaf at every week, with 0 in the gaps, in one folder for training and one for validation."""
     rows = unpack_dense(Inputs(spark, data_dir, settings).dense_leaves, LEAF)
     split = rows.select("*", split_name(settings.backtest_origin, settings.validation_end))

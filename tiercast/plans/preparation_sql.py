@@ -1,13 +1,22 @@
 """The results of ``preparation`` in DuckDB SQL."""
 
-from tiercast.plans.inputs_sql import BACKTEST_ORIGIN, COVARIATE_ROWS, DENSE, ENCODED_STORES, SALES, STORE_WEEKS, SUM_OF_Y
+from tiercast.plans.inputs_sql import (
+    BACKTEST_ORIGIN,
+    COVARIATE_ROWS,
+    DENSE,
+    ENCODED_STORES,
+    SALES,
+    STORE_WEEKS,
+    SUM_OF_Y,
+)
 
 _PANEL = """
 panel AS (
     SELECT ds, store || '_' || dept AS series_key, store, dept, y, store_weeks.* EXCLUDE (store, ds)
     FROM sales LEFT JOIN store_weeks USING (store, ds)
 )"""
-_SPLIT_NAME = f"CASE WHEN ds <= {BACKTEST_ORIGIN} THEN 'train' WHEN ds < DATE '2030-01-01' THEN 'valid' END AS split_name"
+_SPLIT_NAME = f"""CASE WHEN ds <= {BACKTEST_ORIGIN} THEN 'train'
+    WHEN ds < DATE '2030-01-01' THEN 'valid' END AS split_name"""
 
 PREPARE_PANEL_SQL = f"WITH {SALES}, {STORE_WEEKS}, {_PANEL} SELECT * FROM panel"
 
@@ -23,7 +32,8 @@ DENSIFY_PANEL_SQL = f"WITH {SALES}, {DENSE} SELECT *, {_SPLIT_NAME} FROM dense"
 
 AGGREGATE_TO_STORE_SQL = f"""
 WITH {SALES}, {STORE_WEEKS}, {_PANEL}
-SELECT store, ds, {SUM_OF_Y} AS y, avg(COLUMNS(* EXCLUDE (ds, series_key, store, dept, y))) FROM panel GROUP BY store, ds
+SELECT store, ds, {SUM_OF_Y} AS y, avg(COLUMNS(* EXCLUDE (ds, series_key, store, dept, y)))
+FROM panel GROUP BY store, ds
 """
 
 AGGREGATE_TO_TOTAL_SQL = f"WITH {SALES} SELECT ds, {SUM_OF_Y} AS y FROM sales GROUP BY ds"

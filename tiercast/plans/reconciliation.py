@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.numeric import non_negative
 from tiercast.operators.accuracy import scorecard, with_actuals
+from tiercast.operators.eligibility import Eligibility
 from tiercast.operators.hierarchy import CHAIN
 from tiercast.operators.joins import lookup
 from tiercast.operators.reconcile import clip_coherently, reconcile, reconcile_levels, standard_methods
@@ -23,7 +24,9 @@ METHODS = standard_methods(CHAIN, middle_level="store")
 FORECAST_COLUMNS = ("base", *METHODS)
 
 
-def reconcile_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def reconcile_all(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Reconcile the stored forecasts by all five methods, and write the backtest and the future apart."""
     inputs = Inputs(spark, data_dir, settings)
     with Outputs(spark, "reconcile_all", out_dir) as outputs:
@@ -36,8 +39,14 @@ def reconciliation_scorecard(
     """Score the reconciliation methods on the stored backtest, over all nodes and per level, best first."""
     inputs, origin = Inputs(spark, data_dir, settings), settings.stored_backtest_origin
     backtest = [level.where(F.col("round_date") == F.lit(origin)) for level in inputs.level_forecasts]
+    nodes = _published(backtest, _series_around(inputs, backtest[-1]), eligibility(settings), origin)
     with Outputs(spark, "reconciliation_scorecard", out_dir) as outputs:
-        return write_scorecard(_reconciled_with_actuals(inputs, backtest, origin), outputs)
+        return write_scorecard(nodes, outputs)
+
+
+def stack_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stack the stored forecasts of the three levels under path ids, as they are."""
+    return _by_node(CHAIN.stack(Inputs(spark, data_dir, settings).level_forecasts), "yhat")
 
 
 def mixed_base_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,7 +67,9 @@ def attach_ancestors(spark: SparkSession, data_dir: str, settings: Settings = DE
     totals, stores, leaves = Inputs(spark, data_dir, settings).level_forecasts
     with_store = lookup(leaves, stores.withColumnRenamed("yhat", "store_yhat"), [*STORE, *FORECAST_WEEK])
     with_both = lookup(with_store, totals.withColumnRenamed("yhat", "total_yhat"), FORECAST_WEEK)
-    return with_both.select("round_date", CHAIN.unique_id(), "ds", CHAIN.parent_id(), "yhat", "store_yhat", "total_yhat")
+    return with_both.select(
+        "round_date", CHAIN.unique_id(), "ds", CHAIN.parent_id(), "yhat", "store_yhat", "total_yhat"
+    )
 
 
 def reconcile_bottom_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,15 +111,19 @@ def reconcile_and_clip(forecasts: Sequence[DataFrame], by: Sequence[str]) -> Dat
     return nodes.select(*LEAF, *by, *(non_negative(F.col(name)).alias(name) for name in FORECAST_COLUMNS))
 
 
-def write_reconciled(inputs: Inputs, forecasts: Sequence[DataFrame], backtest_origin: date, outputs: Outputs) -> DataFrame:
+def write_reconciled(
+    inputs: Inputs, forecasts: Sequence[DataFrame], backtest_origin: date, outputs: Outputs
+) -> DataFrame:
     """Write ``reconciled_backtest``, ``reconciled_future`` and ``node_counts``; return the first two together."""
-    nodes = materialize(_reconciled_with_actuals(inputs, forecasts, backtest_origin), "reconciled")
+    rule = eligibility(inputs.settings)
+    series = _series_around(inputs, forecasts[-1])
+    nodes = materialize(_published(forecasts, series, rule, backtest_origin), "reconciled")
     is_backtest = F.col("round_date") == F.lit(backtest_origin)
     concurrently(
         outputs.spark,
         lambda: outputs.csv("reconciled_backtest", nodes.where(is_backtest)),
         lambda: outputs.csv("reconciled_future", nodes.where(~is_backtest)),
-        lambda: outputs.csv("node_counts", _node_counts(inputs, nodes)),
+        lambda: outputs.csv("node_counts", _node_counts(rule.recent_series(series, nodes, CHAIN), nodes)),
     )
     return nodes
 
@@ -117,25 +132,30 @@ def write_scorecard(backtest: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.csv("scorecard", scorecard(backtest, FORECAST_COLUMNS, CHAIN.levels))
 
 
-def _reconciled_with_actuals(inputs: Inputs, forecasts: Sequence[DataFrame], backtest_origin: date) -> DataFrame:
+def _series_around(inputs: Inputs, forecasts: DataFrame) -> DataFrame:
+    """The nodes' sales in the forecast weeks and the recent weeks before them, from one pass over the sales."""
+    days = F.explode(F.array_append(eligibility(inputs.settings).recent_days(), F.col("ds")))
+    dates = forecasts.select(*FORECAST_WEEK).distinct().select(days.alias("ds"))
+    return materialize(inputs.node_series_on(dates), "recent-series")
+
+
+def _published(
+    forecasts: Sequence[DataFrame], series: DataFrame, rule: Eligibility, backtest_origin: date
+) -> DataFrame:
     """The backtest leaves out ineligible leaves, though the upper nodes' forecasts and actuals still include them."""
     *upper, leaves = forecasts
-    backtest = leaves.where(F.col("round_date") == F.lit(backtest_origin))
-    ineligible = eligibility(inputs.settings).ineligible(inputs.sales, backtest, LEAF)
-    eligible = materialize(leaves.join(ineligible, ["round_date", *LEAF], "left_anti"), "eligible-leaves")
-    weeks = inputs.calendar.join(eligible.select("ds").distinct(), "ds", "left_semi")
-    nodes = with_actuals(reconcile_and_clip([*upper, eligible], FORECAST_WEEK), inputs.sales, weeks, CHAIN)
-    return _by_node(nodes, *FORECAST_COLUMNS, "y")
+    ineligible = rule.ineligible(series, leaves.where(F.col("round_date") == F.lit(backtest_origin)), CHAIN)
+    eligible = leaves.join(ineligible, ["round_date", *LEAF], "left_anti")
+    nodes = reconcile_and_clip([*upper, eligible], FORECAST_WEEK)
+    return _by_node(with_actuals(nodes, series, series.where(CHAIN.is_root()), CHAIN), *FORECAST_COLUMNS, "y")
 
 
-def _node_counts(inputs: Inputs, nodes: DataFrame) -> DataFrame:
+def _node_counts(history: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per origin: the nodes with enough recent history, and the nodes forecast. A gap points to missing forecasts."""
-    history = eligibility(inputs.settings).recent_series(inputs.sales, nodes, CHAIN)
-    ids = history.select("round_date", CHAIN.unique_id(), F.lit(False).alias("is_forecast")).union(
-        nodes.select("round_date", "unique_id", F.lit(True))
-    )
+    seen = history.select("round_date", *LEAF).distinct().select("round_date", F.lit(False).alias("is_forecast"))
+    forecast = nodes.select("round_date", "unique_id").distinct().select("round_date", F.lit(True))
     counts = F.count_if(~F.col("is_forecast")).alias("history_nodes"), F.count_if("is_forecast").alias("forecast_nodes")
-    return ids.distinct().groupBy("round_date").agg(*counts)
+    return seen.union(forecast).groupBy("round_date").agg(*counts)
 
 
 def _reconciled(inputs: Inputs, *methods: str) -> DataFrame:

@@ -23,7 +23,8 @@ def reconciled(leaves: str) -> str:
         LEFT JOIN store_rows USING (round_date, ds, store)
     ),
     t AS (
-        SELECT round_date, ds, n, n_stores, leaf_sum, store_sum, coalesce(yhat, leaf_sum) AS base, yhat IS NOT NULL AS is_own,
+        SELECT round_date, ds, n, n_stores, leaf_sum, store_sum, coalesce(yhat, leaf_sum) AS base,
+               yhat IS NOT NULL AS is_own,
                (leaf_sum + weighted_gap - base) / (1 + weight) AS ols_move,
                ((leaf_sum + store_sum) / 2 - base) / 1.5 AS wls_move
         FROM (SELECT round_date, ds, sum(n)::BIGINT AS n, count(*) AS n_stores, sum(leaf_sum) AS leaf_sum,
@@ -122,3 +123,8 @@ lifted AS (
 SELECT {_NODE}, mint_wls_struct AS unclipped, sum(yhat) AS yhat
 FROM reconciled JOIN lifted USING (round_date, ds, unique_id) GROUP BY ALL
 """
+
+STACK_LEVELS_SQL = f"""
+WITH {FORECASTS}
+SELECT {_NODE}, yhat FROM (FROM leaf_rows UNION ALL BY NAME FROM store_rows UNION ALL BY NAME FROM total_rows)
+"""

@@ -16,7 +16,9 @@ from tiercast.sources.scratch import materialize
 NODE_WEEK = ["unique_id", "ds"]
 
 
-def merge_sales_updates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def merge_sales_updates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the latest update of each leaf and week into the stored sales history, and return that history."""
     with Outputs(spark, "merge_sales_updates", out_dir) as outputs:
         history, accepted = _open_history(Inputs(spark, data_dir, settings), outputs)

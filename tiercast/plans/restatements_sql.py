@@ -5,9 +5,11 @@ from tiercast.plans.inputs_sql import SALES, STORE_ID, SUM_OF_Y, UPDATES
 _MERGED = f"""{SALES}, {UPDATES},
 merged AS (
     SELECT store, dept, ds, y_before, CASE WHEN update_id IS NULL THEN y_before ELSE coalesce(winners.y, 0) END AS y,
-           CASE WHEN update_id IS NULL THEN 'kept' WHEN y_before IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind,
+           CASE WHEN update_id IS NULL THEN 'kept' WHEN y_before IS NULL THEN 'inserted'
+                ELSE 'updated' END AS change_kind,
            update_id
-    FROM (SELECT store, dept, ds, {SUM_OF_Y} AS y_before FROM sales GROUP BY ALL) FULL JOIN winners USING (store, dept, ds)
+    FROM (SELECT store, dept, ds, {SUM_OF_Y} AS y_before FROM sales GROUP BY ALL)
+    FULL JOIN winners USING (store, dept, ds)
 )"""
 
 MERGE_SALES_UPDATES_SQL = f"WITH {_MERGED} SELECT * EXCLUDE (y_before) FROM merged"

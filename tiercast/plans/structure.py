@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiercast.operators import history
 from tiercast.operators.hierarchy import CHAIN
@@ -10,6 +11,7 @@ from tiercast.operators.joins import lookup
 from tiercast.plans.inputs import LEAF, STORE, Inputs, eligibility
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
+from tiercast.sources.scratch import materialize
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,7 +46,9 @@ def series_observation_counts(spark: SparkSession, data_dir: str, settings: Sett
 
 def ratio_split_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the date that divides each node's time span into training and validation by ``split_ratio``."""
-    return CHAIN.named(history.split_by_ratio(Inputs(spark, data_dir, settings).node_series, CHAIN.keys, settings.split_ratio))
+    return CHAIN.named(
+        history.split_by_ratio(Inputs(spark, data_dir, settings).node_series, CHAIN.keys, settings.split_ratio)
+    )
 
 
 def future_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,18 +60,23 @@ def future_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def ineligible_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find, for each origin of the stored forecasts, the leaves with too little recent history to be reconciled."""
-    inputs = Inputs(spark, data_dir, settings)
-    return eligibility(settings).ineligible(inputs.sales, inputs.table("leaf_forecasts"), LEAF)
+    inputs, rule = Inputs(spark, data_dir, settings), eligibility(settings)
+    stored = inputs.table("leaf_forecasts")
+    return rule.ineligible(inputs.sales.withColumn("n_rows", F.lit(1)), stored, CHAIN)
 
 
-def filter_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def filter_series(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Cut the actuals down to each origin's recent weeks and eligible leaves; store the other leaves' forecasts."""
     inputs, rule = Inputs(spark, data_dir, settings), eligibility(settings)
     stored = inputs.table("leaf_forecasts")
-    left_out = lookup(stored, rule.ineligible(inputs.sales, stored, LEAF), ["round_date", *LEAF], "left_semi")
+    days = stored.select("round_date").distinct().select(F.explode(rule.recent_days()).alias("ds"))
+    series = materialize(inputs.node_series_on(days), "recent-series")
+    left_out = lookup(stored, rule.ineligible(series, stored, CHAIN), ["round_date", *LEAF], "left_semi")
     with Outputs(spark, "filter_series", out_dir) as outputs:
         outputs.table("ineligible_forecasts", left_out.distinct())
-    recent = rule.recent_series(inputs.sales, stored, CHAIN)
+    recent = rule.recent_series(series, stored, CHAIN)
     return recent.select("round_date", CHAIN.unique_id(), "ds", CHAIN.series_key(), "y")
 
 

@@ -12,7 +12,8 @@ recent AS (
 HIERARCHY_ROLLUP_SQL = f"WITH {NODES} SELECT unique_id, ds, node_level, parent_id, y, n_rows FROM nodes"
 
 SERIES_IDS_SQL = f"""
-WITH {NODES} SELECT DISTINCT unique_id, parent_id, node_level, store || '_' || dept AS series_key, store, dept FROM nodes
+WITH {NODES}
+SELECT DISTINCT unique_id, parent_id, node_level, store || '_' || dept AS series_key, store, dept FROM nodes
 """
 
 SUMMING_MATRIX_SQL = f"""
@@ -28,7 +29,8 @@ SELECT *, count(*) OVER (PARTITION BY unique_id) AS n_leaves FROM edges
 TOP_VOLUME_SERIES_SQL = f"""
 WITH {NODES},
 volumes AS (SELECT node_level, unique_id, store, dept, sum(y) AS volume FROM nodes WHERE store IS NOT NULL GROUP BY ALL)
-SELECT node_level, row_number() OVER (PARTITION BY node_level ORDER BY round(volume, 2) DESC, store, dept)::INT AS volume_rank,
+SELECT node_level,
+       row_number() OVER (PARTITION BY node_level ORDER BY round(volume, 2) DESC, store, dept)::INT AS volume_rank,
        unique_id, volume
 FROM volumes QUALIFY volume_rank = 1
 """
@@ -43,7 +45,8 @@ FROM sales GROUP BY store, dept
 RATIO_SPLIT_DATE_SQL = f"""
 WITH {NODES},
 spans AS (
-    SELECT unique_id, min(ds) AS first_ds, max(ds) AS last_ds, min(ds) + ((max(ds) - min(ds)) * 9 // 10)::INT AS split_date
+    SELECT unique_id, min(ds) AS first_ds, max(ds) AS last_ds,
+           min(ds) + ((max(ds) - min(ds)) * 9 // 10)::INT AS split_date
     FROM nodes GROUP BY unique_id
 )
 SELECT spans.*, count(*) FILTER (ds <= split_date) AS n_train, count(*) FILTER (ds > split_date) AS n_valid
@@ -75,6 +78,7 @@ WHERE node_level <> 'leaf' OR n_recent >= 8
 
 EXACT_ACTIVE_SERIES_SQL = f"""
 WITH {SALES}
-SELECT week AS ds, count(*) AS n_rows, count(DISTINCT (store, dept)) AS active_leaves, count(DISTINCT store) AS active_stores
+SELECT week AS ds, count(*) AS n_rows, count(DISTINCT (store, dept)) AS active_leaves,
+       count(DISTINCT store) AS active_stores
 FROM sales JOIN (SELECT DISTINCT ds AS week FROM sales) ON sales.ds BETWEEN week - 55 AND week GROUP BY week
 """

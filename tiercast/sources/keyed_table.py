@@ -36,7 +36,9 @@ class KeyedTable:
         """The rows as of now. Later upserts do not affect the returned DataFrame."""
         folders = self._live_folders()
         if not folders:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            return self.spark.range(1).select(
+                *(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
+            ).limit(0)
         snapshot, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
         if not changes:
             return snapshot

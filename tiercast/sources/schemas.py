@@ -33,7 +33,13 @@ TABLES: Mapping[str, Mapping[str, str]] = {
         "p_20": "double",
         "p_80": "double",
     },
-    "store_forecasts": {"store": "bigint", "round_date": "date", "horizon": "int", "ds": "date", "prediction": "double"},
+    "store_forecasts": {
+        "store": "bigint",
+        "round_date": "date",
+        "horizon": "int",
+        "ds": "date",
+        "prediction": "double",
+    },
     "total_forecasts": {"ledger": "bigint", "round_date": "date", "ds": "date", "prediction": "double"},
     "forecast_paths": {
         "store": "bigint",
@@ -49,7 +55,9 @@ TABLES: Mapping[str, Mapping[str, str]] = {
         "ds": "date",
         "store": "bigint",
         "weekly_sales": "double",
-        **{f"{measure}_{code.lower()}": "double" for code in LEARNER_CODES for measure in ("prediction", "tuning_time")},
+        **{
+            f"{measure}_{code.lower()}": "double" for code in LEARNER_CODES for measure in ("prediction", "tuning_time")
+        },
     },
     "tuned_params": {
         "save_id": "bigint",

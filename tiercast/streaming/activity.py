@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiercast.operators.eligibility import Eligibility
 from tiercast.operators.fallback import is_stale
 from tiercast.operators.hierarchy import CHAIN
+from tiercast.operators.panel import calendar_of, with_dates
 
 STATUS_SCHEMA = (
     "store bigint, dept bigint, as_of date, last_ds date, recent_rows bigint, eligible boolean, stale boolean, "
@@ -16,7 +17,7 @@ STATUS_SCHEMA = (
 
 
 def advance(status: DataFrame, rows: DataFrame, batch_id: int, rule: Eligibility) -> DataFrame:
-    """The status of every leaf after the dated ``rows`` of a batch, judged at ``as_of``, the latest date so far.
+    """The status of every leaf after the raw sales ``rows`` of a batch, judged at ``as_of``, the latest date so far.
 
     ``as_of`` never moves back, so only the row counts of the days in its window, ``recent_days``, are carried
     on. A batch that ``status`` already includes is not counted again.
@@ -25,10 +26,10 @@ def advance(status: DataFrame, rows: DataFrame, batch_id: int, rule: Eligibility
     applied, as_of = status.agg(F.max("batch_id"), F.max("as_of")).first()
     if applied is not None and applied >= batch_id:
         return status
-    as_of = F.lit(rows.agg(F.greatest(F.max("ds"), F.lit(as_of))).first()[0]).cast("date")
+    as_of = F.lit(calendar_of(rows).agg(F.greatest(F.max("ds"), F.lit(as_of))).first()[0]).cast("date")
 
     carried = status.select(*leaf, "last_ds", F.inline_outer("recent_days"))
-    arrived = rows.select(*leaf, F.col("ds").alias("last_ds"), "ds", F.lit(1).alias("n"))
+    arrived = with_dates(rows).select(*leaf, F.col("ds").alias("last_ds"), "ds", F.lit(1).alias("n"))
     recent_day = F.when(F.datediff(as_of, "ds") < rule.days, F.col("ds"))
     is_recent = F.col("ds").isNotNull()
     leaves = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tiercast.sources.outputs import Outputs
 from tiercast.sources.schemas import TABLES, ddl
 from tiercast.sources.scratch import materialize
 from tiercast.streaming import activity
-from tiercast.streaming.runner import arriving, catch_up
+from tiercast.streaming.runner import arriving, catch_up, computed_once
 
 STORE_WEEK = [*STORE, "ds"]
 
@@ -27,7 +29,9 @@ STORE_WEEK = [*STORE, "ds"]
 SMOOTHING_GAINS = (0.2, 0.1)
 
 
-def stream_enrich_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def stream_enrich_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Clean arriving sales updates, add covariates and store attributes, and append each update once."""
     inputs = Inputs(spark, data_dir, settings)
     updates, store_weeks = arriving(inputs, "sales_updates"), materialize(inputs.store_weeks, "store-weeks")
@@ -42,7 +46,9 @@ def stream_enrich_sales(spark: SparkSession, data_dir: str, settings: Settings =
     return table.read()
 
 
-def stream_upsert_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Keep the latest reported sales per leaf and week while restatements arrive out of order."""
     updates = arriving(Inputs(spark, data_dir, settings), "sales_updates")
     schema = ddl(dict(panel.clean_sales(updates).dtypes))
@@ -74,7 +80,7 @@ def stream_forecast_accuracy(
     sales = _arriving_sales(inputs).join(F.broadcast(forecasts.select("ds").distinct()), "ds")
     changed = panel.sum_by_week(sales, *STORE)
 
-    def rescore(batch: DataFrame, _: int) -> None:
+    def rescore(batch: DataFrame) -> None:
         weeks = _upsert_weeks(weekly, batch).join(forecasts, STORE_WEEK)
         scores.upsert(weeks.groupBy(*scores.keys).agg(*error_measures()).withColumnRenamed("n", "n_weeks"))
 
@@ -82,7 +88,7 @@ def stream_forecast_accuracy(
         weekly = KeyedTable(spark, outputs.path("weekly_sales"), STORE_WEEK, changed.schema)
         schema = "round_date date, store bigint, n_weeks bigint, wmape double, rmse_k double"
         scores = KeyedTable(spark, outputs.path("scores"), ["round_date", *STORE], schema)
-        catch_up(changed, outputs, rescore)
+        catch_up(changed, outputs, computed_once(rescore))
     return scores.read()
 
 
@@ -95,7 +101,7 @@ def stream_smoothing_forecast(
     """
     changed = panel.sum_by_week(_arriving_sales(Inputs(spark, data_dir, settings)), *STORE)
 
-    def roll_forward(batch: DataFrame, _: int) -> None:
+    def roll_forward(batch: DataFrame) -> None:
         series = _upsert_weeks(weekly, batch)
         forecasts.upsert(smooth(series, STORE, settings.season_length, settings.horizon, SMOOTHING_GAINS))
 
@@ -103,7 +109,7 @@ def stream_smoothing_forecast(
         weekly = KeyedTable(spark, outputs.path("weekly_sales"), STORE_WEEK, changed.schema)
         schema = "store bigint, horizon int, ds date, yhat double"
         forecasts = KeyedTable(spark, outputs.path("forecasts"), [*STORE, "horizon"], schema)
-        catch_up(changed, outputs, roll_forward)
+        catch_up(changed, outputs, computed_once(roll_forward))
     return forecasts.read()
 
 
@@ -114,7 +120,7 @@ def stream_series_eligibility(
     sales = arriving(Inputs(spark, data_dir, settings), "dept_sales").select(*LEAF, "week_end")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        status.replace(activity.advance(status.read(), panel.with_dates(batch), batch_id, eligibility(settings)))
+        status.replace(activity.advance(status.read(), batch, batch_id, eligibility(settings)))
 
     with Outputs(spark, "stream_series_eligibility", out_dir) as outputs:
         status = KeyedTable(spark, outputs.path("leaf_status"), LEAF, activity.STATUS_SCHEMA)
@@ -126,14 +132,14 @@ def _arriving_sales(inputs: Inputs) -> DataFrame:
     return panel.clean_sales(arriving(inputs, "dept_sales"))
 
 
-def _take_in_updates(updates: DataFrame, outputs: Outputs, accept) -> None:
+def _take_in_updates(updates: DataFrame, outputs: Outputs, accept: Callable[[DataFrame], None]) -> None:
     """Run ``accept`` on every batch, and keep the updates without a valid date in ``rejected_updates``."""
     rejected = KeyedTable(outputs.spark, outputs.path("rejected_updates"), ["update_id"], ddl(TABLES["sales_updates"]))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         concurrently(outputs.spark, lambda: accept(batch), lambda: rejected.insert_new(panel.without_dates(batch)))
 
-    catch_up(updates, outputs, apply_batch)
+    catch_up(updates, outputs, computed_once(apply_batch))
 
 
 def _upsert_weeks(weekly: KeyedTable, changed: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from tiercast.sources.schemas import TABLES, ddl
 
 # Bounds the work that a stop can undo when a long backlog is taken in.
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark would skip a delivered file whose timestamp is a week older than the newest one.
+_ANY_AGE = "36500d"
 
 
 def arriving(inputs: Inputs, name: str) -> DataFrame:
@@ -20,24 +22,27 @@ def arriving(inputs: Inputs, name: str) -> DataFrame:
     # The file source wants a folder or a pattern. As a pattern, the location may also be a single file.
     folder, _, last = inputs.location(name).rstrip("/").rpartition("/")
     pattern = _escaped(folder + "/" if folder else "") + "{" + _escaped(last) + "}"
-    return inputs.spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).option(
-        "maxFileAge", "36500d"
-    ).parquet(pattern)
+    reader = inputs.spark.readStream.schema(ddl(TABLES[name]))
+    return reader.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=_ANY_AGE).parquet(pattern)
 
 
 def catch_up(stream: DataFrame, outputs: Outputs, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch of new or changed rows and its number to ``apply_batch``, until no file is left."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", outputs.path("checkpoint"))
+    writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
+
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
+def computed_once(use: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """A batch function that caches the batch while ``use`` reads it several times."""
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
-            batch.count()
-            apply_batch(batch, batch_id)
+            use(batch)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", outputs.path("checkpoint"))
-    writer.foreachBatch(run_batch).trigger(availableNow=True).start().awaitTermination()
+    return apply_batch
 
 
 def _escaped(path: str) -> str:
