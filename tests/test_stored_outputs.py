@@ -94,9 +94,8 @@ def test_exported_forecasts_read_back_without_loss(spark, awkward_dir):
 
 def test_narrowed_tables_keep_their_rows(spark, small_dir, tmp_path):
     for choice in ingest.numeric_downcast(spark, small_dir, out_dir=tmp_path).collect():
-        assert dict(
-            spark.read.parquet(f"{tmp_path}/{choice.table_name}").dtypes
-        )[choice.column_name] == choice.narrow_type
+        stored = spark.read.parquet(f"{tmp_path}/{choice.table_name}")
+        assert (choice.column_name, choice.narrow_type) in stored.dtypes
     narrowed = spark.read.parquet(f"{tmp_path}/dept_sales").selectExpr(
         "store", "dept", "week_end", "weekly_sales is null as gap"
     )
@@ -112,9 +111,8 @@ def test_training_and_validation_weeks_are_stored_apart(spark, awkward_dir, tmp_
 
 
 def test_stored_weeks_hold_exactly_the_kept_features(spark, awkward_dir, tmp_path):
-    kept = model_inputs.drop_constant_features(
-        spark, awkward_dir, out_dir=tmp_path
-    ).where("kept").select("store", "feature")
+    verdicts = model_inputs.drop_constant_features(spark, awkward_dir, out_dir=tmp_path)
+    kept = verdicts.where("kept").select("store", "feature")
     stored = spark.read.parquet(f"{tmp_path}/store_weeks")
     assert_same_rows(rows_of(stored.where("feature <> 'y'").select("store", "feature").distinct()), rows_of(kept))
     sales = f"WITH {NODES} SELECT store, ds, y AS value FROM training WHERE node_level = 'store'"
@@ -194,9 +192,8 @@ def test_reconciliation_writes_backtest_future_and_node_counts(spark, awkward_di
         nodes[str(row.round_date)].append(row.unique_id)
     for name, origin in (("reconciled_backtest", "2012-08-03"), ("reconciled_future", "2012-09-28")):
         assert sorted(record["unique_id"] for record in csv_records(tmp_path / name)) == sorted(nodes[origin])
-    history = structure.filter_series(spark, awkward_dir).select(
-        "round_date", "unique_id"
-    ).distinct().groupBy("round_date").count()
+    recent = structure.filter_series(spark, awkward_dir)
+    history = recent.select("round_date", "unique_id").distinct().groupBy("round_date").count()
     counts = {
         (record["round_date"], int(record["history_nodes"]), int(record["forecast_nodes"]))
         for record in csv_records(tmp_path / "node_counts")

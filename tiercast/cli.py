@@ -56,9 +56,8 @@ def _default_settings(job: Callable) -> Settings:
 def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
     group = command.add_argument_group("settings")
     for setting in fields(Settings):
-        flag, default, meaning = f"--{setting.name.replace('_', '-')}", getattr(
-            defaults, setting.name
-        ), setting.metadata["help"]
+        flag = f"--{setting.name.replace('_', '-')}"
+        default, meaning = getattr(defaults, setting.name), setting.metadata["help"]
         if setting.name == "locations":
             group.add_argument("--input", dest="locations", type=_location, action="append", default=[], help=meaning)
         elif isinstance(default, bool):

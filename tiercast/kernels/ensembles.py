@@ -74,18 +74,10 @@ def cross_validate(
     summed = np.zeros(test.shape)
     predictions = np.empty((len(problems), len(specs), *folds[0].test.shape))
     for stop in sorted({spec.n_trees for spec in specs}):
-        tested = None
-        for grown in batch.grow_until(stop, test):
-            if tested is None:
-                cells, sums = np.ix_(grown.owner, grown.models), np.float64(0)
-                tested = test[cells] + np.arange(
-                    0, grown.trees.fitted.size, batch.width
-                ).reshape(len(grown.owner), -1, 1)
-            sums = sums + grown.trees.fitted.take(tested)
-        np.add.at(summed, cells, sums)
-        for candidate, (spec, fit) in enumerate(zip(specs, fit_of)):
+        _add_test_predictions(summed, batch.grow_until(stop, test), test)
+        for candidate, (spec, shared) in enumerate(zip(specs, fit_of)):
             if spec.n_trees == stop:
-                own = slice(fit * n_folds, (fit + 1) * n_folds)
+                own = slice(shared * n_folds, (shared + 1) * n_folds)
                 predictions[:, candidate] = batch.means[:, own] + spec.tree_weight * summed[:, own]
     return predictions
 
@@ -131,6 +123,15 @@ def _spec(params: Mapping, n_rows: int) -> _Spec:
     return _Spec(n_trees, params["learning_rate"], *shares, depth, BOOSTING_MIN_LEAF, 2 * BOOSTING_MIN_LEAF, *penalties)
 
 
+def _add_test_predictions(summed: np.ndarray, stretch: Iterator[_Grown], test: np.ndarray) -> None:
+    """Add what a stretch of trees, all of the same problems and models, predicts for their test rows."""
+    first = next(stretch)
+    cells, fitted = np.ix_(first.owner, first.models), first.trees.fitted
+    positions = test[cells] + np.arange(0, fitted.size, fitted.shape[2]).reshape(*fitted.shape[:2], 1)
+    later = (grown.trees.fitted.take(positions) for grown in stretch)
+    np.add.at(summed, cells, sum(later, fitted.take(positions).astype(float)))
+
+
 def _split_records(grown: _Grown) -> tuple[np.ndarray, ...]:
     """The splits that were made, tree by tree. Branch b of a tree leads to its node b + 1."""
     tree, step = np.nonzero(grown.trees.parent.T >= 0)

@@ -53,69 +53,113 @@ def grow(
     Each step takes the next of ``column_ranks[problem, split]`` and may use the splits ranked under
     ``n_columns``. Given the numbers of ``wanted`` rows, only the branches that hold one are grown.
     """
-    n_problems, n_models, width = targets.shape
-    n_splits, n_trees = goes_left.shape[1], n_problems * n_models
-    packed, unit = _pack(weights.reshape(n_trees, width), targets.reshape(n_trees, width))
-    rules = Rules(*rules.reshape(-1, n_trees))
-    own = rules = rules._replace(min_gain=rules.min_gain / unit**2, l1=rules.l1 / unit)
-    gain_of = _penalised_gain if rules.l1.any() or rules.l2.any() else _gain
-    sides = goes_left.reshape(-1, width).view(np.uint8)
-    indicators = goes_left.mT.astype(packed.dtype, order="C" if n_models > 1 else "K")
-
-    max_steps = int(width // rules.min_leaf.min())
-    leaf_of = node_of = np.zeros((n_trees, width), np.min_scalar_type(2 * max_steps))
-    totals, depths = np.zeros((2, 2 * max_steps + 1, n_trees), packed.dtype)
-    pending = np.zeros(totals.shape, node_of.dtype)
-    parents, splits = np.full((2, max_steps, n_trees), -1, np.int16)
-    totals[0] = np.einsum("tr->t", packed)
-
-    # ``tree`` lists the trees still being worked on, equally many per problem, and ``node`` the next node of each.
-    tree, columns, node = np.arange(n_trees), slice(None), np.zeros(n_trees, node_of.dtype)
-    step, active = 0, np.rint(totals[0]) >= rules.min_split
-    while step < max_steps and (busiest := active.reshape(n_problems, -1).sum(axis=1).max()):
-        if 3 * busiest * n_problems < 2 * len(tree):
-            idle_last = np.argsort(~active.reshape(n_problems, -1), axis=1, kind="stable")
-            keep = (idle_last[:, :busiest] + np.arange(0, len(tree), idle_last.shape[1])[:, None]).ravel()
-            leaf_of[columns] = node_of
-            tree, node, active, node_of, packed, *own = (
-                a.take(keep, 0) for a in (tree, node, active, node_of, packed, *own)
-            )
-            columns, own = tree, Rules(*own)
-
-        cell, position = node * np.intp(n_trees) + tree, np.arange(len(tree))
-        total, depth = totals.take(cell), depths.take(cell) + 1
-        inside = (node_of == np.where(active, node, 2 * step + 1)[:, None]).view(np.uint8)
-        left = _left_sums(indicators, packed * inside if step else packed)
-        gain = gain_of(left, total, own)
-        if column_ranks:
-            allowed = np.less(next(column_ranks).T[:, :, None], own.n_columns.reshape(n_problems, -1), order="C")
+    growth = _Growth(goes_left, weights, targets, rules)
+    while growth.has_open_nodes():
+        growth.split(*growth.best_splits(next(column_ranks) if column_ranks else None))
+        growth.open_next_nodes(wanted)
+    return growth.finished()
+
+
+class _Growth:
+    """Trees in the making. Per-node arrays are indexed [node, tree] and cover all trees.
+
+    ``tree`` lists the trees still being worked on, equally many per problem. For each of them, ``node`` is
+    the node to split next, if it is ``active``, and ``node_of`` the node that each row has reached.
+    """
+
+    def __init__(self, goes_left: np.ndarray, weights: np.ndarray, targets: np.ndarray, rules: np.ndarray):
+        self.n_problems, self.n_models, self.width = targets.shape
+        self.n_trees = self.n_problems * self.n_models
+        self.goes_left = goes_left.view(np.uint8)
+        # BLAS has a faster path for small matrices in this order, which pays unless each is used by one model only.
+        self.indicators = goes_left.mT.astype(targets.dtype, order="C" if self.n_models > 1 else "K").mT
+        self.packed, self.unit = _pack(weights.reshape(self.n_trees, -1), targets.reshape(self.n_trees, -1))
+        given = Rules(*rules.reshape(-1, self.n_trees))
+        self.rules = self.all_rules = given._replace(min_gain=given.min_gain / self.unit**2, l1=given.l1 / self.unit)
+        self.gain = _penalised_gain if given.l1.any() or given.l2.any() else _gain
+
+        roots = np.einsum("tr->t", self.packed)
+        max_steps = int(np.rint(roots.max()) // given.min_leaf.min())
+        node_type = np.min_scalar_type(2 * max_steps)
+        self.totals, self.depths = np.zeros((2, 2 * max_steps + 1, self.n_trees), targets.dtype)
+        self.waiting = np.zeros(self.totals.shape, node_type)
+        self.parents, self.splits = np.full((2, max_steps, self.n_trees), -1, np.int16)
+        self.totals[0], self.step = roots, 0
+
+        self.tree, self.selection = np.arange(self.n_trees), slice(None)
+        self.node, self.active = np.zeros(self.n_trees, node_type), np.rint(roots) >= given.min_split
+        self.node_of = self.leaf_of = np.zeros((self.n_trees, self.width), node_type)
+
+    def has_open_nodes(self) -> bool:
+        """Whether any tree can grow. Once a third of them cannot, those are set aside."""
+        by_problem = self.active.reshape(self.n_problems, -1)
+        busiest = by_problem.sum(axis=1).max()
+        if 0 < 3 * busiest < 2 * by_problem.shape[1]:
+            active_first = np.argsort(~by_problem, axis=1, kind="stable")[:, :busiest]
+            keep = (active_first + np.arange(0, by_problem.size, by_problem.shape[1])[:, None]).ravel()
+            self.leaf_of[self.selection] = self.node_of
+            self.tree = self.selection = self.tree[keep]
+            self.node, self.active = self.node[keep], self.active[keep]
+            self.node_of, self.packed = self.node_of.take(keep, 0), self.packed.take(keep, 0)
+            self.rules = Rules(*(rule[keep] for rule in self.rules))
+        return busiest > 0
+
+    def best_splits(self, column_rank: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """Per open node: its rows, its best split and the sums on both sides. A node without one stays a leaf."""
+        total = self.totals.take(self._cells())
+        inside = (self.node_of == self.node[:, None]).view(np.uint8)
+        values = (self.packed * inside if self.step else self.packed).reshape(self.n_problems, -1, self.width)
+        left = np.empty((self.indicators.shape[1], len(self.tree)), values.dtype)
+        np.matmul(self.indicators, values.mT, out=left.reshape(len(left), self.n_problems, -1).transpose(1, 0, 2))
+
+        gain = self.gain(left, total, self.rules)
+        if column_rank is not None:
+            allowed = np.less(column_rank.T[:, :, None], self.rules.n_columns.reshape(self.n_problems, -1), order="C")
             gain *= allowed.reshape(gain.shape).view(np.uint8)
         best = _argmax(gain)
-        chosen = best * len(tree) + position
-        active &= gain.take(chosen) > own.min_gain
-        parents[step, columns], splits[step, columns] = np.where(active, node, np.int16(-1)), best
-
-        children, child_ids = slice(2 * step + 1, 2 * step + 3), np.array([[2 * step + 1], [2 * step + 2]], node.dtype)
-        inside &= active.view(np.uint8)[:, None]
-        np.maximum(node_of, inside * (child_ids[1, 0] - sides.take(tree // n_models * n_splits + best, 0)), out=node_of)
-        left_total = left.take(chosen)
-        totals[children, columns] = child_totals = np.array([left_total, total - left_total])
-        depths[children, columns] = depth
-        can_split = active & (depth < own.max_depth) & (np.rint(child_totals) >= own.min_split)
+        chosen = best * len(self.tree) + np.arange(len(self.tree))
+        self.active &= gain.take(chosen) > self.rules.min_gain
+        inside[~self.active] = 0
+        return inside, best, left.take(chosen), total - left.take(chosen)
+
+    def split(self, inside: np.ndarray, best: np.ndarray, left_total: np.ndarray, right_total: np.ndarray) -> None:
+        left, right, own = 2 * self.step + 1, 2 * self.step + 2, self.selection
+        self.parents[self.step, own], self.splits[self.step, own] = np.where(self.active, self.node, np.int16(-1)), best
+        self.totals[left, own], self.totals[right, own] = left_total, right_total
+        self.depths[left : right + 1, own] = self.depths.take(self._cells()) + 1
+        candidate = self.tree // self.n_models * self.goes_left.shape[1] + best
+        child = self.node.dtype.type(right) - self.goes_left.reshape(-1, self.width).take(candidate, 0)
+        child *= inside
+        np.maximum(self.node_of, child, out=self.node_of)
+        self.step += 1
+
+    def open_next_nodes(self, wanted: np.ndarray | None) -> None:
+        """Queue the two newest nodes if they may be split, and turn to the newest node that is waiting."""
+        newest, own = slice(2 * self.step - 1, 2 * self.step + 1), self.selection
+        ids = np.arange(newest.start, newest.stop, dtype=self.node.dtype)[:, None]
+        large_enough = np.rint(self.totals[newest, own]) >= self.rules.min_split
+        may_split = self.active & large_enough & (self.depths[newest, own] < self.rules.max_depth)
         if wanted is not None:
-            wanted_nodes = node_of.take(wanted.reshape(n_trees, -1)[columns].T + position * width)
-            can_split &= (wanted_nodes == child_ids[:, None]).any(axis=1)
-        pending[children, columns] = can_split * child_ids
-        pending.ravel()[cell] = 0
-        node = pending[: children.stop].max(axis=0)[columns]
-        step, active = step + 1, node > 0
-
-    leaf_of[columns] = node_of
-    sizes = np.rint(totals[: 2 * step + 1])
-    sums = totals[: 2 * step + 1] - sizes
-    node_value = (sums - np.minimum(np.maximum(sums, -rules.l1), rules.l1)) / np.maximum(sizes + rules.l2, 1) * unit
-    fitted = node_value.T.take(leaf_of + np.arange(0, sizes.size, len(sizes))[:, None], mode="clip")
-    return Trees(parents[:step], splits[:step], node_value, fitted.reshape(targets.shape))
+            rows = wanted.reshape(self.n_trees, -1)[own].T + np.arange(0, self.node_of.size, self.width)
+            may_split &= (self.node_of.take(rows) == ids[:, None]).any(axis=1)
+        self.waiting[newest, own] = may_split * ids
+        self.waiting.ravel()[self._cells()] = 0
+        self.node = self.waiting[: newest.stop].max(axis=0)[own]
+        self.active = self.node > 0
+
+    def finished(self) -> Trees:
+        self.leaf_of[self.selection] = self.node_of
+        totals, l1, l2 = self.totals[: 2 * self.step + 1], self.all_rules.l1, self.all_rules.l2
+        sizes = np.rint(totals)
+        sums = totals - sizes
+        value = (sums - np.minimum(np.maximum(sums, -l1), l1)) / np.maximum(sizes + l2, 1) * self.unit
+        fitted = value.T.take(self.leaf_of + np.arange(0, value.size, len(value))[:, None], mode="clip")
+        shape = self.n_problems, self.n_models, self.width
+        return Trees(self.parents[: self.step], self.splits[: self.step], value, fitted.reshape(shape))
+
+    def _cells(self) -> np.ndarray:
+        """The flat positions of the open nodes in a per-node array."""
+        return self.node * np.intp(self.n_trees) + self.tree
 
 
 def _pack(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,15 +180,6 @@ def _pack(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return packed, unit
 
 
-def _left_sums(indicators: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """``values[tree, row]`` summed over the left side of each split, as [split, tree]."""
-    n_problems, width, n_splits = indicators.shape
-    sums = np.empty((n_splits, len(values)), values.dtype)
-    by_problem = sums.reshape(n_splits, n_problems, -1).transpose(1, 0, 2)
-    np.matmul(indicators.mT, values.reshape(n_problems, -1, width).mT, out=by_problem)
-    return sums
-
-
 def _gain(left: np.ndarray, total: np.ndarray, rules: Rules) -> np.ndarray:
     """The fall in squared error for every split, 0 where a side would be too small."""
     n, n_left = np.maximum(np.rint(total), 1), np.rint(left)

@@ -52,9 +52,8 @@ def apply_fallback_rules(series: DataFrame, keys: Sequence[str], origin: date, h
         MODEL_RULE: (F.lit(True), F.lit(None).cast("double")),
     }
     outcomes = (
-        F.when(
-            applies, F.struct(F.lit(name).alias("rule_name"), yhat.alias("yhat"))
-        ) for name, (applies, yhat) in rules.items()
+        F.when(applies, F.struct(F.lit(name).alias("rule_name"), yhat.alias("yhat")))
+        for name, (applies, yhat) in rules.items()
     )
     week = forecast_week(origin, step)
     decided = summary.withColumn("horizon", each_horizon(horizon)).withColumn("outcome", F.coalesce(*outcomes))

@@ -94,13 +94,12 @@ class Hierarchy:
     def series_of(self, rows: DataFrame, few_nodes: DataFrame) -> DataFrame:
         """``series`` for the root and ``few_nodes`` only, such as a top list, which every task receives whole."""
         listed = few_nodes.agg(F.collect_list(F.struct(*self.keys))).scalar()
-        own_nodes = [
-            F.struct(
-                *(F.when(F.lit(position < depth), F.col(key)).alias(key) for position, key in enumerate(self.keys))
-            )
-            for depth in range(len(self.levels))
-        ]
-        by_node = rows.select(F.explode(F.array(*own_nodes)).alias("node"), "ds", "y").select("node.*", "*")
+
+        def node_at(depth: int) -> Column:
+            return F.struct(*self.keys[:depth], *(F.lit(None).alias(key) for key in self.keys[depth:]))
+
+        own_nodes = F.array(*map(node_at, range(len(self.levels))))
+        by_node = rows.select(F.explode(own_nodes).alias("node"), "ds", "y").select("node.*", "*")
         wanted = by_node.where(self.is_root() | F.array_contains(listed, F.col("node")))
         return wanted.groupBy(*self.keys, "ds").agg(total(F.col("y")).alias("y"))
 

@@ -26,9 +26,8 @@ def with_dates(raw: DataFrame, keep_invalid: bool = False) -> DataFrame:
     bounds the broadcast.
     """
     if not raw.isStreaming:
-        return raw.join(
-            F.broadcast(_valid_spellings(raw)), "week_end", "left" if keep_invalid else "inner"
-        ).drop("week_end")
+        how = "left" if keep_invalid else "inner"
+        return raw.join(F.broadcast(_valid_spellings(raw)), "week_end", how).drop("week_end")
     dated = raw.withColumn("ds", parse_day_first(F.col("week_end"))) if keep_invalid else _parsed(raw)
     return dated.drop("week_end")
 

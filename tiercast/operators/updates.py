@@ -23,9 +23,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as:
     """
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(
-        winner.alias("winner"), F.count("*").alias(count_as)
-    ).select(*keys, "winner.*", count_as)
+    per_key = rows.groupBy(*keys).agg(winner.alias("winner"), F.count("*").alias(count_as))
+    return per_key.select(*keys, "winner.*", count_as)
 
 
 def initial_history(sales: DataFrame) -> DataFrame:
@@ -44,9 +43,8 @@ def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
     compared = updates.join(stored.join(updates, LEAF_WEEK, "left_semi"), LEAF_WEEK, "left")
     is_newer = F.col("applied.update_id").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("applied"))
     kind = F.when(F.col("was").isin("kept", "updated"), "updated").otherwise("inserted")
-    return compared.where(is_newer).withColumns(
-        {"y": or_zero(F.col("y")), "change_kind": kind}
-    ).select(*history.columns)
+    changes = compared.where(is_newer).withColumns({"y": or_zero(F.col("y")), "change_kind": kind})
+    return changes.select(*history.columns)
 
 
 def upper_totals(history: DataFrame) -> DataFrame:

@@ -53,11 +53,9 @@ def csv_sink(
     dialect: Dialect = DECIMAL_COMMA,
 ) -> DataFrame:
     """Export the stored leaf forecasts as CSV, and return every written line with the values read back from it."""
-    forecasts = Inputs(spark, data_dir, settings).leaf_forecasts
+    forecasts = Inputs(spark, data_dir, settings).leaf_forecasts.withColumnRenamed("yhat", "prediction")
     labels, values = ["round_date", "ds", "series_key"], ["prediction", "p_20", "p_80"]
-    export = forecasts.withColumns(
-        {"series_key": CHAIN.series_key(), "prediction": F.col("yhat")}
-    ).select(*labels, *values)
+    export = forecasts.withColumn("series_key", CHAIN.series_key()).select(*labels, *values)
     with Outputs(spark, "csv_sink", out_dir) as outputs:
         folder = outputs.path("leaf_forecasts")
         write_csv(export, folder, dialect)

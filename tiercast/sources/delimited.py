@@ -62,9 +62,7 @@ def _raw_schema(columns: Mapping[str, str]) -> str:
 
 
 def _typed(columns: Mapping[str, str], dialect: Dialect) -> list[Column]:
-    return [
-        F.translate(
-            name, dialect.decimal_mark, "."
-        ).cast(kind).alias(name) if kind in _FRACTIONAL_TYPES else F.col(name)
-        for name, kind in columns.items()
-    ]
+    def number(name: str) -> Column:
+        return F.translate(name, dialect.decimal_mark, ".").cast(columns[name]).alias(name)
+
+    return [number(name) if kind in _FRACTIONAL_TYPES else F.col(name) for name, kind in columns.items()]

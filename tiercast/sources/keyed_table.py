@@ -36,9 +36,8 @@ class KeyedTable:
         """The rows as of now. Later upserts do not affect the returned DataFrame."""
         folders = self._live_folders()
         if not folders:
-            return self.spark.range(1).select(
-                *(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-            ).limit(0)
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*columns).limit(0)
         snapshot, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
         if not changes:
             return snapshot
@@ -71,7 +70,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max((int(_VERSION_FOLDER.match(name)["number"]) for name in self._folders()), default=0) + 1
         typed = rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema))
-        typed.write.parquet(f"{self.path}/{number:09d}-{kind}")
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number:09d}-{kind}")
 
     def _folders(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if _VERSION_FOLDER.fullmatch(name)]

@@ -52,7 +52,8 @@ class Outputs:
 
     def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        frame.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

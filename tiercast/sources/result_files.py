@@ -18,7 +18,8 @@ def write_result_files(results: DataFrame, folder: str) -> None:
     are URL-encoded because not every file system or locale can hold accents.
     """
     encoded = results.select(*TABLES["run_results"]).withColumn("file_name", F.url_encode("file_name"))
-    encoded.write.partitionBy("file_name").csv(folder, mode="overwrite", header=True)
+    writer = encoded.write.partitionBy("file_name").option("partitionOverwriteMode", "static")
+    writer.csv(folder, mode="overwrite", header=True)
 
 
 def read_result_files(spark: SparkSession, folder: str, tag: str = NAME_TAG) -> DataFrame:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiercast.sources import filesystem
 from tiercast.sources.schemas import HEADINGS, TABLES, ddl
 
 CATALOG_PREFIX = "table:"
 
+# A null here would be taken for a node higher up the hierarchy.
+_IDS = ("store", "dept")
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
@@ -46,7 +50,10 @@ def _column_names(headings: Iterable[str]) -> list[str]:
 
 
 def _read_headed_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The header gives the column order and the declared schema the types. A malformed value fails the job."""
+    """The header gives the column order and the declared schema the types. A bad value or missing id fails the job."""
     headings = spark.read.csv(path, header=True).columns
-    types = {heading: TABLES[name].get(column, "string") for heading, column in zip(headings, _column_names(headings))}
-    return spark.read.csv(path, schema=ddl(types), header=True, enforceSchema=False, nullValue="NA", mode="FAILFAST")
+    columns = _column_names(headings)
+    types = {heading: TABLES[name].get(column, "string") for heading, column in zip(headings, columns)}
+    rows = spark.read.csv(path, schema=ddl(types), header=True, enforceSchema=False, nullValue="NA", mode="FAILFAST")
+    ids = {key: F.coalesce(key, F.raise_error(f"a row of {path} has no {key}")) for key in _IDS if key in columns}
+    return rows.toDF(*columns).withColumns(ids)
