@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import ORIGIN, sales_rows, week, write_tables
 from tiercast.kernels.autoregression import dickey_fuller
 from tiercast.kernels.correlation import pairwise_pearson
+from tiercast.kernels.smoothing import fit_with_initial_states
 from tiercast.operators.windows import with_components
 from tiercast.plans import exploration, leaf_models, smoothing
 from tiercast.plans.inputs_sql import DENSE, NODES, SALES
@@ -136,6 +137,25 @@ def test_total_smoothing_beats_the_grid_and_attaches_actuals(spark, data_dir):
         assert row.y == (pytest.approx(y[dates.index(row.ds)]) if row.ds in dates else None)
 
 
+def test_fitted_initial_states_are_the_least_squares_ones():
+    rng = np.random.default_rng(3)
+    y = rng.normal(size=(15, 4)).cumsum(axis=0).ravel() + rng.normal(size=60).cumsum()
+    alpha, gamma, sse, forecasts = fit_with_initial_states(y, period=4, horizon=4)
+    assert alpha > 0 and gamma > 0
+
+    def run(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        level, seasons, errors = start[0], start[1:].copy(), []
+        for row, value in enumerate(y):
+            errors.append(value - level - seasons[row % 4])
+            level, seasons[row % 4] = level + alpha * errors[-1], seasons[row % 4] + gamma * errors[-1]
+        return np.array(errors), level + seasons
+
+    from_zero = run(np.zeros(5))[0]
+    effects = np.column_stack([run(unit)[0] - from_zero for unit in np.eye(5)])
+    errors, expected = run(np.linalg.lstsq(effects, -from_zero, rcond=1e-9)[0])
+    assert sse == pytest.approx(errors @ errors) and forecasts == pytest.approx(expected)
+
+
 def test_total_smoothing_recovers_a_pattern_once_it_has_two_seasons(spark, tmp_path):
     pattern = np.random.default_rng(2).uniform(50, 150, 52).round(2)
     folder = write_tables(tmp_path, dept_sales=sales_rows(1, 1, np.resize(pattern, 111).tolist(), last_week=8))

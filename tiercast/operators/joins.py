@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def dominant_keys(rows: DataFrame, key: str, min_rows: int = 20_000) -> DataFrame:
+    """The values of ``key`` with more rows than one shuffle partition should take, and ``n_salts``, how many they need.
+
+    There are fewer of them than shuffle partitions, which bounds their broadcast.
+    """
+    counts = rows.groupBy(key).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(min_rows))).cast("int")
+    return counts.select(key, n_salts.alias("n_salts")).where(F.col("n_salts") > 1)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], dominant: DataFrame) -> DataFrame:
+    """``lookup`` for rows straight from a scan, with the ``dominant_keys`` spread over several tasks.
+
+    Copies of one row compress so well that adaptive execution, which goes by bytes, overlooks them. No column
+    tells copies apart, so a row's salt is the number of its input split, which a retried task gets again.
+    """
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        counted = frame.join(F.broadcast(dominant), dominant.columns[0], "left").fillna(1, "n_salts")
+        return counted.withColumn("_salt", salt).drop("n_salts")
+
+    one_salt = F.pmod(F.spark_partition_id(), "n_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    return lookup(with_salt(rows, one_salt), with_salt(table, every_salt), [*keys, "_salt"]).drop("_salt")
+
+
 def on_dates(rows: DataFrame, *dates: DataFrame) -> DataFrame:
     """The rows whose ``ds`` occurs in any of ``dates``, without a shuffle. The calendar bounds the broadcast."""
     wanted = reduce(lambda some, more: some.union(more), (frame.select("ds") for frame in dates))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.dates import parse_day_first
 from tiercast.functions.numeric import non_negative, total
 from tiercast.operators.hierarchy import CHAIN
-from tiercast.operators.joins import lookup
+from tiercast.operators.joins import lookup, salted_lookup
 from tiercast.sources.schemas import COVARIATES, MARKDOWNS, STORE_ATTRIBUTES
 
 PANEL_COLUMNS = ("ds", "series_key", "store", "dept", "y", *COVARIATES, *STORE_ATTRIBUTES)
@@ -81,6 +81,13 @@ def with_store_attributes(covariates: DataFrame, stores: DataFrame) -> DataFrame
     return covariates.join(encode_stores(stores), "store", "left")
 
 
-def enrich_sales(sales: DataFrame, store_weeks: DataFrame) -> DataFrame:
-    """Give every sales row its series key and the columns of its store and week, null without such a row."""
-    return lookup(sales, store_weeks, ["store", "ds"]).withColumn("series_key", CHAIN.series_key())
+def enrich_sales(sales: DataFrame, store_weeks: DataFrame, dominant_stores: DataFrame | None = None) -> DataFrame:
+    """Give every sales row its series key and the columns of its store and week, null without such a row.
+
+    Where ``sales`` may hold many copies of a row, pass ``joins.dominant_keys`` as ``dominant_stores``.
+    """
+    if dominant_stores is None:
+        joined = lookup(sales, store_weeks, ["store", "ds"])
+    else:
+        joined = salted_lookup(sales, store_weeks, ["store", "ds"], dominant_stores)
+    return joined.withColumn("series_key", CHAIN.series_key())

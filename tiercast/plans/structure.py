@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tiercast.operators import history
 from tiercast.operators.hierarchy import CHAIN
-from tiercast.operators.joins import lookup
 from tiercast.plans.inputs import LEAF, STORE, Inputs, eligibility
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
@@ -73,9 +72,9 @@ def filter_series(
     stored = inputs.table("leaf_forecasts")
     days = stored.select("round_date").distinct().select(F.explode(rule.recent_days()).alias("ds"))
     series = materialize(inputs.node_series_on(days), "recent-series")
-    left_out = lookup(stored, rule.ineligible(series, stored, CHAIN), ["round_date", *LEAF], "left_semi")
+    left_out = inputs.leaf_forecasts.join(rule.ineligible(series, stored, CHAIN), ["round_date", *LEAF], "left_semi")
     with Outputs(spark, "filter_series", out_dir) as outputs:
-        outputs.table("ineligible_forecasts", left_out.distinct())
+        outputs.table("ineligible_forecasts", left_out.withColumnRenamed("yhat", "prediction"))
     recent = rule.recent_series(series, stored, CHAIN)
     return recent.select("round_date", CHAIN.unique_id(), "ds", CHAIN.series_key(), "y")
 
