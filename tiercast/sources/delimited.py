@@ -26,7 +26,7 @@ PLAIN = Dialect(separator=",", decimal_mark=".")
 def write_csv(frame: DataFrame, folder: str, dialect: Dialect = DECIMAL_COMMA) -> None:
     """Write headed files with ISO dates, empty nulls and round-trip numbers, replacing an earlier export."""
     fractional = [name for name, data_type in frame.dtypes if data_type in _FRACTIONAL_TYPES]
-    as_text = {name: F.translate(F.col(name).cast("string"), ".", dialect.decimal_mark) for name in fractional}
+    as_text = {name: F.translate(_digits(F.col(name)), ".", dialect.decimal_mark) for name in fractional}
     frame.withColumns(as_text).write.csv(
         folder,
         mode="overwrite",
@@ -53,6 +53,12 @@ def read_csv_lines(
     return parsed.select("fields.*", "line_text").select(*_typed(columns, dialect), "line_text")
 
 
+def _digits(number: Column) -> Column:
+    """Enough digits to read ``number`` back. A plain cast would write ten million as 1.0E7."""
+    spelled_out = F.regexp_replace(number.try_cast("decimal(30, 10)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.coalesce(F.when(F.abs(number) >= 1e7, spelled_out), number.cast("string"))
+
+
 def _options(dialect: Dialect) -> dict[str, str]:
     return {"sep": dialect.separator, "escape": '"', "mode": "FAILFAST"}
 
