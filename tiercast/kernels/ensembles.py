@@ -6,6 +6,7 @@ rather than among all of them. That is what makes 250 fits per search affordable
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, repeat
 from math import exp, factorial, isqrt
@@ -62,24 +63,11 @@ class _Grown(NamedTuple):
 def cross_validate(
     problems: Sequence[Problem], folds: Sequence[Folds], candidates: Sequence[Mapping], seed: int
 ) -> np.ndarray:
-    """Predictions [problem, candidate, fold, test row]. Candidates that differ only in tree count share a fit."""
+    """Predictions [problem, candidate, fold, test row]."""
     specs = [_spec(params, max(len(problem.y) for problem in problems)) for params in candidates]
-    longest = {spec[1:]: spec for spec in sorted(specs, key=lambda spec: spec.n_trees)}
-    fit_of = [list(longest).index(spec[1:]) for spec in specs]
-    n_train, test = (np.concatenate([np.stack(part)] * len(longest), axis=1) for part in zip(*folds))
-    n_folds = len(folds[0].n_train)
-    models = [spec for spec in longest.values() for _ in range(n_folds)]
-
-    batch = _Batch(problems, [models] * len(problems), n_train, seed)
-    summed = np.zeros(test.shape)
-    predictions = np.empty((len(problems), len(specs), *folds[0].test.shape))
-    for stop in sorted({spec.n_trees for spec in specs}):
-        _add_test_predictions(summed, batch.grow_until(stop, test), test)
-        for candidate, (spec, shared) in enumerate(zip(specs, fit_of)):
-            if spec.n_trees == stop:
-                own = slice(shared * n_folds, (shared + 1) * n_folds)
-                predictions[:, candidate] = batch.means[:, own] + spec.tree_weight * summed[:, own]
-    return predictions
+    if specs[0].rate:
+        return _validate_boosting(problems, folds, specs, seed)
+    return np.array([_validate_forests(problem, own, specs, seed) for problem, own in zip(problems, folds)])
 
 
 def fit(problems: Sequence[Problem], settings: Sequence[Mapping], seed: int) -> list[Model]:
@@ -123,13 +111,47 @@ def _spec(params: Mapping, n_rows: int) -> _Spec:
     return _Spec(n_trees, params["learning_rate"], *shares, depth, BOOSTING_MIN_LEAF, 2 * BOOSTING_MIN_LEAF, *penalties)
 
 
-def _add_test_predictions(summed: np.ndarray, stretch: Iterator[_Grown], test: np.ndarray) -> None:
-    """Add what a stretch of trees, all of the same problems and models, predicts for their test rows."""
-    first = next(stretch)
-    cells, fitted = np.ix_(first.owner, first.models), first.trees.fitted
-    positions = test[cells] + np.arange(0, fitted.size, fitted.shape[2]).reshape(*fitted.shape[:2], 1)
-    later = (grown.trees.fitted.take(positions) for grown in stretch)
-    np.add.at(summed, cells, sum(later, fitted.take(positions).astype(float)))
+def _validate_boosting(
+    problems: Sequence[Problem], folds: Sequence[Folds], specs: Sequence[_Spec], seed: int
+) -> np.ndarray:
+    """Candidates that differ only in tree count are read off the longest one as it grows."""
+    longest = {spec[1:]: spec for spec in sorted(specs, key=lambda spec: spec.n_trees)}
+    n_train, test = map(np.stack, zip(*folds))
+    n_folds = n_train.shape[1]
+    models = [spec for spec in longest.values() for _ in range(n_folds)]
+    batch = _Batch(problems, [models] * len(problems), np.tile(n_train, len(longest)), seed)
+    initial = batch.targets.copy()
+
+    predictions = np.empty((len(problems), len(specs), *test.shape[1:]))
+    for stop in sorted({spec.n_trees for spec in specs}):
+        deque(batch.grow_until(stop), maxlen=0)
+        fitted = (batch.means + (initial - batch.targets)).reshape(len(problems), len(longest), n_folds, -1)
+        for candidate, spec in enumerate(specs):
+            if spec.n_trees == stop:
+                predictions[:, candidate] = np.take_along_axis(fitted[:, list(longest).index(spec[1:])], test, axis=2)
+    return predictions
+
+
+def _validate_forests(problem: Problem, folds: Folds, specs: Sequence[_Spec], seed: int) -> np.ndarray:
+    """Candidates with the same leaf size and feature count are pruned from one forest with their loosest limits."""
+    kinds = [(spec.with_column_count(len(problem.x)).columns, spec.min_leaf) for spec in specs]
+    _, first, family = np.unique(kinds, axis=0, return_index=True, return_inverse=True)
+    n_trees, max_depth, min_split = np.array([(spec.n_trees, spec.max_depth, spec.min_split) for spec in specs], int).T
+    n_folds, models = len(folds.n_train), []
+    for number, member in enumerate(first):
+        own = family == number
+        loosest = {"n_trees": n_trees[own].max(), "max_depth": max_depth[own].max(), "min_split": min_split[own].min()}
+        models += [specs[member]._replace(**loosest)] * n_folds
+    batch = _Batch([problem], [models], np.tile(folds.n_train, (1, len(first))), seed)
+
+    sums = np.zeros((len(specs), *folds.test.shape))
+    for stop in np.unique(n_trees):
+        [grown], growing = batch.grow_until(stop, np.tile(folds.test, (1, len(first), 1))), n_trees >= stop
+        model = np.searchsorted(grown.models, family[growing, None] * n_folds + np.arange(n_folds))
+        tree = np.add.outer(np.arange(len(grown.owner)) * len(grown.models), model)[..., None]
+        values = grown.trees.pruned(tree, folds.test, max_depth[growing, None, None], min_split[growing, None, None])
+        sums[growing] += values.sum(axis=0, dtype=float)
+    return batch.means[0, :n_folds] + sums / n_trees[:, None, None]
 
 
 def _split_records(grown: _Grown) -> tuple[np.ndarray, ...]:
@@ -141,7 +163,10 @@ def _split_records(grown: _Grown) -> tuple[np.ndarray, ...]:
 
 
 class _Batch:
-    """Ensembles ``specs[problem][model]`` in training, each on its first ``n_train[problem, model]`` rows."""
+    """Ensembles ``specs[problem][model]`` in training, each on its first ``n_train[problem, model]`` rows.
+
+    ``targets`` are the offsets from each model's training mean. Boosting turns them into residuals as it goes.
+    """
 
     def __init__(self, problems: Sequence[Problem], specs: Sequence[Sequence[_Spec]], n_train: np.ndarray, seed: int):
         self.seed, self.n_grown, self.is_forest = seed, 0, not specs[0][0].rate
@@ -197,7 +222,7 @@ class _Batch:
             weights = in_train * (row_draws <= row_share).view(np.uint8) if samples_rows else in_train
             column_ranks = repeat(self._column_ranks(owner, feature, column_draws)) if samples_columns else None
             trees = grow(goes_left, weights, residuals, rules, column_ranks)
-            residuals -= rate * trees.fitted
+            residuals -= rate * trees.fitted()
             yield _Grown(owner, models, feature, rank, trees)
         self.targets[cells] = residuals
 

@@ -36,7 +36,26 @@ class Trees(NamedTuple):
     parent: np.ndarray
     split: np.ndarray
     node_value: np.ndarray
-    fitted: np.ndarray
+    node_size: np.ndarray
+    node_depth: np.ndarray
+    leaf_of: np.ndarray
+
+    def fitted(self) -> np.ndarray:
+        """Every row's leaf value, as [problem, model, row]."""
+        first_nodes = np.arange(0, self.node_value.size, len(self.node_value)).reshape(*self.leaf_of.shape[:2], 1)
+        return self.node_value.T.take(self.leaf_of + first_nodes, mode="clip")
+
+    def pruned(self, tree: np.ndarray, row: np.ndarray, max_depth: np.ndarray, min_split: np.ndarray) -> np.ndarray:
+        """The value that ``tree`` would give ``row`` had it been grown under stricter limits."""
+        node = self.leaf_of.take(tree * self.leaf_of.shape[2] + row).astype(int)
+        while node.any():
+            above = self.parent[(node - 1) // 2, tree]
+            too_deep, too_small = self.node_depth[node, tree] > max_depth, self.node_size[above, tree] < min_split
+            unsplit = (node > 0) & (too_deep | too_small)
+            if not unsplit.any():
+                break
+            node = np.where(unsplit, above, node)
+        return self.node_value[node, tree]
 
 
 def grow(
@@ -153,9 +172,8 @@ class _Growth:
         sizes = np.rint(totals)
         sums = totals - sizes
         value = (sums - np.minimum(np.maximum(sums, -l1), l1)) / np.maximum(sizes + l2, 1) * self.unit
-        fitted = value.T.take(self.leaf_of + np.arange(0, value.size, len(value))[:, None], mode="clip")
-        shape = self.n_problems, self.n_models, self.width
-        return Trees(self.parents[: self.step], self.splits[: self.step], value, fitted.reshape(shape))
+        leaf_of = self.leaf_of.reshape(self.n_problems, self.n_models, self.width)
+        return Trees(self.parents[: self.step], self.splits[: self.step], value, sizes, self.depths, leaf_of)
 
     def _cells(self) -> np.ndarray:
         """The flat positions of the open nodes in a per-node array."""

@@ -130,12 +130,13 @@ def designs(series: DataFrame, keys: Sequence[str], spec: LagSpec, origin: date)
     describe the whole history.
     """
     y, n = F.get("history", 0), F.size("dates")
+    is_constant = F.array_max(y) - F.array_min(y) <= CONSTANT_TOLERANCE
     return select_lags(series, keys, spec, origin).withColumns(
         {
             "ds": forecast_week(origin, F.col("horizon")),
             "n_train": F.greatest(n - warm_up_rows(spec.lags), F.lit(0)),
-            "mean_y": array_mean(y),
-            "is_constant": F.array_max(y) - F.array_min(y) <= CONSTANT_TOLERANCE,
+            "mean_y": F.when(is_constant, F.get(y, 0)).otherwise(array_mean(y)),
+            "is_constant": is_constant,
             "feature_names": F.col("selected.feature"),
             "next_x": _features_at(n - 1 + F.col("horizon")),
         }
