@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.tables import sales_rows, week, write_tables
+from tiercast.functions.bitsets import bits_of, block_of, count_above
 from tiercast.functions.dates import forecast_week, parse_day_first
 from tiercast.functions.metrics import bias, rmse_thousands, row_accuracy, wmape
 from tiercast.functions.numeric import stable_sum
@@ -39,6 +40,15 @@ def test_sums_do_not_depend_on_partitioning(spark):
         assert cents.agg(stable_sum(F.col("x"))).first()[0] == 349_996_500.0
 
 
+def test_bitsets_count_distinct_values_across_blocks(spark):
+    values = [-(2**63), -65, -64, -1, 0, 0, 62, 63, 63, 64, 2**63 - 1]
+    limits = [-66, -64, -1, 0, 62, 63, 2**63 - 1]
+    rows = spark.createDataFrame([(value,) for value in values], "x bigint")
+    blocks = rows.groupBy(block_of(rows.x).alias("block")).agg(bits_of(rows.x).alias("bits"))
+    counts = blocks.agg(*(F.sum(count_above(blocks.bits, blocks.block, F.lit(limit))) for limit in limits)).first()
+    assert list(counts) == [sum(value > limit for value in set(values)) for limit in limits]
+
+
 def test_error_measures(spark):
     rows = spark.createDataFrame([(100.0, 110.0), (200.0, 180.0), (0.0, 10.0)], "y double, yhat double")
     measures = rows.agg(*(measure(rows.y, rows.yhat) for measure in (wmape, rmse_thousands, bias))).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import parse_day_first
+from tiercast.functions.bitsets import bits_of, block_of
 from tiercast.functions.numeric import or_zero
 from tiercast.operators.panel import with_dates
 
@@ -34,7 +34,7 @@ def audit_inputs(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
         ("dept_sales", "sales_rows"): {
             "invalid_date": F.sum("sales_undated"),
             "unknown_store": _sum_if(is_unlisted, "sales_rows"),
-            "extra_copy": F.sum("sales_copies"),
+            "extra_copy": F.sum("sales_rows") - _distinct_rows(sales),
             "null_sales": F.sum("sales_null"),
             "negative_sales": F.sum("sales_negative"),
             "repeated_key": F.sum("repeated"),
@@ -44,7 +44,7 @@ def audit_inputs(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
         ("store_features", "feature_rows"): {
             "invalid_date": F.sum("feature_undated"),
             "unknown_store": _sum_if(is_unlisted, "feature_rows"),
-            "extra_copy": F.sum("feature_copies"),
+            "extra_copy": F.sum("feature_rows") - _distinct_rows(features),
         },
         ("stores", "store_rows"): {
             "unknown_type": _sum_if(~F.col("store_type").isin(*STORE_TYPES).eqNullSafe(True), "store_rows"),
@@ -64,25 +64,29 @@ def _sum_if(condition: Column, count: str) -> Column:
     return F.sum(F.when(condition, F.col(count)))
 
 
+def _distinct_rows(table: DataFrame) -> Column:
+    return table.distinct().agg(F.count("*")).scalar()
+
+
 def _sales_by_store_week(sales: DataFrame) -> DataFrame:
-    distinct_rows = with_dates(sales.withColumn("spelling", F.col("week_end")), keep_invalid=True)
-    distinct_rows = distinct_rows.groupBy(*distinct_rows.columns).count()
-    amount, flag = F.col("weekly_sales"), F.col("is_holiday")
-    return distinct_rows.groupBy("store", "ds").agg(
-        F.sum("count").alias("sales_rows"),
-        F.sum(F.col("count") - 1).alias("sales_copies"),
-        F.count_distinct("dept").alias("sales_leaves"),
-        _sum_if(amount.isNull(), "count").alias("sales_null"),
-        _sum_if(amount < 0, "count").alias("sales_negative"),
-        _sum_if(flag, "count").alias("sales_holiday"),
-        _sum_if(~flag, "count").alias("sales_ordinary"),
+    amount, flag, dept = F.col("weekly_sales"), F.col("is_holiday"), F.col("dept")
+    counts = {
+        "sales_rows": F.count("*"),
+        "sales_leaves": F.bit_count(bits_of(dept)),
+        "sales_null": F.count_if(amount.isNull()),
+        "sales_negative": F.count_if(amount < 0),
+        "sales_holiday": F.count_if(flag),
+        "sales_ordinary": F.count_if(~flag),
+    }
+    return (
+        with_dates(sales, keep_invalid=True)
+        .groupBy("store", "ds", block_of(dept))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("store", "ds")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 
 def _features_by_store_week(features: DataFrame) -> DataFrame:
-    distinct_rows = features.groupBy(*features.columns).count()
-    return distinct_rows.groupBy("store", parse_day_first(F.col("week_end")).alias("ds")).agg(
-        F.sum("count").alias("feature_rows"),
-        F.sum(F.col("count") - 1).alias("feature_copies"),
-        F.max("is_holiday").alias("is_holiday"),
-    )
+    weeks = with_dates(features, keep_invalid=True).groupBy("store", "ds")
+    return weeks.agg(F.count("*").alias("feature_rows"), F.max("is_holiday").alias("is_holiday"))

@@ -45,15 +45,13 @@ def series_observation_counts(spark: SparkSession, data_dir: str, settings: Sett
 
 def ratio_split_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the date that divides each node's time span into training and validation by ``split_ratio``."""
-    return CHAIN.named(
-        history.split_by_ratio(Inputs(spark, data_dir, settings).node_series, CHAIN.keys, settings.split_ratio)
-    )
+    return CHAIN.named(history.split_by_ratio(Inputs(spark, data_dir, settings).sales, CHAIN, settings.split_ratio))
 
 
 def future_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the weeks to forecast for every node from both origins, with the history it has there."""
-    series = Inputs(spark, data_dir, settings).node_series
-    weeks = history.weeks_to_forecast(series, CHAIN.keys, settings.origins, settings.horizon)
+    sales = Inputs(spark, data_dir, settings).sales
+    weeks = history.weeks_to_forecast(sales, CHAIN, settings.origins, settings.horizon)
     return weeks.select("round_date", CHAIN.unique_id(), "horizon", "ds", "n_history", "last_ds")
 
 
