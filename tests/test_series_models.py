@@ -9,6 +9,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
+from tests.by_hand import node_series, smooth_by_hand
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import ORIGIN, sales_rows, week, write_tables
 from tiercast.kernels.autoregression import dickey_fuller
@@ -16,7 +17,7 @@ from tiercast.kernels.correlation import pairwise_pearson
 from tiercast.kernels.smoothing import fit_with_initial_states
 from tiercast.operators.windows import with_components
 from tiercast.plans import exploration, leaf_models, smoothing
-from tiercast.plans.inputs_sql import DENSE, NODES, SALES
+from tiercast.plans.inputs_sql import DENSE, SALES
 from tiercast.settings import DEFAULTS
 
 TENTHS = [(a / 10, g / 10) for a in range(11) for g in range(11 - a)]
@@ -27,22 +28,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def node_series(data_dir: str, source: str = "series") -> dict[str, tuple[list, np.ndarray]]:
-    _, rows = run_sql(
-        data_dir, f"WITH {NODES} SELECT unique_id, list(ds ORDER BY ds), list(y ORDER BY ds) FROM {source} GROUP BY 1"
-    )
-    return {node: (dates, np.array(values)) for node, dates, values in rows}
-
-
-def smooth_by_hand(y, alpha: float, gamma: float, first_row: int = 52) -> tuple[float, list[float]]:
-    level = sum(y[:52]) / 52
-    seasons, sse = [value - level for value in y[:52]], 0.0
-    for row in range(first_row, len(y)):
-        error = y[row] - level - seasons[row % 52]
-        level, seasons[row % 52], sse = level + alpha * error, seasons[row % 52] + gamma * error, sse + error**2
-    return float(sse), [float(level + seasons[(len(y) + step) % 52]) for step in range(8)]
-
-
 def dickey_fuller_by_hand(y: np.ndarray) -> tuple:
     def regress(lags: int, first: int):
         change = np.diff(y)

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.by_hand import node_series, smooth_by_hand
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import BAD_DATES, arrow_table, awkward_chain
-from tests.test_series_models import node_series, smooth_by_hand
 from tiercast.settings import Settings
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.schemas import TABLES, ddl

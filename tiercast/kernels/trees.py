@@ -83,13 +83,15 @@ class _Growth:
     """Trees in the making. Per-node arrays are indexed [node, tree] and cover all trees.
 
     ``tree`` lists the trees still being worked on, equally many per problem. For each of them, ``node`` is
-    the node to split next, if it is ``active``, and ``node_of`` the node that each row has reached.
+    the node to split next, if it is ``active``, ``cell`` that node's flat position in a per-node array, and
+    ``node_of`` the node that each row has reached.
     """
 
     def __init__(self, goes_left: np.ndarray, weights: np.ndarray, targets: np.ndarray, rules: np.ndarray):
         self.n_problems, self.n_models, self.width = targets.shape
         self.n_trees = self.n_problems * self.n_models
-        self.goes_left = goes_left.view(np.uint8)
+        self.goes_left = goes_left.reshape(-1, self.width).view(np.uint8)
+        self.first_candidate = np.arange(0, len(self.goes_left), goes_left.shape[1])[:, None]
         # BLAS has a faster path for small matrices in this order, which pays unless each is used by one model only.
         self.indicators = goes_left.mT.astype(targets.dtype, order="C" if self.n_models > 1 else "K").mT
         self.packed, self.unit = _pack(weights.reshape(self.n_trees, -1), targets.reshape(self.n_trees, -1))
@@ -105,7 +107,8 @@ class _Growth:
         self.parents, self.splits = np.full((2, max_steps, self.n_trees), -1, np.int16)
         self.totals[0], self.step = roots, 0
 
-        self.tree, self.selection = np.arange(self.n_trees), slice(None)
+        self.tree = self.cell = np.arange(self.n_trees)
+        self.selection = slice(None)
         self.node, self.active = np.zeros(self.n_trees, node_type), np.rint(roots) >= given.min_split
         self.node_of = self.leaf_of = np.zeros((self.n_trees, self.width), node_type)
 
@@ -118,14 +121,14 @@ class _Growth:
             keep = (active_first + np.arange(0, by_problem.size, by_problem.shape[1])[:, None]).ravel()
             self.leaf_of[self.selection] = self.node_of
             self.tree = self.selection = self.tree[keep]
-            self.node, self.active = self.node[keep], self.active[keep]
+            self.node, self.cell, self.active = self.node[keep], self.cell[keep], self.active[keep]
             self.node_of, self.packed = self.node_of.take(keep, 0), self.packed.take(keep, 0)
             self.rules = Rules(*(rule[keep] for rule in self.rules))
         return busiest > 0
 
     def best_splits(self, column_rank: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """Per open node: its rows, its best split and the sums on both sides. A node without one stays a leaf."""
-        total = self.totals.take(self._cells())
+        total = self.totals.take(self.cell)
         inside = (self.node_of == self.node[:, None]).view(np.uint8)
         values = (self.packed * inside if self.step else self.packed).reshape(self.n_problems, -1, self.width)
         left = np.empty((self.indicators.shape[1], len(self.tree)), values.dtype)
@@ -139,15 +142,16 @@ class _Growth:
         chosen = best * len(self.tree) + np.arange(len(self.tree))
         self.active &= gain.take(chosen) > self.rules.min_gain
         inside[~self.active] = 0
-        return inside, best, left.take(chosen), total - left.take(chosen)
+        left_total = left.take(chosen)
+        return inside, best, left_total, total - left_total
 
     def split(self, inside: np.ndarray, best: np.ndarray, left_total: np.ndarray, right_total: np.ndarray) -> None:
         left, right, own = 2 * self.step + 1, 2 * self.step + 2, self.selection
         self.parents[self.step, own], self.splits[self.step, own] = np.where(self.active, self.node, np.int16(-1)), best
         self.totals[left, own], self.totals[right, own] = left_total, right_total
-        self.depths[left : right + 1, own] = self.depths.take(self._cells()) + 1
-        candidate = self.tree // self.n_models * self.goes_left.shape[1] + best
-        child = self.node.dtype.type(right) - self.goes_left.reshape(-1, self.width).take(candidate, 0)
+        self.depths[left : right + 1, own] = self.depths.take(self.cell) + 1
+        candidate = best.reshape(self.n_problems, -1) + self.first_candidate
+        child = self.node.dtype.type(right) - self.goes_left.take(candidate.ravel(), 0)
         child *= inside
         np.maximum(self.node_of, child, out=self.node_of)
         self.step += 1
@@ -162,9 +166,9 @@ class _Growth:
             rows = wanted.reshape(self.n_trees, -1)[own].T + np.arange(0, self.node_of.size, self.width)
             may_split &= (self.node_of.take(rows) == ids[:, None]).any(axis=1)
         self.waiting[newest, own] = may_split * ids
-        self.waiting.ravel()[self._cells()] = 0
+        self.waiting.ravel()[self.cell] = 0
         self.node = self.waiting[: newest.stop].max(axis=0)[own]
-        self.active = self.node > 0
+        self.cell, self.active = self.node * np.intp(self.n_trees) + self.tree, self.node > 0
 
     def finished(self) -> Trees:
         self.leaf_of[self.selection] = self.node_of
@@ -175,15 +179,11 @@ class _Growth:
         leaf_of = self.leaf_of.reshape(self.n_problems, self.n_models, self.width)
         return Trees(self.parents[: self.step], self.splits[: self.step], value, sizes, self.depths, leaf_of)
 
-    def _cells(self) -> np.ndarray:
-        """The flat positions of the open nodes in a per-node array."""
-        return self.node * np.intp(self.n_trees) + self.tree
-
 
 def _pack(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One number per row: its weight, plus its weighted target as a small multiple of the returned unit.
 
-    Any sum of these rounds to the row count and leaves the target sum as the remainder, so one product
+    In any sum of these, the nearest integer is the row count and the remainder the target sum, so one product
     yields both. Targets are rounded to a grid on which such sums are exact, which makes a tree
     independent of the order of summation, and so of the rest of its batch.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.numeric import or_zero, total
 from tiercast.operators.hierarchy import CHAIN, STORES_AND_TOTAL
-from tiercast.operators.joins import lookup
+from tiercast.operators.joins import lookup, on_dates
 from tiercast.operators.panel import sum_by_week
 
 LEAF_WEEK = [*CHAIN.keys, "ds"]
@@ -62,13 +62,11 @@ def changed_totals(totals: DataFrame, history: DataFrame, updates: DataFrame) ->
     """
     store_week = ["store", "ds"]
     touched = updates.select(*store_week).distinct()
-    touched_weeks = F.broadcast(updates.select("ds").distinct())
     leaves = lookup(history, touched.withColumn("is_touched", F.lit(True)), store_week, "inner").select(
         *store_week, "y", F.col("update_id").isNotNull().cast("bigint").alias("n_updated"), "is_touched"
     )
     other_stores = (
-        totals.where(F.col("store").isNotNull())
-        .join(touched_weeks, "ds", "left_semi")
+        on_dates(totals.where(F.col("store").isNotNull()), updates)
         .join(touched, store_week, "left_anti")
         .select(*store_week, "y", "n_updated", F.lit(False).alias("is_touched"))
     )
