@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tiercast.operators.features import LagSpec, designs
 from tiercast.operators.hierarchy import CHAIN
 from tiercast.operators.joins import on_dates
 from tiercast.operators.registry import settings_store
+from tiercast.session import concurrently
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.inbox import read_lines
 from tiercast.sources.outputs import Outputs
@@ -27,6 +28,8 @@ STORE = ("store",)
 LEAF = CHAIN.keys
 FORECAST_WEEK = ("round_date", "ds")
 
+_DATED_INPUTS = ("dept_sales", "store_features")
+
 # These inputs can also be given as ``folder:<path>``: delivered files, result files, or a backtest's saved settings.
 FOLDER_PREFIX = "folder:"
 _FOLDER_READERS = {
@@ -71,8 +74,8 @@ class Inputs:
 
     def set_aside_undated(self, outputs: Outputs) -> None:
         """Store and count the sales and feature rows that have no valid date."""
-        for name in ("dept_sales", "store_features"):
-            outputs.set_aside(f"rejected_{name}", panel.without_dates(self.table(name)))
+        undated = {f"rejected_{name}": panel.without_dates(self.table(name)) for name in _DATED_INPUTS}
+        concurrently(self.spark, *(partial(outputs.set_aside, name, rows) for name, rows in undated.items()))
 
     @cached_property
     def sales(self) -> DataFrame:
