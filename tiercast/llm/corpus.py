@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,26 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def optional(frame: DataFrame, name: str, data_type: str = "string") -> Column:
+    """The column ``name`` as ``data_type``, or nulls if ``frame`` has no such column."""
+    return (column(name) if name in frame.columns else F.lit(None)).cast(data_type).alias(name)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A large literal, which reaches the plan in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it within a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
+def uniform(seed: int, *keys: Column | str) -> Column:
+    """A number in [0, 1) that depends on the keys alone, so that a retried task draws it again."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     taken = {existing.lower() for existing in frame.columns}
     while name in taken:

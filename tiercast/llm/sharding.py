@@ -66,7 +66,7 @@ def assign_shards(
     first_slots = [start - starts[part - part % parts_per_shard] for part, start in enumerate(starts)]
     part, order = corpus.unused_name(docs, "part"), corpus.unused_name(docs, "sort_key")
     placed = docs.withColumn(order, sort_key).withColumn(part, _range_number(splitters, F.col(order)))
-    first_slot = F.from_json(F.lit(str(first_slots)), "array<long>")[F.col(part)]
+    first_slot = corpus.constant(first_slots, "array<long>")[F.col(part)]
     added = {
         "size": size,
         "shard": F.floor(F.col(part) / parts_per_shard).cast("int"),
