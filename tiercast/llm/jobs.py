@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm import corpus
+from tiercast.llm.cotraining import score_quality
+from tiercast.llm.decontamination import flag_contamination
 from tiercast.llm.jaccard_join import similar_groups
+from tiercast.llm.mixing import sampling_probabilities
+from tiercast.llm.quality_rules import judge_quality
 from tiercast.llm.sharding import assign_shards
 from tiercast.llm.substring_dedup import remove_repeats
+from tiercast.llm.token_counts import attribute_tokens, sentences
 from tiercast.llm.token_files import read_token_files, write_token_files
 from tiercast.sources.scratch import new_folder
 
@@ -16,6 +21,36 @@ N_SHARDS = 16
 END_ID = 2
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language, and whether it is kept."""
+    return judge_quality(corpus.read(spark, data_dir)).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from ``labels``. A page belongs to the document whose id ends its URL's path."""
+    pages = corpus.read(spark, data_dir, "pages").select(
+        F.regexp_extract("url", r"^[^?#]*/(\d+)(?:\.html?)?/?(?:[?#]|$)", 1).try_cast("long").alias("doc_id"),
+        "url",
+        F.nullif(F.regexp_extract("html", r"(?i)<title[^>]*>([^<]*)", 1), F.lit("")).alias("title"),
+    )
+    return score_quality(corpus.read(spark, data_dir), corpus.read(spark, data_dir, "labels"), pages)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds an item of ``benchmark``, and the evidence."""
+    return flag_contamination(corpus.read(spark, data_dir), corpus.read(spark, data_dir, "benchmark"))
+
+
+def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a sample with more even sources, languages and topics, and whether it is drawn."""
+    return sampling_probabilities(corpus.read(spark, data_dir)).drop("text_hash")
+
+
+def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each sentence of each document. A token on a boundary goes where most of its characters are."""
+    return attribute_tokens(corpus.read(spark, data_dir), sentences(), rule="majority")
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among ``N_SHARDS`` shards of equal bytes, with a checksum of the text that arrived there."""
     return assign_shards(corpus.read(spark, data_dir), N_SHARDS).select(
