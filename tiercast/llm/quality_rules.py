@@ -20,7 +20,8 @@ _CLASSES = {
     "digit": r"\p{N}",
     "punctuation": r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""",
 }
-_N_CLASSES = len(_CLASSES) + 3
+# The least share of each class in a reference. Sound prose may hold numbers even where the median text has none.
+_CLASS_FLOORS = [0.01 * (name == "digit") for name in ("lower", "space", *_CLASSES, "other")]
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -105,7 +106,10 @@ def _learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
     sound = profiles.where("not base_failed").dropDuplicates(["lang", "text_hash"])
 
     # Rounding bounds the state of an exact median at a thousand values.
-    medians = (F.median(F.round(F.col("class_counts")[i] / F.col("n_chars"), 3)) for i in range(_N_CLASSES))
+    medians = (
+        F.greatest(F.median(F.round(F.col("class_counts")[i] / F.col("n_chars"), 3)), F.lit(floor))
+        for i, floor in enumerate(_CLASS_FLOORS)
+    )
     summary = F.array(*medians).alias("class_shares"), F.count("*").alias("n_docs")
     by_language = sound.where("lang is not null").groupBy("lang").agg(*summary)
     classes = by_language.unionByName(sound.agg(*summary), allowMissingColumns=True)
