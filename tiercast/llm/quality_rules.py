@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.llm import corpus
+from tiercast.operators.joins import dominant_keys
 from tiercast.sources.scratch import materialize
 
 # The character classes besides lower-case letters, white space and "anything else".
@@ -22,6 +23,8 @@ _CLASSES = {
 }
 # The least share of each class in a reference. Sound prose may hold numbers even where the median text has none.
 _CLASS_FLOORS = [0.01 * (name == "digit") for name in ("lower", "space", *_CLASSES, "other")]
+# A text is dominant if it makes up more than one in this many rows.
+_DOMINANT_TEXTS = 1000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -123,9 +126,13 @@ def _learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the words of letters that the most documents use."""
-    word = F.explode(F.array_distinct(corpus.words_of(corpus.whole_text()))).alias("word")
-    uses = docs.select(corpus.optional(docs, "lang"), word).where("lang is not null").groupBy("lang", "word").count()
+    """Per language, the words of letters that the most documents use. The copies of a dominant text share their votes."""
+    texts = docs.select(corpus.optional(docs, "lang"), corpus.text_hash(), corpus.whole_text()).where("lang is not null")
+    mass_copies = dominant_keys(texts, "text_hash", min_rows=1, n_parts=_DOMINANT_TEXTS)
+    word = F.explode(F.array_distinct(corpus.words_of("text"))).alias("word")
+    votes = F.expr(f"{_DOMINANT_TEXTS} div coalesce(n_salts, 1) as votes")
+    uses = texts.join(F.broadcast(mass_copies), "text_hash", "left").select("lang", votes, word)
+    uses = uses.groupBy("lang", "word").agg(F.sum("votes").alias("count"))
     by_use = Window.partitionBy("lang").orderBy(F.col("word").rlike(r"^\p{L}+$").desc(), F.desc("count"), "word")
     top = uses.withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") <= rules.n_common_words)
     return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words"))
