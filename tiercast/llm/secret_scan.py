@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.columns import bind
 from tiercast.llm import corpus
 from tiercast.sources.scratch import materialize, new_folder
 
@@ -67,7 +68,7 @@ class SecretForest:
 
             return F.aggregate(corpus.constant(self.roots, "array<int>"), F.lit(0.0), add_tree) / len(self.roots)
 
-        return corpus.bind(features, vote)
+        return bind(features, vote)
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -179,4 +180,4 @@ def _coverage(value: Column, dictionary: Sequence[str]) -> Column:
         covered_and_reach = F.aggregate(F.sequence(F.lit(0), F.length(letters)), F.lit([0, 0]), advance)
         return covered_and_reach[0] / F.length(letters)
 
-    return corpus.bind(F.lower(value).cast("binary"), covered_share)
+    return bind(F.lower(value).cast("binary"), covered_share)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.columns import bind
 from tiercast.llm import corpus
 from tiercast.llm.arrays import bounds_of, ranges, row_numbers, run_starts, slices
 from tiercast.llm.encoder import Encoder, shared_encoder
@@ -74,7 +75,7 @@ def marked_spans(spans: Column | str) -> Column:
         return F.filter(tiles, lambda section: section["name"].isNotNull() | (section["length"] > 0))
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[part].alias(part) for part in ("start", "end", "name"))))
-    return corpus.bind(F.sort_array(F.filter(by_start, lambda span: span["start"] >= 0)), tile)
+    return bind(F.sort_array(F.filter(by_start, lambda span: span["start"] >= 0)), tile)
 
 
 def _section(name: Column | str | None, length: Column) -> Column:

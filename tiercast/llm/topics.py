@@ -12,6 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.columns import bind
 from tiercast.llm import corpus
 from tiercast.llm.arrays import list_rows, row_numbers, slices, sorted_sets
 from tiercast.llm.words import ASCII_LOWER, split_words
@@ -34,7 +35,7 @@ def with_topics(texts: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
     )
     means = corpus.broadcast_if_small(materialize(means, "language-means"))
     explained = F.coalesce(F.try_divide(_dot("vector", "mean"), _dot("mean", "mean")), F.lit(0.0))
-    own = corpus.bind(explained, lambda share: F.zip_with("vector", "mean", lambda x, mean: x - share * mean))
+    own = bind(explained, lambda share: F.zip_with("vector", "mean", lambda x, mean: x - share * mean))
     points = vectors.join(means, F.col("lang").eqNullSafe(F.col("mean_of"))).withColumn("features", array_to_vector(own))
     points = points.drop("vector", "mean", "mean_of")
     worded = points.where("n_words > 0")
