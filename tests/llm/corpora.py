@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple]:
         (9001, None, None, None),
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c"),
-        (9004, "Näive café   x 😀😀 \u0085 it's <|endoftext|>  \n\n 12,5\x00"),
+        (9004, "Näive\u00a0café\u2003 \u2003x 😀😀 \u0085 it's <|endoftext|>  \n\n 12,5\x00"),
         (9005, prose(9005, 60_000)),
         (9006, "y" * 20_000),
         (9007, prose(9007)),

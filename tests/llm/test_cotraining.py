@@ -21,13 +21,16 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, medium_dir)
     held_out = scores.join(labels.where("doc_id % 3 = 0"), "doc_id").select("quality", "kept", "score")
     quality, kept, score = np.array(rows_of(held_out)).T
     assert kept[quality == 1].mean() > 0.97 and kept[quality == 0].mean() < 0.25
-    assert np.square(score - quality).mean() < 0.3 * quality.var() and score.mean() == pytest.approx(quality.mean(), abs=0.05)
+    assert np.square(score - quality).mean() < 0.3 * quality.var()
+    assert score.mean() == pytest.approx(quality.mean(), abs=0.05)
 
 
 def test_the_content_view_teaches_the_metadata_view_about_an_unlabelled_host(spark):
     # Deliberately spoilt texts under ordinary titles. No page of the hosts 2 and 3 is labelled.
     rows = [(i, "Title\n" + (prose(i).upper() if i % 2 else prose(i))) for i in range(400)]
-    pages = spark.createDataFrame([(i, f"https://host{i % 4}.example/", None) for i in range(400)], "doc_id long, url string, title string")
+    pages = spark.createDataFrame(
+        [(i, f"https://host{i % 4}.example/", None) for i in range(400)], "doc_id long, url string, title string"
+    )
     labels = [(i, 1 - i % 2) for i in range(200) if i % 4 < 2]
     labels = spark.createDataFrame([*labels, *labels[:5], (0, 0), (None, 1), (2, None), (3, 7), (9001, 1)], LABELS)
     docs = documents(spark, [*rows, *odd_rows()])

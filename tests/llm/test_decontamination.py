@@ -10,7 +10,13 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, edited, odd_rows, prose
-from tiercast.llm.decontamination import LeakRules, common_subsequence_length, drop_contaminated, find_leaks, flag_contamination
+from tiercast.llm.decontamination import (
+    LeakRules,
+    common_subsequence_length,
+    drop_contaminated,
+    find_leaks,
+    flag_contamination,
+)
 from tiercast.llm.latent_space import N_COLUMNS, Passages, fit_latent_space, term_rows
 
 BENCHMARK = "item_id long, text string, answer string"
@@ -51,12 +57,18 @@ def test_copies_and_answered_paraphrases_leak_and_lookalikes_do_not(spark):
         return doc_id, f"{prose(doc_id or 0, at)} {passage} {prose(500 + at, 90)}"
 
     rows = [inside(item_id, text, at=7 * item_id) for item_id, text, _ in items[:30]]
-    rows += [inside(40, items[2][1].upper().replace(" ", "” | ")), inside(41, items[4][1], at=50_000), inside(None, items[1][1])]
+    rows += [
+        inside(40, items[2][1].upper().replace(" ", "” | ")),
+        inside(41, items[4][1], at=50_000),
+        inside(None, items[1][1]),
+    ]
     rows += [inside(42, f"{edited(question, 1, 13)} {answer}"), inside(43, edited(question, 1, 13)), inside(44, answer)]
     rows += [inside(45, scrambled), inside(46, items[0][1].replace(" ", " gap ")), rows[0], *odd_rows()]
     rows += [(100 + i, prose(100 + i, 400)) for i in range(150)]
     leaks = find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK), LeakRules(block_words=1000))
-    assert_same_rows(rows_of(leaks.select("doc_id", "item_id")), [*zip(range(30), range(30)), (40, 2), (41, 4), (None, 1), (42, 30)])
+    assert_same_rows(
+        rows_of(leaks.select("doc_id", "item_id")), [*zip(range(30), range(30)), (40, 2), (41, 4), (None, 1), (42, 30)]
+    )
 
 
 def test_only_the_leaking_text_of_a_shared_id_is_dropped(spark):

@@ -27,7 +27,9 @@ def test_near_duplicate_groups_match_their_sql(spark, medium_dir):
 
 
 def test_passage_removal_matches_its_sql(spark, small_dir):
-    assert_matches_sql(jobs.repeated_passage_removal(spark, small_dir), small_dir, jobs_sql.REPEATED_PASSAGE_REMOVAL_SQL)
+    assert_matches_sql(
+        jobs.repeated_passage_removal(spark, small_dir), small_dir, jobs_sql.REPEATED_PASSAGE_REMOVAL_SQL
+    )
 
 
 def test_checksums_of_shards_and_token_files(spark, small_dir):
@@ -35,12 +37,15 @@ def test_checksums_of_shards_and_token_files(spark, small_dir):
     shards = sorted(row[:3] for row in rows_of(jobs.shard_assignments(spark, small_dir)))
     assert shards == [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts]
     ids = [np.array([*own.ids, jobs.END_ID], "<u4") for own in encode(text for _, text in texts)]
-    assert [row[2:] for row in sorted(rows_of(jobs.token_file_index(spark, small_dir)))] == [(len(own), zlib.crc32(own)) for own in ids]
+    index = sorted(rows_of(jobs.token_file_index(spark, small_dir)))
+    assert [row[2:] for row in index] == [(len(own), zlib.crc32(own)) for own in ids]
 
 
 def test_exactly_the_documents_that_hold_an_item_are_contaminated(spark, medium_dir):
     holders = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
-    assert_matches_sql(jobs.benchmark_contamination(spark, medium_dir).where("contaminated").select("doc_id"), medium_dir, holders)
+    assert_matches_sql(
+        jobs.benchmark_contamination(spark, medium_dir).where("contaminated").select("doc_id"), medium_dir, holders
+    )
 
 
 def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path, monkeypatch):

@@ -23,7 +23,9 @@ def shares(rows, margin: str, weight: str) -> dict:
 
 def test_expected_and_drawn_tokens_meet_three_margins_despite_a_hot_source(spark):
     rng = random.Random(5)
-    rows = [(i, "w " * rng.randrange(1, 30), rng.choice(["en", "en", "de", None]), rng.choice("aaabc")) for i in range(6000)]
+    rows = [
+        (i, "w " * rng.randrange(1, 30), rng.choice(["en", "en", "de", None]), rng.choice("aaabc")) for i in range(6000)
+    ]
     docs = documents(spark, rows).withColumn("theme", (F.col("doc_id") % 3 == 0) & (F.col("source") != "b"))
     targets = {"source": {"a": 0.3, "b": 0.3, "c": 0.4}, "lang": {"en": 0.4, "de": 0.5}, "topic": {"true": 0.3}}
     mixture = Mixture(targets, token_share=0.35)
@@ -32,14 +34,16 @@ def test_expected_and_drawn_tokens_meet_three_margins_despite_a_hot_source(spark
         assert shares(drawn, margin, "probability") == pytest.approx(targets[margin] | rest, abs=1e-4)
         assert shares(drawn, margin, "selected") == pytest.approx(targets[margin] | rest, abs=0.04)
     assert max(row.probability for row in drawn) == 1
-    assert np.average([row.probability for row in drawn], weights=[row.n_tokens for row in drawn]) == pytest.approx(0.35, abs=1e-4)
+    kept_share = np.average([row.probability for row in drawn], weights=[row.n_tokens for row in drawn])
+    assert kept_share == pytest.approx(0.35, abs=1e-4)
     sample = sample_mixture(docs.repartition(5), mixture, topic="theme")
     assert sample.columns == docs.columns
     assert sorted(row.doc_id for row in sample.collect()) == sorted(row.doc_id for row in drawn if row.selected)
 
 
 def test_raking_keeps_odds_ratios_and_warns_about_targets_out_of_reach():
-    tokens, values, halves = np.array([60, 20, 10, 10]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.full(2, 0.5)] * 2
+    tokens, halves = np.array([60, 20, 10, 10]), [np.full(2, 0.5)] * 2
+    values = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
     a, b, c, d = tokens * rake(tokens, values, halves, Mixture(token_share=0.1))
     assert (a + b, a + c, a * d / (b * c)) == pytest.approx((5, 5, 3), rel=1e-4)
     with pytest.warns(UserWarning, match="cannot meet all targets"):
@@ -57,6 +61,10 @@ def test_every_row_gets_a_probability_and_rows_without_tokens_get_zero(spark, ro
 def test_topics_follow_subjects_rather_than_languages(spark):
     subjects = [prose(seed, 40) for seed in (1, 2)]
     languages = {"en": prose(3, 80), "de": prose(4, 80, "de")}
-    rows = [(i, f"{languages[lang]} {subjects[i % 2]} {prose(9 + i, 8)}", lang, "web") for i in range(40) for lang in languages]
+    rows = [
+        (i, f"{languages[lang]} {subjects[i % 2]} {prose(9 + i, 8)}", lang, "web")
+        for i in range(40)
+        for lang in languages
+    ]
     found = with_topics(documents(spark, rows).select("doc_id", "lang", "text"), 2).collect()
     assert {(row.doc_id + row.topic) % 2 for row in found} in ({0}, {1})

@@ -60,4 +60,5 @@ def test_jensen_shannon_distance_by_hand(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(1))]])
 def test_without_references_only_the_base_rules_apply(spark, rows):
-    assert [(row.kept, row.class_distance) for row in judge_quality(documents(spark, rows)).collect()] == [(True, None)] * len(rows)
+    verdicts = judge_quality(documents(spark, rows)).collect()
+    assert [(row.kept, row.class_distance) for row in verdicts] == [(True, None)] * len(rows)

@@ -24,7 +24,9 @@ def made_up_files(ids: range) -> list[tuple]:
     def file(doc_id: int) -> tuple:
         rng = random.Random(doc_id)
         key = "".join(rng.choices(rng.choice([string.hexdigits[:16], string.ascii_letters + string.digits]), k=32))
-        secrets = [(f'token = "{key}"', "app/.env"), (f"Bearer {key}", None), (f"password: '{key[:10]}!'", "app/main.py")]
+        secrets = [
+            (f'token = "{key}"', "app/.env"), (f"Bearer {key}", None), (f"password: '{key[:10]}!'", "app/main.py")
+        ]
         lookalikes = [
             (f"commit {key}", "app/main.py"),
             (f'token = "{key}"', "tests/fixtures.py"),
@@ -44,13 +46,16 @@ def test_the_forest_keeps_held_out_secrets_and_scores_as_mllib_does(spark, monke
         return fitted[0]
 
     monkeypatch.setattr(RandomForestClassifier, "fit", remember)
-    findings = find_candidates(documents(spark, made_up_files(range(600)))).withColumn("is_secret", F.col("doc_id") % 3 == 0)
+    findings = find_candidates(
+        documents(spark, made_up_files(range(600)))
+    ).withColumn("is_secret", F.col("doc_id") % 3 == 0)
     forest = train_forest(findings, DICTIONARY)
     docs = documents(spark, [*made_up_files(range(600, 900)), *odd_rows()])
     assert sorted(row.doc_id for row in scan_secrets(docs, forest).collect()) == list(range(600, 900, 3))
 
     scored = scan_secrets(docs, forest, threshold=0)
-    assert not any(word in scored._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "UDF"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Arrow", "UDF"))
     features = F.array(*(feature.cast("double") for feature in candidate_features(DICTIONARY).values()))
     both = fitted[0].transform(scored.withColumn("features", array_to_vector(features))).collect()
     assert len(both) == 301 and [row.score for row in both] == pytest.approx([row.probability[1] for row in both])
@@ -67,10 +72,12 @@ def test_candidates_are_located_in_whole_texts_and_listed_once(spark):
 def test_features_by_hand(spark):
     finding = spark.createDataFrame([(None, "userName12aa", 'API_KEY = "', '" ok', None)], FINDINGS)
     features = finding.withColumns(candidate_features(["user", "sername", "name12aab"])).first().asDict()
-    expected = {"length": 12, "letter_digit": 2 / 12, "case_change": 1 / 12, "repeat": 1 / 12, "dictionary_coverage": 8 / 12}
+    expected = {
+        "length": 12, "letter_digit": 2 / 12, "case_change": 1 / 12, "repeat": 1 / 12, "dictionary_coverage": 8 / 12
+    }
     assert {name: features[name] for name in expected} == pytest.approx(expected)
     assert features["entropy"] == pytest.approx(3.022055)
-    assert [features[name] for name in ("secret_word", "assigned", "quoted", "sample_path")] == [True, True, True, False]
+    assert all(features[name] for name in ("secret_word", "assigned", "quoted")) and not features["sample_path"]
 
 
 def test_the_dictionary_counts_documents_and_without_labels_every_candidate_stays(spark):

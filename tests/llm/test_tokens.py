@@ -32,14 +32,16 @@ def encode(texts, name: str = DEFAULT_VOCABULARY) -> list:
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_and_spans_equal_those_of_whole_texts(name):
     rng = random.Random(4)
-    atoms = [*"  \n\n\t\rab'sé7.😀  　\u0085 \x1c", "'ll", "<|endoftext|>", "the"]
+    atoms = [*"  \n\n\t\rab'sé7.😀\u00a0\u2003\u3000\u0085\u1680\x1c", "'ll", "<|endoftext|>", "the"]
     texts = [None, "", *("".join(rng.choices(atoms, k=rng.randrange(25))) for _ in range(3000)), " "]
     encoder, expected = Encoder(load(name).to_str()), encode(texts, name)
     for _ in range(2):
         ids, bounds = encoder.ids(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
     starts, ends, bounds = encoder.spans(pa.array(texts))
-    assert list(zip(starts, ends)) == [(a + base, b + base) for own, base in zip(expected, bounds) for a, b in own.offsets]
+    assert list(zip(starts, ends)) == [
+        (a + base, b + base) for own, base in zip(expected, bounds) for a, b in own.offsets
+    ]
 
 
 @pytest.mark.parametrize(("end_id", "dtype"), [(2, "<u2"), (70_000, "<u4")])
@@ -63,7 +65,8 @@ def test_token_files_hold_all_documents_in_order_and_read_back_exactly(spark, tm
 
 def test_an_empty_table_has_no_tokens(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), 2).collect() == []
-    assert read_token_files(spark, str(tmp_path)).collect() == attribute_tokens(documents(spark, []), sentences()).collect() == []
+    assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert attribute_tokens(documents(spark, []), sentences()).collect() == []
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -84,7 +87,8 @@ def test_crossing_tokens_are_allocated_by_the_rule(spark, rule):
                 counts += overlaps / overlaps.sum()
             else:
                 counts[{"first": touched[0], "last": touched[-1], "majority": overlaps.argmax()}[rule]] += 1
-        assert [row.n_tokens for row in own] == pytest.approx(counts) and [row.n_crossing for row in own] == crossing.tolist()
+        assert [row.n_tokens for row in own] == pytest.approx(counts)
+        assert [row.n_crossing for row in own] == crossing.tolist()
 
 
 def test_sentence_counts_add_up_for_odd_rows(spark):
@@ -98,11 +102,14 @@ def test_sentence_counts_add_up_for_odd_rows(spark):
 def test_fields_spans_and_sentences_as_sections(spark):
     row = spark.sql("select 1L as doc_id, 'Big news.' as title, string(null) as note, 'It works now' as body")
     text, fields = joined_fields("title", "note", "body", separator=" ")
-    spans = F.expr("array(struct('verb' as name, 14 as start, 19 as end), struct('all' as name, 4 as start, 99 as end))")
+    spans = F.expr(
+        "array(struct('verb' as name, 14 as start, 19 as end), struct('all' as name, 4 as start, 99 as end))"
+    )
     cases = [
         (fields, [("title", 0, 10, 4), ("note", 10, 11, 0), ("body", 11, 23, 3)]),
         (marked_spans(spans), [(None, 0, 4, 1), ("all", 4, 14, 4), ("verb", 14, 19, 1), (None, 19, 23, 1)]),
         (sentences(), [("lead", 0, 11, 4), ("body", 11, 23, 3)]),
     ]
     for sections, expected in cases:
-        assert rows_of(attribute_tokens(row.withColumn("text", text), sections).select("name", "start", "end", "n_tokens")) == expected
+        counts = attribute_tokens(row.withColumn("text", text), sections)
+        assert rows_of(counts.select("name", "start", "end", "n_tokens")) == expected

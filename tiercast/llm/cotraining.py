@@ -60,8 +60,8 @@ def score_quality(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``kept``, its ``score``, and the calibrated ``content_score`` and ``metadata_score``.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other labels are ignored, and conflicting ones go
-    by majority, with a tie for good. Metadata is a document's ``source``, ``lang``, ``n_chars`` and layout, and the
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other labels are ignored, and conflicting ones
+    go by majority, with a tie for good. Metadata is a document's ``source``, ``lang``, ``n_chars`` and layout, and the
     ``url`` and ``title`` that ``pages`` gives for its ``doc_id``; without a page, the first line is the title.
 
     A row without words scores 0. Null metadata is left out, and rows that share an id share its label. Unless both
@@ -77,7 +77,8 @@ def score_quality(
         split = (labelled.where(~held_out), labelled.where(held_out)) if len(counts) == 4 else (labelled, labelled)
         scored = _co_train(rows, *split, settings)
     else:
-        scored = rows.withColumns({f"{view}_odds": F.lit(math.log((n_good + 1) / (n_bad + 1))) for view in (*VIEWS, "joint")})
+        prior = F.lit(math.log((n_good + 1) / (n_bad + 1)))
+        scored = rows.withColumns({f"{view}_odds": prior for view in (*VIEWS, "joint")})
 
     def probability(view: str) -> Column:
         return F.when(F.col("has_words"), 1 / (1 + F.exp(-F.col(f"{view}_odds")))).otherwise(0.0)
@@ -107,7 +108,7 @@ def _co_train(rows: DataFrame, training: DataFrame, calibration: DataFrame, sett
     calibration = materialize(calibration.select("label", *(f"{view}_odds" for view in VIEWS)), "calibration")
 
     def recalibrate(*odds: Column) -> Column:
-        examples = calibration.select(array_to_vector(F.array(*odds)).alias("odds"), "label", F.lit(1.0).alias("weight"))
+        examples = calibration.withColumns({"odds": array_to_vector(F.array(*odds)), "weight": F.lit(1.0)})
         model = _fit(examples, "odds", settings.regularization / 10, settings)
         return sum(float(slope) * column for slope, column in zip(model.coefficients.toArray(), odds)) + model.intercept
 
@@ -116,7 +117,9 @@ def _co_train(rows: DataFrame, training: DataFrame, calibration: DataFrame, sett
     return rows.withColumns({f"{view}_odds": odds for view, odds in calibrated.items()})
 
 
-def _pseudo_labels(rows: DataFrame, training: DataFrame, teacher: LogisticRegressionModel, settings: CoTraining) -> DataFrame:
+def _pseudo_labels(
+    rows: DataFrame, training: DataFrame, teacher: LogisticRegressionModel, settings: CoTraining
+) -> DataFrame:
     """The unlabelled rows that ``teacher`` is confident about, with its ``label`` and their ``weight``."""
     guessed = _with_log_odds(rows.where("label is null and has_words"), teacher, "odds")
     confident = guessed.where(1 / (1 + F.exp(-F.abs("odds"))) >= settings.confidence)
@@ -127,7 +130,9 @@ def _pseudo_labels(rows: DataFrame, training: DataFrame, teacher: LogisticRegres
 
 
 def _fit(examples: DataFrame, features: str, penalty: float, settings: CoTraining) -> LogisticRegressionModel:
-    learner = LogisticRegression(featuresCol=features, weightCol="weight", regParam=penalty, maxIter=settings.max_iterations, tol=1e-4)
+    learner = LogisticRegression(
+        featuresCol=features, weightCol="weight", regParam=penalty, maxIter=settings.max_iterations, tol=1e-4
+    )
     return learner.fit(examples)
 
 
@@ -139,7 +144,8 @@ def _examples(docs: DataFrame, labels: DataFrame, pages: DataFrame | None) -> Da
     """Each row's two feature vectors and its ``label``."""
     record = corpus.optional(docs, "source"), corpus.optional(docs, "lang"), corpus.optional(docs, "n_chars", "double")
     first_line = F.substring_index(corpus.valid_text(), "\n", 1)
-    texts = docs.select(corpus.doc_id(), corpus.text_hash(), *record, _title_shape(first_line).alias("title"), corpus.whole_text())
+    title = _title_shape(first_line).alias("title")
+    texts = docs.select(corpus.doc_id(), corpus.text_hash(), *record, title, corpus.whole_text())
     schema = f"{texts.drop('text').schema.toDDL()}, has_words boolean, n_lines long, content array<float>"
     rows = texts.mapInArrow(_content_features, schema)
 
@@ -162,10 +168,12 @@ def _examples(docs: DataFrame, labels: DataFrame, pages: DataFrame | None) -> Da
     }
     hasher = FeatureHasher(inputCols=list(metadata), outputCol="metadata", numFeatures=_METADATA_BUCKETS)
     quality = F.col("quality").cast("double")
-    votes = labels.where(quality.isin(0, 1)).groupBy(corpus.doc_id()).agg(F.round(F.avg(quality)).cast("int").alias("label"))
+    majority = F.round(F.avg(quality)).cast("int").alias("label")
+    votes = labels.where(quality.isin(0, 1)).groupBy(corpus.doc_id()).agg(majority)
     label = F.when(F.col("has_words"), F.col("label")).alias("label")
     features = hasher.transform(rows.withColumns(metadata)).join(votes, "doc_id", "left")
-    return features.select("doc_id", "text_hash", "has_words", array_to_vector("content").alias("content"), "metadata", label)
+    content = array_to_vector("content").alias("content")
+    return features.select("doc_id", "text_hash", "has_words", content, "metadata", label)
 
 
 def _title_shape(title: Column) -> Column:
@@ -191,11 +199,12 @@ def _content_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             _histograms(hashes % _WORD_BUCKETS, words.counts, _WORD_BUCKETS),
             np.diff(sorted_sets(hashes, words.bounds)[1])[:, None],
         ]
-        shares = np.hstack([kinds / np.maximum(np.diff(text_bounds), 1)[:, None], np.hstack(by_word) / np.maximum(n_words, 1)])
+        n_bytes = np.diff(text_bounds)[:, None]
+        roots = np.sqrt(np.hstack([kinds / np.maximum(n_bytes, 1), np.hstack(by_word) / np.maximum(n_words, 1)]))
         added = {
             "has_words": words.counts > 0,
             "n_lines": kinds[:, _KIND_OF_BYTE[ord("\n")]] + 1,
-            "content": list_rows(np.sqrt(shares).astype(np.float32).ravel(), np.arange(len(shares) + 1) * shares.shape[1]),
+            "content": list_rows(roots.astype(np.float32).ravel(), np.arange(len(roots) + 1) * roots.shape[1]),
         }
         yield pa.record_batch({name: batch[name] for name in batch.schema.names if name != "text"} | added)
 

@@ -75,7 +75,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     if not text_words or not item_words:
         return spark.createDataFrame([], from_arrow_schema(_LEAKS))
 
-    weighted = texts.select("terms", F.lit(1.0).alias("weight")).union(items.select("terms", F.lit(text_words / item_words)))
+    boosted_items = items.select("terms", F.lit(text_words / item_words))
+    weighted = texts.select("terms", F.lit(1.0).alias("weight")).union(boosted_items)
     space = fit_latent_space(weighted, rules.rank, rules.power_iterations)
     n_blocks = math.ceil(item_words / rules.block_words)
     blocks = (items.where(F.pmod(F.xxhash64("item_id", "terms"), n_blocks) == block) for block in range(n_blocks))
@@ -86,7 +87,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the evidence for the item that leaked most fully."""
     best = F.max(F.struct("lcs_share", "answer_share", "item_id", "cosine")).alias("best")
-    leaks = find_leaks(docs, benchmark, rules).groupBy(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
+    row = F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")
+    leaks = find_leaks(docs, benchmark, rules).groupBy(*row)
     own = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.col("text_hash") == F.col("leak_hash"))
     rows = docs.select(corpus.doc_id(), corpus.text_hash()).join(leaks.agg(F.count("*").alias("n"), best), own, "left")
     return rows.selectExpr("doc_id", "n is not null as contaminated", "coalesce(n, 0) as n_items", "best.*")
@@ -149,8 +151,9 @@ class _ItemBlock:
             start = passages.start[passage] - self._items.start[query]
             if shares := self._check(passages.text(row), item, start):
                 best[row, item] = max(best.get((row, item), ()), (*shares, float(cosine)))
+        doc_ids, text_hashes = batch["doc_id"], batch["text_hash"]
         return [
-            dict(zip(_LEAKS.names, (batch["doc_id"][row], batch["text_hash"][row], self._ids[item], cosine, lcs, answer)))
+            dict(zip(_LEAKS.names, (doc_ids[row], text_hashes[row], self._ids[item], cosine, lcs, answer)))
             for (row, item), (lcs, answer, cosine) in best.items()
         ]
 
@@ -177,4 +180,5 @@ class _ItemBlock:
             weights = self._space.idf[words % N_COLUMNS]
             answer = words[weights >= np.median(weights)][-_STAND_IN_ANSWER_WORDS:]
         answer_share = float(np.isin(answer, nearby).mean())
-        return (lcs_share, answer_share) if lcs_share >= rules.copy_share or answer_share >= rules.answer_share else None
+        leaks = lcs_share >= rules.copy_share or answer_share >= rules.answer_share
+        return (lcs_share, answer_share) if leaks else None

@@ -146,9 +146,12 @@ def _prefixes(sets: DataFrame, similarity: Similarity, roots: DataFrame | None =
     prefix = F.filter("shared", lambda _, skipped: similarity.reached(n_shared - skipped, F.col("n_shingles")))
     short = sets.select("set_id", "doc_id", "n_shingles", n_shared.alias("n_shared"), prefix.alias("prefix"))
     if roots is not None:
-        short = short.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("doc_id", F.coalesce("root", "doc_id"))
+        rooted = short.join(roots, F.col("doc_id") == F.col("node"), "left")
+        short = rooted.withColumn("doc_id", F.coalesce("root", "doc_id"))
     entries = short.select("*", F.posexplode("prefix").alias("skipped", "shingle"))
-    return entries.selectExpr("shingle", "set_id", "doc_id as component", "n_shingles as size", "n_shared - skipped as rest")
+    return entries.selectExpr(
+        "shingle", "set_id", "doc_id as component", "n_shingles as size", "n_shared - skipped as rest"
+    )
 
 
 def _leader_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,7 +180,8 @@ def _open_candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         "shingle", "pmod(xxhash64(set_id), n_salts) as salt", "struct(set_id, component, size, rest) as other"
     )
     outsiders = entries.where("component != largest").withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
-    matches = outsiders.join(hosts, ["shingle", "salt"]).where("other.component = largest or component < other.component")
+    met_once = "other.component = largest or component < other.component"
+    matches = outsiders.join(hosts, ["shingle", "salt"]).where(met_once)
     return _filtered_pairs(matches, similarity)
 
 
@@ -202,7 +206,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     tile = f"int(pmod(xxhash64(left_set), {side}) * {side} + pmod(xxhash64(right_set), {side})) as tile"
     needed = pairs.selectExpr(tile, "explode(array(left_set, right_set)) as set_id").distinct()
     tiled_sets = needed.join(sets, "set_id").select("tile", "set_id", "doc_id", "n_shingles", "shared")
-    left, right = (rows.repartitionById(side**2, "tile").groupBy("tile") for rows in (pairs.selectExpr("*", tile), tiled_sets))
+    tiled_pairs = pairs.selectExpr("*", tile)
+    left, right = (rows.repartitionById(side**2, "tile").groupBy("tile") for rows in (tiled_pairs, tiled_sets))
     return left.cogroup(right).applyInArrow(lambda pairs, sets: _verify_tile(pairs, sets, similarity), _LINKS)
 
 

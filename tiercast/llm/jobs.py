@@ -52,7 +52,7 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among ``N_SHARDS`` shards of equal bytes, with a checksum of the text that arrived there."""
+    """Each document's place among ``N_SHARDS`` shards of equal bytes, with a checksum of the text that got there."""
     return assign_shards(corpus.read(spark, data_dir), N_SHARDS).select(
         "doc_id",
         "size",

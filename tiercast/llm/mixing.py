@@ -53,13 +53,16 @@ class Mixture:
                 raise ValueError(f"targets must be for {MARGINS}, not negative, and add up to at most 1")
 
 
-def sampling_probabilities(docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None) -> DataFrame:
+def sampling_probabilities(
+    docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, the three margins, ``n_tokens``, ``probability``, ``selected`` and ``text_hash``.
 
     ``topic`` and ``tokens`` name columns of ``docs``. Without them, topics are found by ``with_topics`` and words count
     as tokens. A row without tokens is never selected. The draw depends only on the seed, id and text, so repeated rows
     share their fate. Target shares of values that have no tokens pass to the others in proportion. No document is
-    drawn twice, so if a value has fewer tokens than its target, all of them are taken and a warning says how far off that is.
+    drawn twice, so if a value has fewer tokens than its target, all of them are taken and a warning says how far off
+    that is.
     """
     rows = materialize(_describe(docs, mixture, topic, tokens), "mixture-rows")
     shares = {margin: mixture.targets.get(margin) or _smoothed_shares(rows, margin, mixture) for margin in MARGINS}
@@ -82,12 +85,16 @@ def sampling_probabilities(docs: DataFrame, mixture: Mixture = Mixture(), topic:
     )
 
 
-def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None
+) -> DataFrame:
     """The rows that ``sampling_probabilities`` selects, with all their columns."""
     return corpus.matching(docs, sampling_probabilities(docs, mixture, topic, tokens).where("selected"))
 
 
-def rake(tokens: np.ndarray, values: Sequence[np.ndarray], shares: Sequence[np.ndarray], mixture: Mixture) -> np.ndarray:
+def rake(
+    tokens: np.ndarray, values: Sequence[np.ndarray], shares: Sequence[np.ndarray], mixture: Mixture
+) -> np.ndarray:
     """Each cell's probability, given its ``tokens``, its value on each margin and those values' target ``shares``.
 
     A cell's weight is a product of one factor per margin, and its probability is that weight, but at most 1.

@@ -21,6 +21,7 @@ from tiercast.sources.scratch import materialize, new_folder
 # A quoted value that is assigned to something, or a long run of the characters that keys are written in.
 CANDIDATE = r"""(?<![\w+/-])(?:(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])|[\w+/-]{16,}+={0,2})"""
 
+_NODE = "struct<feature: int, limit: double, left: int, right: int, share: double>"
 _CONTEXT_CHARS = 40
 _WORD_LENGTHS = (3, 12)
 # Pairs of adjacent characters, then single characters, whose shares of a candidate are features.
@@ -47,7 +48,7 @@ _SIGNS = {
 
 @dataclass(frozen=True)
 class SecretForest:
-    """A trained forest as plain data. A leaf is its own ``left`` and ``right``, and ``share`` is its share of secrets."""
+    """A trained forest as plain data. A leaf is its own ``left`` and ``right``, with its ``share`` of secrets."""
 
     dictionary: Sequence[str]
     depth: int
@@ -56,7 +57,7 @@ class SecretForest:
 
     def score(self, features: Column) -> Column:
         """The mean share of secrets in the leaves that an array of ``features`` reaches."""
-        nodes = corpus.constant(self.nodes, "array<struct<feature: int, limit: double, left: int, right: int, share: double>>")
+        nodes = corpus.constant(self.nodes, f"array<{_NODE}>")
 
         def vote(values: Column) -> Column:
             def descend(at: Column, _: Column) -> Column:
@@ -72,12 +73,13 @@ class SecretForest:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Per match of ``CANDIDATE``: ``doc_id``, ``path``, ``start`` (characters from 0), ``value``, ``before``, ``after``.
+    """Per ``CANDIDATE``: ``doc_id``, ``path``, ``start`` (characters from 0), ``value``, ``before`` and ``after``.
 
     ``path`` names the column that says where a text came from; it may be null or missing. A null text has no
     candidates, ids may be null or shared, and the candidates of repeated rows are listed once.
     """
-    texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.optional(docs, path).alias("path"), corpus.valid_text())
+    origin = corpus.optional(docs, path).alias("path")
+    texts = docs.select(corpus.doc_id(), corpus.text_hash(), origin, corpus.valid_text())
     texts = texts.withColumn("gaps", F.split("text", CANDIDATE))
     gaps = F.col("gaps")
 
@@ -123,7 +125,8 @@ def train_forest(
     spark = findings.sparkSession
     usable = findings.where("length(value) > 0 and is_secret is not null")
     label = F.col("is_secret").cast("double").alias("label")
-    examples = materialize(usable.select(array_to_vector(_feature_array(dictionary)).alias("features"), label), "findings")
+    features = array_to_vector(_feature_array(dictionary)).alias("features")
+    examples = materialize(usable.select(features, label), "findings")
     if examples.isEmpty():
         return SecretForest(dictionary, depth, [0], [{"feature": 0, "limit": 0.0, "left": 0, "right": 0, "share": 1.0}])
     folder = new_folder(spark, "secret-forest")

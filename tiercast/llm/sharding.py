@@ -1,7 +1,8 @@
 """Shards of equal size in bytes, by histogram sort (Kale and Krishnan, 1993).
 
 Candidate boundaries, the *probes*, are sent to all partitions, which count the exact bytes between them. The ranges in
-which a shard must end are probed more finely until every boundary is within tolerance. Only then do the rows move, once.
+which a shard must end are probed more finely until every boundary is within tolerance. Only then do the rows move,
+once.
 """
 
 from __future__ import annotations

@@ -41,13 +41,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int
 
     Every occurrence of a repeated window goes, with the white space that follows it; the rest stays byte for byte.
     Windows are judged on the input, not on what is left. A text shorter than a window stays whole, and a null text
-    comes back empty. Rows are independent of their ids, which may be null or shared; a repeated row repeats its windows.
+    comes back empty. Rows are independent of their ids, which may be null or shared; a repeated row repeats its
+    windows.
     """
     intervals = repeated_intervals(docs, window, chunk_bytes).where(F.size("removed") > 0).distinct()
     intervals = materialize(intervals.toDF("cut_id", "cut_hash", "removed"), "removal-intervals")
     texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text())
     own = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
-    marked = texts.join(intervals, own, "left").select("doc_id", "text", F.coalesce("removed", F.array()).alias("removed"))
+    removed = F.coalesce("removed", F.array()).alias("removed")
+    marked = texts.join(intervals, own, "left").select("doc_id", "text", removed)
     return marked.mapInArrow(_cut_out, f"doc_id long, text string, n_words long, n_removed long, {_INTERVALS}")
 
 

@@ -26,15 +26,17 @@ _SECTIONS = "array<struct<name: string, length: long>>"
 _COUNTS = "doc_id long, section long, name string, start long, end long, n_tokens double, n_crossing long"
 
 
-def attribute_tokens(docs: DataFrame, sections: Column, rule: str = "majority", vocabulary: str | None = None) -> DataFrame:
-    """Per row and section: ``doc_id``, ``section`` (from 0), ``name``, ``start``, ``end``, ``n_tokens``, ``n_crossing``.
+def attribute_tokens(
+    docs: DataFrame, sections: Column, rule: str = "majority", vocabulary: str | None = None
+) -> DataFrame:
+    """Per section: ``doc_id``, ``section`` (from 0), ``name``, ``start``, ``end``, ``n_tokens`` and ``n_crossing``.
 
     A token that overlaps several sections goes, by ``rule``, to the ``first`` or ``last`` of them, to the one with the
-    ``majority`` of its characters (the earlier on a tie), or to all in ``proportional`` fractions. ``n_crossing`` counts
-    such tokens in each section that they touch. A document's counts always add up to its number of tokens.
+    ``majority`` of its characters (the earlier on a tie), or to all in ``proportional`` fractions. ``n_crossing``
+    counts such tokens in each section that they touch. A document's counts always add up to its number of tokens.
 
-    Text after the last section forms one more, with a null name. Sections are cut off at the end of the text, and null or
-    negative lengths count as 0. A null or empty text without sections has one empty one. Ids may be null or shared.
+    Text after the last section forms one more, with a null name. Sections are cut off at the end of the text, and null
+    or negative lengths count as 0. A null or empty text without sections has one empty one. Ids may be null or shared.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -63,7 +65,7 @@ def joined_fields(*names: str, separator: str = "\n") -> tuple[Column, Column]:
 
 
 def marked_spans(spans: Column | str) -> Column:
-    """Sections from ``array<struct<name, start, end>>``. Gaps get a null name, and a span stops where the next starts."""
+    """Sections from ``array<struct<name, start, end>>``. Gaps have no name, and a span stops where the next starts."""
 
     def tile(ordered: Column) -> Column:
         def with_gap(span: Column, i: Column) -> Column:
@@ -95,7 +97,8 @@ def _count_sections(batch: pa.RecordBatch, encoder: Encoder, rule: str) -> pa.Re
     n_tokens, n_crossing = _allocate(token_starts, token_ends, starts + text_bounds[row], ends + text_bounds[row], rule)
     columns = {"doc_id": batch["doc_id"].take(row), "section": number, "name": names, "start": starts, "end": ends}
     empty_remainder = (number == n_sections[row] - 1) & (number > 0) & (starts == ends)
-    return pa.record_batch({**columns, "n_tokens": n_tokens, "n_crossing": n_crossing}).filter(pa.array(~empty_remainder))
+    counts = pa.record_batch({**columns, "n_tokens": n_tokens, "n_crossing": n_crossing})
+    return counts.filter(pa.array(~empty_remainder))
 
 
 def _allocate(

@@ -36,7 +36,7 @@ _PARTS = "part long, name string, id_bytes long, n_docs long, n_unnamed long, n_
 def write_token_files(
     docs: DataFrame, folder: str, end_id: int, vocabulary: str | None = None, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """Encode every text, append ``end_id`` and write the ids to ``folder`` by ascending ``doc_id``; return the manifest.
+    """Encode each text, append ``end_id`` and write the ids to ``folder`` in ``doc_id`` order; return the manifest.
 
     Ids take two bytes if they all fit and four otherwise. A null or empty text is just the end id. Every row is
     written: those without an id come first, and those that share one go by a hash of their text. A part holds about
@@ -79,7 +79,9 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return manifest.repartitionById(max(manifest.count(), 1), F.col("part").cast("int")).mapInArrow(read, schema)
 
 
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
+def _write_part(
+    batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, end_id: int
+) -> Iterator[pa.RecordBatch]:
     pending = slices(batches, _ENCODED_BYTES)
     if (first := next(pending, None)) is None:
         return

@@ -29,15 +29,16 @@ def with_topics(texts: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
     would otherwise be the languages. All rows take part in the fit, and a text without words has a null topic.
     """
     others = texts.drop("text").schema.toDDL()
-    vectors = materialize(texts.mapInArrow(_word_vectors, f"{others}, n_words long, vector array<float>"), "word-vectors")
+    schema = f"{others}, n_words long, vector array<float>"
+    vectors = materialize(texts.mapInArrow(_word_vectors, schema), "word-vectors")
     means = vectors.groupBy(F.col("lang").alias("mean_of")).agg(
         vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("mean")
     )
     means = corpus.broadcast_if_small(materialize(means, "language-means"))
     explained = F.coalesce(F.try_divide(_dot("vector", "mean"), _dot("mean", "mean")), F.lit(0.0))
     own = bind(explained, lambda share: F.zip_with("vector", "mean", lambda x, mean: x - share * mean))
-    points = vectors.join(means, F.col("lang").eqNullSafe(F.col("mean_of"))).withColumn("features", array_to_vector(own))
-    points = points.drop("vector", "mean", "mean_of")
+    points = vectors.join(means, F.col("lang").eqNullSafe(F.col("mean_of")))
+    points = points.withColumn("features", array_to_vector(own)).drop("vector", "mean", "mean_of")
     worded = points.where("n_words > 0")
     if n_topics < 2 or worded.isEmpty():
         clustered = points.withColumn("topic", F.lit(0))
@@ -55,7 +56,8 @@ def _word_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         vectors = np.bincount(cells, np.sign(hashes), batch.num_rows * _DIMENSIONS).reshape(-1, _DIMENSIONS)
         unit = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
         vector = list_rows(unit.ravel(), np.arange(batch.num_rows + 1) * _DIMENSIONS)
-        yield batch.drop_columns("text").append_column("n_words", pa.array(words.counts)).append_column("vector", vector)
+        others = batch.drop_columns("text")
+        yield others.append_column("n_words", pa.array(words.counts)).append_column("vector", vector)
 
 
 def _dot(left: str, right: str) -> Column:
