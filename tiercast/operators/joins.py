@@ -23,13 +23,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def dominant_keys(rows: DataFrame, key: str, min_rows: int = 20_000) -> DataFrame:
-    """The values of ``key`` with more rows than one shuffle partition should take, and ``n_salts``, how many they need.
+def dominant_keys(rows: DataFrame, key: str, min_rows: int = 20_000, n_parts: int | None = None) -> DataFrame:
+    """The values of ``key`` with more rows than one of ``n_parts`` should take, and ``n_salts``, how many they need.
 
-    There are fewer of them than shuffle partitions, which bounds their broadcast.
+    There are fewer of them than parts, by default the shuffle partitions, which bounds their broadcast. Rows that were
+    already counted say in ``n_rows`` how many each stands for.
     """
-    counts = rows.groupBy(key).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key).agg((F.sum("n_rows") if "n_rows" in rows.columns else F.count("*")).alias("count"))
+    n_parts = n_parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = counts.agg(F.sum("count")).scalar() / n_parts
     n_salts = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(min_rows))).cast("int")
     return counts.select(key, n_salts.alias("n_salts")).where(F.col("n_salts") > 1)
 
@@ -40,14 +42,27 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], domina
     Copies of one row compress so well that adaptive execution, which goes by bytes, overlooks them. No column
     tells copies apart, so a row's salt is the number of its input split, which a retried task gets again.
     """
+    return lookup(*_salted(rows, table, dominant, F.spark_partition_id()), [*keys, "_salt"]).drop("_salt")
+
+
+def spread_lookup(rows: DataFrame, table: DataFrame, row_keys: Sequence[str], n_partitions: int) -> DataFrame:
+    """Left-join on the first of ``row_keys`` in ``n_partitions`` even partitions, which depend on the keys alone."""
+    # Several small parts in each partition even out the chance of hashing.
+    dominant = dominant_keys(rows, row_keys[0], min_rows=1, n_parts=8 * n_partitions)
+    on = [row_keys[0], "_salt"]
+    rows, table = (side.repartition(n_partitions, *on) for side in _salted(rows, table, dominant, F.hash(*row_keys)))
+    return rows.join(table, on, "left").drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, dominant: DataFrame, lot: Column) -> tuple[DataFrame, DataFrame]:
+    """Each of ``rows`` with the ``_salt`` that its ``lot`` picks, and each row of ``table`` with all of its key's."""
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
         counted = frame.join(F.broadcast(dominant), dominant.columns[0], "left").fillna(1, "n_salts")
         return counted.withColumn("_salt", salt).drop("n_salts")
 
-    one_salt = F.pmod(F.spark_partition_id(), "n_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    return lookup(with_salt(rows, one_salt), with_salt(table, every_salt), [*keys, "_salt"]).drop("_salt")
+    return with_salt(rows, F.pmod(lot, "n_salts")), with_salt(table, every_salt)
 
 
 def on_dates(rows: DataFrame, *dates: DataFrame) -> DataFrame:
