@@ -64,6 +64,8 @@ def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
             group.add_argument(
                 flag, action=argparse.BooleanOptionalAction, default=default, help=f"{meaning} ({default})"
             )
+        elif isinstance(default, tuple):
+            group.add_argument(flag, nargs="+", default=default, help=f"{meaning} ({' '.join(default)})")
         else:
             parse = date.fromisoformat if isinstance(default, date) else type(default)
             group.add_argument(flag, type=parse, default=default, help=f"{meaning} ({default})")

@@ -1 +1 @@
-"""NumPy routines for the steps that SQL cannot express. Spark calls them inside tasks, on a few series at a time."""
+"""Routines for the steps that SQL cannot express. Spark calls them inside tasks, on a few series at a time."""

@@ -21,8 +21,6 @@ from tiercast.sources.scratch import materialize
 # Kernels travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(tiercast)
 
-_MAX_WAVES = 100
-
 
 def in_date_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("ds")
@@ -56,12 +54,12 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def deal_out(frame: DataFrame, rows_per_task: int) -> DataFrame:
     """Store rows that each take long to process, and deal them evenly into whole waves of short tasks.
 
-    Tasks grow in number rather than in length, up to ``_MAX_WAVES``, which limits the work lost with an executor.
+    Tasks grow in number rather than in length, which limits the work lost with an executor.
     """
     stored = materialize(frame, "work")
     cores = frame.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(stored.count() / (cores * rows_per_task))
-    return stored.repartition(cores * min(max(waves, 1), _MAX_WAVES))
+    return stored.repartition(cores * max(waves, 1))
 
 
 def map_batches(

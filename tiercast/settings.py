@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
+
 
 def _setting(default, meaning: str):
     return field(default=default, metadata={"help": meaning})
@@ -15,9 +17,16 @@ def _setting(default, meaning: str):
 class Settings:
     """Everything a job can be told apart from its folders. Each field is also a command-line flag."""
 
+    date_column: str = _setting("week_end", "input column with the date, as a date or as day/month/year text")
+    target_column: str = _setting("weekly_sales", "input column with the amount to forecast")
+    store_column: str = _setting("store", "input column with the upper key of the hierarchy")
+    dept_column: str = _setting("dept", "input column with the lower key of the hierarchy")
+    week_end_day: str = _setting("FRI", "day on which weeks end: MON to SUN")
+
     backtest_origin: date = _setting(date(2012, 8, 31), "last week that backtest models see")
     future_origin: date = _setting(date(2012, 10, 26), "last week that future forecasts see")
     stored_backtest_origin: date = _setting(date(2012, 8, 3), "origin of the backtest in stored forecast tables")
+    stored_future_origin: date = _setting(date(2012, 9, 28), "origin of the future in stored forecast tables")
     validation_end: date = _setting(date(2030, 1, 1), "validation weeks lie before this date")
     horizon: int = _setting(8, "weeks to forecast")
     season_length: int = _setting(52, "weeks in a season")
@@ -35,10 +44,13 @@ class Settings:
     use_components: bool = _setting(True, "offer trend, season and residual as features")
 
     learner: str = _setting("LGBM", "learner of the store models: EN, RF, XGB or LGBM")
+    learners: tuple[str, ...] = _setting(("LGBM", "XGB", "RF"), "learners that are run side by side")
+    lgbm_min_leaf: int = _setting(20, "fewest rows in a leaf of the LGBM learner")
+    xgb_min_leaf: int = _setting(1, "fewest rows in a leaf of the XGB learner")
     n_candidates: int = _setting(50, "settings tried per search")
     cv_mode: str = _setting("gap", "layout of the validation folds: gap or block")
     n_folds: int = _setting(5, "validation folds per search")
-    cv_loss: str = _setting("squared", "error that a search minimises: squared or absolute")
+    cv_loss: str | Callable = _setting("squared", "what a search minimises: a named loss, or module:function")
     standardize: bool = _setting(False, "standardise features and target before fitting")
     seed: int = _setting(42, "seed of every random choice")
     min_accuracy: float = _setting(0.9, "accuracy that a learner must exceed to be adopted")
@@ -58,6 +70,10 @@ class Settings:
         for name in ("horizon", "season_length", "lags", "top_n", "n_candidates", "n_folds", "n_paths"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if min(self.min_leaf.values()) < 1:
+            raise ValueError("a leaf needs at least one row")
+        if self.week_end_day not in WEEKDAYS:
+            raise ValueError(f"week_end_day must be one of {', '.join(WEEKDAYS)}")
         if self.future_origin <= self.backtest_origin:
             raise ValueError("future_origin must come after backtest_origin")
         if not 0 <= self.lower_percentile < self.upper_percentile <= 100:
@@ -67,6 +83,16 @@ class Settings:
     def origins(self) -> tuple[date, date]:
         return self.backtest_origin, self.future_origin
 
+    @property
+    def headings(self) -> dict[str, str]:
+        """The chosen input columns, in lower case, and the names by which the jobs know them."""
+        chosen = self.date_column, self.target_column, self.store_column, self.dept_column
+        return {heading.lower(): name for heading, name in zip(chosen, ("week_end", "weekly_sales", "store", "dept"))}
+
+    @property
+    def min_leaf(self) -> dict[str, int]:
+        return {"LGBM": self.lgbm_min_leaf, "XGB": self.xgb_min_leaf}
+
     @property
     def percentiles(self) -> tuple[int, int]:
         return self.lower_percentile, self.upper_percentile

@@ -77,4 +77,5 @@ class Outputs:
 
     def _write_manifest(self, status: str) -> None:
         manifest = {"job": self.job, "status": status, "outputs": sorted(self._names), "figures": self._figures}
-        filesystem.write_text(self.spark, f"{self.folder}/{MANIFEST}", json.dumps(manifest, indent=2, default=str))
+        text = json.dumps(manifest, indent=2, default=str)
+        filesystem.write_bytes(self.spark, f"{self.folder}/{MANIFEST}", text.encode())
