@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiercast.operators.direct import MODEL_TYPE
 from tiercast.operators.joins import lookup
 from tiercast.operators.updates import latest
-from tiercast.sources.keyed_table import KeyedTable
+from tiercast.sources.keyed_table import BY_STORE, KeyedTable
 from tiercast.sources.schemas import TABLES, ddl
 
 MODEL_KEY = ["learner", "store", "horizon"]
@@ -27,32 +27,44 @@ class LatestTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str], count_as: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        count_as: str,
+        partition: str,
     ):
         self.keys, self.order, self.count_as = keys, order, count_as
-        self.log = KeyedTable(spark, f"{path}/log", [order[-1], *keys], schema)
-        self.current = KeyedTable(spark, f"{path}/current", keys, f"{schema}, {count_as} bigint")
+        self.log = KeyedTable(spark, f"{path}/log", [order[-1], *keys], schema, partition)
+        self.current = KeyedTable(spark, f"{path}/current", keys, f"{schema}, {count_as} bigint", partition)
 
     def apply(self, events: DataFrame) -> None:
         self.log.insert_new(events)
-        logged = self.log.read()
+        logged = self.log.read(touched_by=events)
         if self.current.exists():
             logged = lookup(logged, events.select(*self.keys).distinct(), self.keys, "left_semi")
         self.current.upsert(latest(logged, self.keys, self.order, self.count_as))
 
+    def replace(self, events: DataFrame) -> None:
+        """Start afresh with these distinct events."""
+        self.log.replace(events)
+        self.current.replace(latest(self.log.read(), self.keys, self.order, self.count_as))
+
     def read(self) -> DataFrame:
         return self.current.read()
 
 
 def settings_store(spark: SparkSession, path: str) -> LatestTable:
     """The current best settings per learner, store and horizon. It takes successful ``tuned_params`` rows."""
-    return LatestTable(spark, path, ddl(TABLES["tuned_params"]), MODEL_KEY, SAVE_ORDER, "n_saves")
+    return LatestTable(spark, path, ddl(TABLES["tuned_params"]), MODEL_KEY, SAVE_ORDER, "n_saves", BY_STORE)
 
 
 def model_store(spark: SparkSession, path: str) -> KeyedTable:
     """Fitted models with their settings and feature names, by learner, store and horizon."""
     described = "learner string, store bigint, horizon int, params string, feature_names array<string>"
-    return KeyedTable(spark, path, MODEL_KEY, f"{described}, model {MODEL_TYPE}")
+    return KeyedTable(spark, path, MODEL_KEY, f"{described}, model {MODEL_TYPE}", BY_STORE)
 
 
 def successful(saves: DataFrame) -> DataFrame:

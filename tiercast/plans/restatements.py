@@ -9,7 +9,7 @@ from tiercast.operators import panel, updates
 from tiercast.plans.inputs import Inputs
 from tiercast.session import concurrently
 from tiercast.settings import DEFAULTS, Settings
-from tiercast.sources.keyed_table import KeyedTable
+from tiercast.sources.keyed_table import BY_WEEK, KeyedTable
 from tiercast.sources.outputs import Outputs
 from tiercast.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def merge_sales_updates(
     """Upsert the latest update of each leaf and week into the stored sales history, and return that history."""
     with Outputs(spark, "merge_sales_updates", out_dir) as outputs:
         history, accepted = _open_history(Inputs(spark, data_dir, settings), outputs)
-        history.upsert(updates.history_changes(history.read(), accepted))
+        history.upsert(updates.history_changes(history.read(touched_by=accepted), accepted))
     return history.read().drop("received_at")
 
 
@@ -36,9 +36,9 @@ def refresh_hierarchy_totals(
     with Outputs(spark, "refresh_hierarchy_totals", out_dir) as outputs:
         history, accepted = _open_history(Inputs(spark, data_dir, settings), outputs)
         totals = _open(outputs, "totals", NODE_WEEK, updates.upper_totals(history.read()))
-        history.upsert(updates.history_changes(history.read(), accepted))
-        before = totals.read()
-        after = materialize(updates.changed_totals(before, history.read(), accepted), "changed-totals")
+        history.upsert(updates.history_changes(history.read(touched_by=accepted), accepted))
+        before, merged = totals.read(touched_by=accepted), history.read(touched_by=accepted)
+        after = materialize(updates.changed_totals(before, merged, accepted), "changed-totals")
         totals.upsert(after)
     compared = after.join(before.select(*NODE_WEEK, F.col("y").alias("y_before")), NODE_WEEK, "left")
     return compared.select(*NODE_WEEK, "node_level", "y_before", F.col("y").alias("y_after"), "n_updated")
@@ -58,7 +58,7 @@ def _open_history(inputs: Inputs, outputs: Outputs) -> tuple[KeyedTable, DataFra
 
 
 def _open(outputs: Outputs, name: str, keys: list[str], initial: DataFrame) -> KeyedTable:
-    table = KeyedTable(outputs.spark, outputs.path(name), keys, initial.schema)
+    table = KeyedTable(outputs.spark, outputs.path(name), keys, initial.schema, BY_WEEK)
     if not table.exists():
         table.replace(initial)
     return table

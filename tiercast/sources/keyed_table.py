@@ -3,49 +3,57 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiercast.sources import filesystem
 
-_VERSION_FOLDER = re.compile(r"(?P<number>\d{9})-(?P<kind>snapshot|changes)")
+BY_WEEK = "ds"
+BY_STORE = "pmod(xxhash64(cast(store as bigint)), 32)"
+
+# A snapshot stands for the whole table, and a merged folder for the whole of the partitions in it.
+_VERSION_FOLDER = re.compile(r"(\d{9})-(?:snapshot|merged|changes)")
+_PART = "part"
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot folder followed by folders of changed rows.
+    """A table with one row per key. Each partition is a snapshot, followed by the rows that changed since.
+
+    An upsert writes only its own rows, to a new folder that counts once Spark has marked it with ``_SUCCESS``. Nothing
+    is overwritten, so a write that stops half way leaves the table as it was and never disturbs a reader. A partition
+    that has seen ``max_changes`` upserts gets a new snapshot, and the others are left alone.
 
-    An upsert writes only its own rows, to a new folder that counts once Spark has marked it with
-    ``_SUCCESS``. Nothing is overwritten, so a write that stops half way leaves the table as it was
-    and never disturbs a reader. After ``max_changes`` upserts a new snapshot is written. Keys must
-    not be null, and a table has one writer at a time.
+    ``partition`` is an SQL expression of a number or date that the keys determine, such as the week. Keys must not be
+    null, and a table has one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str, max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        partition: str = "0",
+        max_changes: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition = partition
         self.max_changes = max_changes
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later upserts do not affect the returned DataFrame."""
-        folders = self._live_folders()
-        if not folders:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*columns).limit(0)
-        snapshot, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
-        if not changes:
-            return snapshot
-        changed = self._last_written(changes)
-        return snapshot.join(changed, self.keys, "left_anti").unionByName(changed).select(*self.schema.names)
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, in all partitions or in those ``touched_by`` some rows. Later upserts do not show."""
+        if touched_by is None or not self.exists():
+            return self._read(self._live())
+        return self._read({f"{_PART}={value}" for (value,) in touched_by.select(self._part()).distinct().collect()})
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return bool(self._live())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -53,44 +61,54 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, and leave all other keys untouched."""
-        n_live = len(self._live_folders())
-        self._write(rows, "changes" if n_live else "snapshot")
-        if n_live >= self.max_changes:
-            self.replace(self.read())
+        self._write(rows, "changes")
+        if crowded := [part for part, folders in self._live().items() if len(folders) > self.max_changes]:
+            self._write(self._read(crowded), "merged")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table does not have yet; rows with one key are taken as copies."""
-        self.upsert(rows.dropDuplicates(self.keys).join(self.read(), self.keys, "left_anti"))
+        # The semi-join lets a small batch be broadcast, so that its partitions are only scanned.
+        known = self.read(rows).join(rows, self.keys, "left_semi")
+        self.upsert(rows.dropDuplicates(self.keys).join(known, self.keys, "left_anti"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use, for the owner's retention policy to expire."""
-        live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[-1] and name not in live]
+        live = {folder for folders in self._live().values() for folder in folders}
+        return [f"{self.path}/{name}" for name in self._folders() if name < max(live, default="") and name not in live]
+
+    def _part(self) -> Column:
+        return F.expr(self.partition).cast("string").alias(_PART)
+
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        live = self._live()
+        paths = [[f"{self.path}/{name}/{part}" for name in live[part]] for part in live if part in parts]
+        if not paths:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*columns).limit(0)
+        snapshots = self.spark.read.schema(self.schema).parquet(*(own[0] for own in paths))
+        if not (later := [path for own in paths for path in own[1:]]):
+            return snapshots
+        latest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path").alias("row")
+        changed = self.spark.read.schema(self.schema).parquet(*later).groupBy(*self.keys).agg(latest).select("row.*")
+        return snapshots.join(changed, self.keys, "left_anti").unionByName(changed).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(_VERSION_FOLDER.match(name)["number"]) for name in self._folders()), default=0) + 1
+        number = max((int(_VERSION_FOLDER.match(name)[1]) for name in self._folders()), default=0) + 1
         typed = rows.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = typed.select("*", self._part()).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:09d}-{kind}")
 
     def _folders(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if _VERSION_FOLDER.fullmatch(name)]
 
-    def _live_folders(self) -> list[str]:
-        """The latest finished snapshot and the finished changes after it, oldest first."""
-        live: list[str] = []
-        for name in reversed(self._folders()):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
+    def _live(self) -> dict[str, list[str]]:
+        """Per partition, the finished folders that make it up, oldest first."""
+        live: dict[str, list[str]] = {}
+        for folder in self._folders():
+            names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+            if "_SUCCESS" in names:
+                live = {} if folder.endswith("snapshot") else live
+                for part in (name for name in names if name.startswith(f"{_PART}=")):
+                    live[part] = [*live.get(part, []), folder] if folder.endswith("changes") else [folder]
         return live
-
-    def _last_written(self, changes: Sequence[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        stacked = changes[0].withColumn("_version", F.lit(0))
-        for version, rows in enumerate(changes[1:], start=1):
-            stacked = stacked.union(rows.withColumn("_version", F.lit(version)))
-        latest = F.max_by(F.struct(*self.schema.names), "_version")
-        return stacked.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")

@@ -1,4 +1,4 @@
-"""Each leaf's recent activity, advanced batch by batch in a state of bounded size."""
+"""Each leaf's recent activity, in a state of bounded size that changes only when the leaf gets rows."""
 
 from __future__ import annotations
 
@@ -10,38 +10,47 @@ from tiercast.operators.fallback import is_stale
 from tiercast.operators.hierarchy import CHAIN
 from tiercast.operators.panel import calendar_of, with_dates
 
-STATUS_SCHEMA = (
-    "store bigint, dept bigint, as_of date, last_ds date, recent_rows bigint, eligible boolean, stale boolean, "
-    "recent_days array<struct<ds: date, n: bigint>>, batch_id bigint"
-)
-
-
-def advance(status: DataFrame, rows: DataFrame, batch_id: int, rule: Eligibility) -> DataFrame:
-    """The status of every leaf after the raw sales ``rows`` of a batch, judged at ``as_of``, the latest date so far.
-
-    ``as_of`` never moves back, so only the row counts of the days in its window, ``recent_days``, are carried
-    on. A batch that ``status`` already includes is not counted again.
-    """
-    leaf = CHAIN.keys
-    applied, as_of = status.agg(F.max("batch_id"), F.max("as_of")).first()
-    if applied is not None and applied >= batch_id:
-        return status
-    as_of = F.lit(calendar_of(rows).agg(F.greatest(F.max("ds"), F.lit(as_of))).first()[0]).cast("date")
-
-    carried = status.select(*leaf, "last_ds", F.inline_outer("recent_days"))
-    arrived = with_dates(rows).select(*leaf, F.col("ds").alias("last_ds"), "ds", F.lit(1).alias("n"))
-    recent_day = F.when(F.datediff(as_of, "ds") < rule.days, F.col("ds"))
-    is_recent = F.col("ds").isNotNull()
-    leaves = (
-        carried.union(arrived)
-        .groupBy(*leaf, recent_day.alias("ds"))
+STATE_SCHEMA = "store long, dept long, last_ds date, recent_days array<struct<ds: date, n: long>>, batch_id long"
+
+
+def of_batch(rows: DataFrame, batch_id: int, rule: Eligibility) -> DataFrame:
+    """The state that the raw sales ``rows`` of one batch would give their leaves on their own."""
+    newest = F.lit(calendar_of(rows).agg(F.max("ds")).first()[0]).cast("date")
+    arrived = with_dates(rows).select(*CHAIN.keys, F.col("ds").alias("last_ds"), "ds", F.lit(1).alias("n"))
+    return _counted(arrived.withColumn("newest", newest), rule).withColumn("batch_id", F.lit(batch_id))
+
+
+def advance(state: DataFrame, batch: DataFrame, rule: Eligibility) -> DataFrame:
+    """The new state of the leaves in ``batch``, a result of ``of_batch``. A batch is not counted a second time."""
+    leaf = list(CHAIN.keys)
+    before = state.join(batch, leaf, "left_semi").select(*leaf, F.struct("*").alias("before"))
+    pending = batch.join(before, leaf, "left").where("before is null or before.batch_id < batch_id")
+    last_ds = F.greatest("last_ds", "before.last_ds")
+    days = F.inline_outer(F.concat("recent_days", F.coalesce("before.recent_days", F.array())))
+    merged = pending.select(*leaf, "batch_id", last_ds.alias("last_ds"), last_ds.alias("newest"), days)
+    return _counted(merged, rule, "batch_id")
+
+
+def verdicts(state: DataFrame, rule: Eligibility) -> DataFrame:
+    """Whether each leaf is ``eligible`` or ``stale`` at ``as_of``, the latest date of any leaf."""
+    as_of, recent_rows = F.col("as_of"), F.col("recent_rows")
+    recent = F.filter("recent_days", lambda day: F.datediff(as_of, day["ds"]) < rule.days)
+    counted = state.withColumn("as_of", state.agg(F.max("last_ds")).scalar()).withColumn(
+        "recent_rows", F.aggregate(recent, F.lit(0).cast("bigint"), lambda so_far, day: so_far + day["n"])
+    )
+    judged = (recent_rows >= rule.min_rows).alias("eligible"), is_stale(F.col("last_ds"), as_of).alias("stale")
+    return counted.select(*CHAIN.keys, as_of, "last_ds", recent_rows, *judged)
+
+
+def _counted(days: DataFrame, rule: Eligibility, *carried: str) -> DataFrame:
+    """Sum ``n`` per leaf and day. The latest date never moves back, so days too long before ``newest`` can go."""
+    recent_day = F.when(F.datediff("newest", "ds") < rule.days, F.col("ds"))
+    return (
+        days.groupBy(*CHAIN.keys, *carried, recent_day.alias("ds"))
         .agg(F.max("last_ds").alias("last_ds"), F.sum("n").alias("n"))
-        .groupBy(*leaf)
+        .groupBy(*CHAIN.keys, *carried)
         .agg(
             F.max("last_ds").alias("last_ds"),
-            F.sum(F.when(is_recent, F.col("n")).otherwise(0)).alias("recent_rows"),
-            F.collect_list(F.when(is_recent, F.struct("ds", "n"))).alias("recent_days"),
+            F.collect_list(F.when(F.col("ds").isNotNull(), F.struct("ds", "n"))).alias("recent_days"),
         )
     )
-    verdicts = {"eligible": F.col("recent_rows") >= rule.min_rows, "stale": is_stale(F.col("last_ds"), as_of)}
-    return leaves.withColumns({"as_of": as_of, **verdicts, "batch_id": F.lit(batch_id)})

@@ -16,7 +16,7 @@ from tiercast.operators.updates import ARRIVAL_ORDER, LEAF_WEEK
 from tiercast.plans.inputs import LEAF, STORE, Inputs, eligibility
 from tiercast.session import concurrently
 from tiercast.settings import DEFAULTS, Settings
-from tiercast.sources.keyed_table import KeyedTable
+from tiercast.sources.keyed_table import BY_STORE, BY_WEEK, KeyedTable
 from tiercast.sources.outputs import Outputs
 from tiercast.sources.schemas import TABLES, ddl
 from tiercast.sources.scratch import materialize
@@ -41,8 +41,8 @@ def stream_enrich_sales(
         return panel.enrich_sales(sales, store_weeks).select("update_id", *panel.PANEL_COLUMNS)
 
     with Outputs(spark, "stream_enrich_sales", out_dir) as outputs:
-        table = KeyedTable(spark, outputs.path("enriched_sales"), ["update_id"], enriched(updates).schema)
-        _take_in_updates(updates, outputs, lambda batch: table.insert_new(enriched(batch)))
+        table = KeyedTable(spark, outputs.path("enriched_sales"), ["update_id"], enriched(updates).schema, BY_WEEK)
+        _take_in_updates(updates, outputs, lambda batch: table.insert_new(materialize(enriched(batch), "batch")))
     return table.read()
 
 
@@ -53,7 +53,8 @@ def stream_upsert_sales(
     updates = arriving(Inputs(spark, data_dir, settings), "sales_updates")
     schema = ddl(dict(panel.clean_sales(updates).dtypes))
     with Outputs(spark, "stream_upsert_sales", out_dir) as outputs:
-        table = LatestTable(spark, outputs.path("latest_sales"), schema, LEAF_WEEK, ARRIVAL_ORDER, "n_updates")
+        path = outputs.path("latest_sales")
+        table = LatestTable(spark, path, schema, LEAF_WEEK, ARRIVAL_ORDER, "n_updates", BY_WEEK)
         _take_in_updates(updates, outputs, lambda batch: table.apply(panel.clean_sales(batch)))
     return table.read().select(*LEAF_WEEK, "update_id", "y", "n_updates")
 
@@ -65,7 +66,7 @@ def stream_hierarchy_rollup(
     nodes = STORES_AND_TOTAL.series(_arriving_sales(Inputs(spark, data_dir, settings)))
     changed = nodes.select(STORES_AND_TOTAL.unique_id(), "ds", STORES_AND_TOTAL.node_level(), "y", "n_rows")
     with Outputs(spark, "stream_hierarchy_rollup", out_dir) as outputs:
-        totals = KeyedTable(spark, outputs.path("totals"), ["unique_id", "ds"], changed.schema)
+        totals = KeyedTable(spark, outputs.path("totals"), ["unique_id", "ds"], changed.schema, BY_WEEK)
         catch_up(changed, outputs, lambda batch, _: totals.upsert(batch))
     return totals.read()
 
@@ -85,9 +86,9 @@ def stream_forecast_accuracy(
         scores.upsert(weeks.groupBy(*scores.keys).agg(*error_measures()).withColumnRenamed("n", "n_weeks"))
 
     with Outputs(spark, "stream_forecast_accuracy", out_dir) as outputs:
-        weekly = KeyedTable(spark, outputs.path("weekly_sales"), STORE_WEEK, changed.schema)
+        weekly = KeyedTable(spark, outputs.path("weekly_sales"), STORE_WEEK, changed.schema, BY_STORE)
         schema = "round_date date, store bigint, n_weeks bigint, wmape double, rmse_k double"
-        scores = KeyedTable(spark, outputs.path("scores"), ["round_date", *STORE], schema)
+        scores = KeyedTable(spark, outputs.path("scores"), ["round_date", *STORE], schema, BY_STORE)
         catch_up(changed, outputs, computed_once(rescore))
     return scores.read()
 
@@ -106,9 +107,9 @@ def stream_smoothing_forecast(
         forecasts.upsert(smooth(series, STORE, settings.season_length, settings.horizon, SMOOTHING_GAINS))
 
     with Outputs(spark, "stream_smoothing_forecast", out_dir) as outputs:
-        weekly = KeyedTable(spark, outputs.path("weekly_sales"), STORE_WEEK, changed.schema)
+        weekly = KeyedTable(spark, outputs.path("weekly_sales"), STORE_WEEK, changed.schema, BY_STORE)
         schema = "store bigint, horizon int, ds date, yhat double"
-        forecasts = KeyedTable(spark, outputs.path("forecasts"), [*STORE, "horizon"], schema)
+        forecasts = KeyedTable(spark, outputs.path("forecasts"), [*STORE, "horizon"], schema, BY_STORE)
         catch_up(changed, outputs, computed_once(roll_forward))
     return forecasts.read()
 
@@ -118,14 +119,16 @@ def stream_series_eligibility(
 ) -> DataFrame:
     """Track which leaves are eligible for the next forecast run and which have gone stale."""
     sales = arriving(Inputs(spark, data_dir, settings), "dept_sales").select(*LEAF, "week_end")
+    rule = eligibility(settings)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        status.replace(activity.advance(status.read(), batch, batch_id, eligibility(settings)))
+        leaves = materialize(activity.of_batch(batch, batch_id, rule), "batch")
+        state.upsert(activity.advance(state.read(touched_by=leaves), leaves, rule))
 
     with Outputs(spark, "stream_series_eligibility", out_dir) as outputs:
-        status = KeyedTable(spark, outputs.path("leaf_status"), LEAF, activity.STATUS_SCHEMA)
+        state = KeyedTable(spark, outputs.path("leaf_activity"), LEAF, activity.STATE_SCHEMA, BY_STORE)
         catch_up(sales, outputs, advance)
-    return status.read().drop("recent_days", "batch_id")
+    return activity.verdicts(state.read(), rule)
 
 
 def _arriving_sales(inputs: Inputs) -> DataFrame:
@@ -145,4 +148,4 @@ def _take_in_updates(updates: DataFrame, outputs: Outputs, accept: Callable[[Dat
 def _upsert_weeks(weekly: KeyedTable, changed: DataFrame) -> DataFrame:
     """Store changed weekly sums, and return all weeks of the stores that they belong to."""
     weekly.upsert(changed)
-    return weekly.read().join(changed.select(*STORE).distinct(), list(STORE), "left_semi")
+    return weekly.read(touched_by=changed).join(changed.select(*STORE).distinct(), list(STORE), "left_semi")
