@@ -1,4 +1,4 @@
-"""The weekly calendar. Weeks end on Friday."""
+"""The weekly calendar. A week goes by the date of its last day."""
 
 from __future__ import annotations
 
@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 DAYS_PER_WEEK = 7
 WEEK_END_DAY = "FRI"
+DAY_FIRST_FORMAT = "d/M/yyyy"
 
 _DAY_FIRST_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-_DAY_FIRST_FORMAT = "d/M/yyyy"
 
 
 def parse_day_first(text: Column) -> Column:
     """The day that ``text`` names as day/month/year with nothing around it, otherwise null."""
-    return F.when(text.rlike(_DAY_FIRST_PATTERN), F.try_to_date(text, _DAY_FIRST_FORMAT))
+    return F.when(text.rlike(_DAY_FIRST_PATTERN), F.try_to_date(text, DAY_FIRST_FORMAT))
+
+
+def week_of(day: Column, week_end: str = WEEK_END_DAY) -> Column:
+    """The first week end on or after ``day``."""
+    return F.next_day(F.date_sub(day, 1), week_end)
 
 
 def weeks_after(start: Column, weeks: Column) -> Column:
@@ -29,9 +34,9 @@ def weeks_between(start: Column, end: Column) -> Column:
     return F.floor(F.datediff(end, start) / DAYS_PER_WEEK).cast("int")
 
 
-def forecast_week(origin: Column | date, horizon: Column) -> Column:
+def forecast_week(origin: Column | date, horizon: Column, week_end: str = WEEK_END_DAY) -> Column:
     """The week that ``horizon`` forecasts. Horizon 1 is the first week end after the origin."""
-    return weeks_after(F.next_day(F.lit(origin), WEEK_END_DAY), horizon - 1)
+    return weeks_after(F.next_day(F.lit(origin), week_end), horizon - 1)
 
 
 def each_horizon(horizon: int) -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import each_horizon, forecast_week
+from tiercast.functions.dates import WEEK_END_DAY, each_horizon, forecast_week
 from tiercast.functions.numeric import array_mean, non_negative
 from tiercast.kernels.autoregression import dickey_fuller, recursive_forecast
 from tiercast.operators.dense import values_up_to
@@ -24,7 +24,9 @@ def stationarity(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_series(packed, dickey_fuller, ["y"], "used_lag int, adf_stat double, p_value double", keep=[*keys, "n"])
 
 
-def forecast_recursively(dense: DataFrame, keys: Sequence[str], origin: date, lags: int, horizon: int) -> DataFrame:
+def forecast_recursively(
+    dense: DataFrame, keys: Sequence[str], origin: date, lags: int, horizon: int, week_end: str = WEEK_END_DAY
+) -> DataFrame:
     """Iterate a one-step autoregression per dense series. One that cannot be ``fitted`` repeats its mean."""
     known = dense.select(*keys, values_up_to(origin).alias("y"))
     paths = map_series(
@@ -38,7 +40,7 @@ def forecast_recursively(dense: DataFrame, keys: Sequence[str], origin: date, la
     return paths.withColumn("horizon", each_horizon(horizon)).select(
         *keys,
         step,
-        forecast_week(origin, step).alias("ds"),
+        forecast_week(origin, step, week_end).alias("ds"),
         F.col("path").isNotNull().alias("fitted"),
         non_negative(F.coalesce(F.get("path", step - 1), "mean_y")).alias("yhat"),
     )

@@ -32,7 +32,11 @@ def dense_series(rows: DataFrame, keys: Sequence[str], calendar: DataFrame) -> D
 
     ``y`` averages the non-null values of a date and is 0 where there are none, also before a series starts.
     """
-    weekly = rows.groupBy(*keys, "ds").agg(stable_mean(F.col("y")).alias("y"))
+    return fill_calendar(rows.groupBy(*keys, "ds").agg(stable_mean(F.col("y")).alias("y")), keys, calendar)
+
+
+def fill_calendar(weekly: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+    """``dense_series`` for a table that has one row per series and date already."""
     filled = {"is_filled": F.transform("y", F.isnull), "y": F.transform("y", or_zero)}
     return on_calendar(weekly, keys, ["y"], calendar).withColumns(filled)
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import each_horizon, forecast_week, weeks_between
+from tiercast.functions.dates import WEEK_END_DAY, each_horizon, forecast_week, weeks_between
 from tiercast.functions.numeric import array_mean
 from tiercast.operators.dense import value_at, values_up_to
 from tiercast.operators.series import pack
@@ -25,7 +25,9 @@ def is_stale(last_ds: Column, origin: Column) -> Column:
     return weeks_between(last_ds, origin) > MAX_IDLE_WEEKS
 
 
-def apply_fallback_rules(series: DataFrame, keys: Sequence[str], origin: date, horizon: int) -> DataFrame:
+def apply_fallback_rules(
+    series: DataFrame, keys: Sequence[str], origin: date, horizon: int, week_end: str = WEEK_END_DAY
+) -> DataFrame:
     """Per series and horizon: the first ``rule_name`` that fits its ``n`` rows up to ``origin``, and its ``yhat``.
 
     A series that no rule catches gets ``MODEL_RULE`` and no forecast. ``y`` is the actual at ``ds``.
@@ -55,6 +57,6 @@ def apply_fallback_rules(series: DataFrame, keys: Sequence[str], origin: date, h
         F.when(applies, F.struct(F.lit(name).alias("rule_name"), yhat.alias("yhat")))
         for name, (applies, yhat) in rules.items()
     )
-    week = forecast_week(origin, step)
+    week = forecast_week(origin, step, week_end)
     decided = summary.withColumn("horizon", each_horizon(horizon)).withColumn("outcome", F.coalesce(*outcomes))
     return decided.select(*keys, step, week.alias("ds"), n.cast("bigint"), "outcome.*", value_at(week).alias("y"))

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.dates import each_horizon, forecast_week
+from tiercast.functions.dates import WEEK_END_DAY, each_horizon, forecast_week
 from tiercast.functions.numeric import CONSTANT_TOLERANCE, array_mean
 from tiercast.kernels.correlation import lags_in_band
 from tiercast.operators.dense import values_up_to
@@ -32,6 +32,7 @@ class LagSpec:
     corr_limit: float = 0.3
     corr_ceiling: float = 0.9
     season_length: int | None = 52
+    week_end: str = WEEK_END_DAY
 
     @property
     def sources(self) -> list[str]:
@@ -133,7 +134,7 @@ def designs(series: DataFrame, keys: Sequence[str], spec: LagSpec, origin: date)
     is_constant = F.array_max(y) - F.array_min(y) <= CONSTANT_TOLERANCE
     return select_lags(series, keys, spec, origin).withColumns(
         {
-            "ds": forecast_week(origin, F.col("horizon")),
+            "ds": forecast_week(origin, F.col("horizon"), spec.week_end),
             "n_train": F.greatest(n - warm_up_rows(spec.lags), F.lit(0)),
             "mean_y": F.when(is_constant, F.get(y, 0)).otherwise(array_mean(y)),
             "is_constant": is_constant,

@@ -18,23 +18,23 @@ SIZE_CLASSES = {"A": 3.0, "B": 2.0}
 SMALLEST_SIZE_CLASS = 1.0
 
 
-def with_dates(raw: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def with_dates(raw: DataFrame, keep_invalid: bool = False, spellings: DataFrame | None = None) -> DataFrame:
     """Replace the text ``week_end`` by the date ``ds``. Rows with an invalid date are left out, or kept with null.
 
     Parsing costs several times as much as scanning, and a table repeats a few hundred spellings. A
     batch is therefore joined with its distinct valid spellings; a calendar day has at most four, which
-    bounds the broadcast.
+    bounds the broadcast. A smaller table that has all the ``spellings`` saves the scan for them.
     """
     if not raw.isStreaming:
         how = "left" if keep_invalid else "inner"
-        return raw.join(F.broadcast(_valid_spellings(raw)), "week_end", how).drop("week_end")
+        return raw.join(F.broadcast(_valid_spellings(spellings or raw)), "week_end", how).drop("week_end")
     dated = raw.withColumn("ds", parse_day_first(F.col("week_end"))) if keep_invalid else _parsed(raw)
     return dated.drop("week_end")
 
 
-def without_dates(raw: DataFrame) -> DataFrame:
+def without_dates(raw: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """The rows that ``with_dates`` leaves out."""
-    return raw.join(F.broadcast(_valid_spellings(raw)), "week_end", "left_anti").select(*raw.columns)
+    return raw.join(F.broadcast(_valid_spellings(spellings or raw)), "week_end", "left_anti").select(*raw.columns)
 
 
 def calendar_of(raw: DataFrame) -> DataFrame:
@@ -52,9 +52,10 @@ def _parsed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ds", day).where(F.col("ds").isNotNull())
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """Validly dated sales rows with ``y``: the amount, where net returns count as 0 and nulls stay."""
-    return with_dates(raw).withColumn("y", non_negative(F.col("weekly_sales"))).drop("weekly_sales", "is_holiday")
+    dated = with_dates(raw, spellings=spellings)
+    return dated.withColumn("y", non_negative(F.col("weekly_sales"))).drop("weekly_sales", "is_holiday")
 
 
 def sum_by_week(sales: DataFrame, *keys: str) -> DataFrame:
@@ -62,6 +63,12 @@ def sum_by_week(sales: DataFrame, *keys: str) -> DataFrame:
     return sales.groupBy(*keys, "ds").agg(total(F.col("y")).alias("y"))
 
 
+def count_by_week(sales: DataFrame, *keys: str) -> DataFrame:
+    """``sum_by_week`` that also says how many rows, ``n_rows``, and how many amounts, ``n_values``, it summed."""
+    counts = F.count("*").alias("n_rows"), F.count("y").alias("n_values")
+    return sales.groupBy(*keys, "ds").agg(total(F.col("y")).alias("y"), *counts)
+
+
 def clean_covariates(raw: DataFrame) -> DataFrame:
     """One row of covariates per store and week. No markdown means no spending, and no flag no holiday."""
     weekly = with_dates(raw).dropDuplicates(["store", "ds"]).fillna(0.0, list(MARKDOWNS))

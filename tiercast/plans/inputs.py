@@ -8,9 +8,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.functions.numeric import stable_sum
+from tiercast.functions.numeric import stable_sum, total
 from tiercast.operators import panel
-from tiercast.operators.dense import dense_series
+from tiercast.operators.dense import dense_series, fill_calendar
 from tiercast.operators.eligibility import Eligibility
 from tiercast.operators.features import LagSpec, designs
 from tiercast.operators.hierarchy import CHAIN
@@ -22,28 +22,21 @@ from tiercast.sources.inbox import read_lines
 from tiercast.sources.outputs import Outputs
 from tiercast.sources.result_files import read_flat_result_files
 from tiercast.sources.schemas import COVARIATES
+from tiercast.sources.scratch import materialize
 from tiercast.sources.tables import locate_table, read_table
 
 STORE = ("store",)
 LEAF = CHAIN.keys
 FORECAST_WEEK = ("round_date", "ds")
 
-_DATED_INPUTS = ("dept_sales", "store_features")
-
-# These inputs can also be given as ``folder:<path>``: delivered files, result files, or a backtest's saved settings.
+# Three inputs can also be given as ``folder:<path>``: delivered files, result files, or a backtest's saved settings.
 FOLDER_PREFIX = "folder:"
-_FOLDER_READERS = {
-    "inbox_lines": read_lines,
-    "run_results": read_flat_result_files,
-    "tuned_params": lambda spark, path: settings_store(spark, path).log.read(),
-}
 
 
 def lag_spec(settings: Settings) -> LagSpec:
     season_length = settings.season_length if settings.use_components else None
-    return LagSpec(
-        COVARIATES, settings.horizon, settings.lags, settings.corr_limit, settings.corr_ceiling, season_length
-    )
+    band = settings.corr_limit, settings.corr_ceiling
+    return LagSpec(COVARIATES, settings.horizon, settings.lags, *band, season_length, settings.week_end_day)
 
 
 def eligibility(settings: Settings) -> Eligibility:
@@ -65,22 +58,35 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """An input as delivered."""
         if name not in self._tables:
-            location = self.location(name)
+            location, headings = self.location(name), self.settings.headings
             if location.startswith(FOLDER_PREFIX):
-                self._tables[name] = _FOLDER_READERS[name](self.spark, location.removeprefix(FOLDER_PREFIX))
+                read_folder = {
+                    "inbox_lines": read_lines,
+                    "run_results": partial(read_flat_result_files, renamed=headings),
+                    "tuned_params": lambda spark, path: settings_store(spark, path).log.read(),
+                }[name]
+                self._tables[name] = read_folder(self.spark, location.removeprefix(FOLDER_PREFIX))
             else:
-                self._tables[name] = read_table(self.spark, name, location)
+                self._tables[name] = read_table(self.spark, name, location, headings)
         return self._tables[name]
 
     def set_aside_undated(self, outputs: Outputs) -> None:
         """Store and count the sales and feature rows that have no valid date."""
-        undated = {f"rejected_{name}": panel.without_dates(self.table(name)) for name in _DATED_INPUTS}
+        undated = {
+            "rejected_dept_sales": panel.without_dates(self.table("dept_sales"), self.spellings),
+            "rejected_store_features": panel.without_dates(self.table("store_features")),
+        }
         concurrently(self.spark, *(partial(outputs.set_aside, name, rows) for name, rows in undated.items()))
 
+    @cached_property
+    def spellings(self) -> DataFrame:
+        """A table with every ``week_end`` text of the sales."""
+        return self.table("dept_sales")
+
     @cached_property
     def sales(self) -> DataFrame:
         """``store, dept, ds, y`` for every validly dated sales row."""
-        return panel.clean_sales(self.table("dept_sales"))
+        return panel.clean_sales(self.table("dept_sales"), self.spellings)
 
     @cached_property
     def training_sales(self) -> DataFrame:
@@ -89,7 +95,7 @@ class Inputs:
     @cached_property
     def calendar(self) -> DataFrame:
         """The dates on which anything was reported."""
-        return panel.calendar_of(self.table("dept_sales"))
+        return panel.calendar_of(self.spellings)
 
     @cached_property
     def covariates(self) -> DataFrame:
@@ -148,3 +154,31 @@ class Inputs:
         """The stored forecasts ``yhat`` of each level, from the total down."""
         leaves = self.leaf_forecasts.select(*LEAF, *FORECAST_WEEK, "yhat")
         return [self.total_forecasts, self.store_forecasts, leaves]
+
+
+class CountedInputs(Inputs):
+    """For jobs of several actions: one narrow scan counts the sales by date text and by store, and that is stored."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+        super().__init__(spark, data_dir, settings)
+        by_either = self.table("dept_sales").groupingSets([["week_end"], ["store"]], "week_end", "store")
+        counts = materialize(by_either.agg(F.count("*").alias("n_rows")), "sales-counts")
+        self.spellings = counts.where(F.col("store").isNull())
+        self.store_counts = counts.where(F.col("store").isNotNull())
+
+
+class LeafWeeks:
+    """Sales summed once per leaf and week and stored, with the views of ``Inputs`` that follow from those sums."""
+
+    def __init__(self, sales: DataFrame, settings: Settings):
+        self.settings = settings
+        self.sums = materialize(panel.count_by_week(sales, *LEAF), "leaf-weeks")
+
+    @property
+    def dense_leaves(self) -> DataFrame:
+        means = self.sums.withColumn("y", F.try_divide("y", "n_values"))
+        return fill_calendar(means, LEAF, self.sums.select("ds").distinct())
+
+    def node_series_on(self, *dates: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("n_rows", "n_values"))
+        return CHAIN.rollup(on_dates(self.sums, *dates), ["ds"], total(F.col("y")).alias("y"), *counts)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercast.operators import panel
 from tiercast.operators.dense import split_name, unpack_dense
 from tiercast.operators.joins import dominant_keys
-from tiercast.plans.inputs import LEAF, Inputs
+from tiercast.plans.inputs import LEAF, CountedInputs, Inputs
 from tiercast.session import concurrently
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
@@ -20,8 +20,8 @@ def prepare_panel(
 
     Rows with invalid dates are set aside and counted.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    dominant_stores = dominant_keys(inputs.table("dept_sales"), "store")
+    inputs = CountedInputs(spark, data_dir, settings)
+    dominant_stores = dominant_keys(inputs.store_counts, "store")
     rows = panel.enrich_sales(inputs.sales, inputs.store_weeks, dominant_stores).select(*panel.PANEL_COLUMNS)
     with Outputs(spark, "prepare_panel", out_dir) as outputs:
         stored, _ = concurrently(spark, lambda: outputs.table("panel", rows), lambda: inputs.set_aside_undated(outputs))

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.metrics import wmape
 from tiercast.functions.numeric import non_negative
-from tiercast.operators.accuracy import scorecard, with_actuals
+from tiercast.operators.accuracy import POOLED, score_methods, scorecard, with_actuals
 from tiercast.operators.eligibility import Eligibility
 from tiercast.operators.hierarchy import CHAIN
 from tiercast.operators.joins import lookup
 from tiercast.operators.reconcile import clip_coherently, reconcile, reconcile_levels, standard_methods
-from tiercast.plans.inputs import FORECAST_WEEK, LEAF, STORE, Inputs, eligibility
+from tiercast.plans.inputs import FORECAST_WEEK, LEAF, STORE, Inputs, LeafWeeks, eligibility
 from tiercast.session import concurrently
 from tiercast.settings import DEFAULTS, Settings
 from tiercast.sources.outputs import Outputs
@@ -23,6 +24,9 @@ from tiercast.sources.scratch import materialize
 METHODS = standard_methods(CHAIN, middle_level="store")
 FORECAST_COLUMNS = ("base", *METHODS)
 
+# Errors within this share of the least one count as equal.
+_TIE = 1e-9
+
 
 def reconcile_all(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
@@ -44,6 +48,33 @@ def reconciliation_scorecard(
         return write_scorecard(nodes, outputs)
 
 
+def publish_best_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the future forecast of the method with the least pooled backtest RMSE, with each node's backtest WMAPE.
+
+    Ties go to the first name, and the unreconciled base is never adopted. Without a scored week there is no choice and
+    no forecast. ``published`` has a folder per origin, which publishing that origin again replaces.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    backtest_origin, origin = settings.stored_backtest_origin, settings.stored_future_origin
+    forecasts = inputs.level_forecasts
+    nodes = _published(forecasts, _series_around(inputs, forecasts[-1]), eligibility(settings), backtest_origin)
+    nodes = materialize(nodes, "reconciled")
+    scored = nodes.where((F.col("round_date") == F.lit(backtest_origin)) & F.col("y").isNotNull())
+    errors = score_methods(scored, list(METHODS)).where(F.col("node_level") == POOLED).drop("node_level")
+    rmse = dict(errors.select("method", "rmse_k").collect())
+    best = min((method for method in rmse if rmse[method] <= min(rmse.values()) * (1 + _TIE)), default=min(METHODS))
+
+    own_errors = scored.groupBy("unique_id").agg(wmape(F.col("y"), F.col(best)).alias("backtest_wmape"))
+    future = nodes.where((F.col("round_date") == F.lit(origin)) & bool(rmse)).join(own_errors, "unique_id", "left")
+    adopted = F.lit(best).alias("method"), F.col(best).alias("yhat")
+    published = future.select("round_date", "unique_id", "ds", "node_level", *adopted, "backtest_wmape")
+    with Outputs(spark, "publish_best_forecast", out_dir) as outputs:
+        outputs.csv(f"method_errors/{origin}", errors.withColumn("adopted", F.col("method") == best))
+        return outputs.table(f"published/{origin}", published)
+
+
 def stack_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stack the stored forecasts of the three levels under path ids, as they are."""
     return _by_node(CHAIN.stack(Inputs(spark, data_dir, settings).level_forecasts), "yhat")
@@ -66,7 +97,8 @@ def attach_ancestors(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Put beside each leaf forecast those of its store and of the total for the same week."""
     totals, stores, leaves = Inputs(spark, data_dir, settings).level_forecasts
     with_store = lookup(leaves, stores.withColumnRenamed("yhat", "store_yhat"), [*STORE, *FORECAST_WEEK])
-    with_both = lookup(with_store, totals.withColumnRenamed("yhat", "total_yhat"), FORECAST_WEEK)
+    # The summed totals have one row per origin and week, so the calendar bounds their broadcast.
+    with_both = with_store.join(F.broadcast(totals.withColumnRenamed("yhat", "total_yhat")), [*FORECAST_WEEK], "left")
     return with_both.select(
         "round_date", CHAIN.unique_id(), "ds", CHAIN.parent_id(), "yhat", "store_yhat", "total_yhat"
     )
@@ -112,7 +144,7 @@ def reconcile_and_clip(forecasts: Sequence[DataFrame], by: Sequence[str]) -> Dat
 
 
 def write_reconciled(
-    inputs: Inputs, forecasts: Sequence[DataFrame], backtest_origin: date, outputs: Outputs
+    inputs: Inputs | LeafWeeks, forecasts: Sequence[DataFrame], backtest_origin: date, outputs: Outputs
 ) -> DataFrame:
     """Write ``reconciled_backtest``, ``reconciled_future`` and ``node_counts``; return the first two together."""
     rule = eligibility(inputs.settings)
@@ -132,7 +164,7 @@ def write_scorecard(backtest: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.csv("scorecard", scorecard(backtest, FORECAST_COLUMNS, CHAIN.levels))
 
 
-def _series_around(inputs: Inputs, forecasts: DataFrame) -> DataFrame:
+def _series_around(inputs: Inputs | LeafWeeks, forecasts: DataFrame) -> DataFrame:
     """The nodes' sales in the forecast weeks and the recent weeks before them, from one pass over the sales."""
     days = F.explode(F.array_append(eligibility(inputs.settings).recent_days(), F.col("ds")))
     dates = forecasts.select(*FORECAST_WEEK).distinct().select(days.alias("ds"))

@@ -128,3 +128,19 @@ STACK_LEVELS_SQL = f"""
 WITH {FORECASTS}
 SELECT {_NODE}, yhat FROM (FROM leaf_rows UNION ALL BY NAME FROM store_rows UNION ALL BY NAME FROM total_rows)
 """
+
+PUBLISH_BEST_FORECAST_SQL = f"""
+WITH by_method AS (
+    UNPIVOT ({RECONCILE_ALL_SQL}) ON bottom_up, top_down, middle_out, mint_ols, mint_wls_struct
+    INTO NAME method VALUE yhat
+),
+scored AS (FROM by_method WHERE round_date = DATE '2012-08-03' AND y IS NOT NULL),
+errors AS (SELECT method, sqrt(avg((y - yhat) ^ 2)) AS rmse FROM scored GROUP BY method),
+own AS (
+    SELECT method, unique_id, sum(abs(y - yhat)) / nullif(sum(abs(y)), 0) AS backtest_wmape FROM scored GROUP BY ALL
+)
+SELECT round_date, unique_id, ds, node_level, method, yhat, backtest_wmape
+FROM by_method LEFT JOIN own USING (method, unique_id)
+WHERE round_date = DATE '2012-09-28'
+    AND method = (SELECT min(method) FROM errors WHERE rmse <= (SELECT min(rmse) FROM errors) * (1 + 1e-9))
+"""

@@ -51,7 +51,7 @@ def ratio_split_date(spark: SparkSession, data_dir: str, settings: Settings = DE
 def future_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the weeks to forecast for every node from both origins, with the history it has there."""
     sales = Inputs(spark, data_dir, settings).sales
-    weeks = history.weeks_to_forecast(sales, CHAIN, settings.origins, settings.horizon)
+    weeks = history.weeks_to_forecast(sales, CHAIN, settings.origins, settings.horizon, settings.week_end_day)
     return weeks.select("round_date", CHAIN.unique_id(), "horizon", "ds", "n_history", "last_ds")
 
 

@@ -2,34 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.sources.schemas import TABLES, ddl
+from tiercast.operators.joins import lookup
+from tiercast.sources.schemas import LEARNER_CODES, TABLES, ddl
 
 # Only files with this in their name hold cross-validated runs.
 NAME_TAG = "CV"
 
+_HEADINGS = {
+    "date": "ds",
+    "y": "weekly_sales",
+    **{f"yhat_{code.lower()}": f"prediction_{code.lower()}" for code in LEARNER_CODES},
+}
+_REQUIRED = ("store", "horizon", "weekly_sales")
+_OUTSIDE_QUOTES = '(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+
 
 def write_result_files(results: DataFrame, folder: str) -> None:
-    """Lay ``run_results`` rows out as headed CSV, one subfolder per file name.
+    """Lay result rows out as headed CSV, one subfolder per file name.
 
     A subfolder can take any number of part files, so a large result is written in parallel. Names
     are URL-encoded because not every file system or locale can hold accents.
     """
-    encoded = results.select(*TABLES["run_results"]).withColumn("file_name", F.url_encode("file_name"))
+    encoded = results.withColumn("file_name", F.url_encode("file_name"))
     writer = encoded.write.partitionBy("file_name").option("partitionOverwriteMode", "static")
     writer.csv(folder, mode="overwrite", header=True)
 
 
 def read_result_files(spark: SparkSession, folder: str, tag: str = NAME_TAG) -> DataFrame:
-    """The rows that ``write_result_files`` stored under names containing ``tag``. Other files are not opened."""
-    stored = spark.read.csv(folder, schema=ddl(TABLES["run_results"]), header=True, mode="FAILFAST")
+    """``run_results`` rows as ``write_result_files`` stored them. Only names containing ``tag`` are opened."""
+    stored = spark.read.csv(
+        folder, schema=ddl(TABLES["run_results"]), header=True, enforceSchema=False, mode="FAILFAST"
+    )
     return stored.withColumn("file_name", F.url_decode("file_name")).where(F.col("file_name").contains(tag))
 
 
-def read_flat_result_files(spark: SparkSession, folder: str, tag: str = NAME_TAG) -> DataFrame:
-    """``read_result_files`` for a folder that holds each result as a single file, as other tools leave them."""
-    columns = {name: data_type for name, data_type in TABLES["run_results"].items() if name != "file_name"}
-    stored = spark.read.csv(folder, schema=ddl(columns), header=True, mode="FAILFAST", pathGlobFilter=f"*{tag}*")
-    return stored.withColumn("file_name", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+def read_flat_result_files(
+    spark: SparkSession, folder: str, tag: str = NAME_TAG, renamed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``run_results`` from files of any layout: single files as other tools leave them, or ``write_result_files``'.
+
+    Each file is read by its own header, whatever the case and order. Other columns, such as an index or scores, are
+    skipped, and absent learners are null. A lone ``predictions`` column belongs to the learner that has a tuning time.
+    A header with ``;`` means decimal commas. ``renamed`` gives further headings for the store, date and amount.
+    """
+    names = _HEADINGS | {heading: name.replace("week_end", "ds") for heading, name in (renamed or {}).items()}
+    known = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+
+    path = F.col("_metadata.file_path")
+    subfolder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
+    file_name = F.coalesce(F.url_decode(_from_uri(subfolder)), _from_uri(F.col("_metadata.file_name")))
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(file_name.contains(tag) & (F.trim("value") != ""))
+    lines = lines.select(path.alias("path"), file_name.alias("file_name"), "value")
+
+    separator = F.when(F.col("header").contains(";"), ";").otherwise(",")
+    headings = F.transform(
+        _fields(F.lower("header"), separator), lambda name: F.coalesce(F.try_element_at(known, name), name)
+    )
+    headers = lines.where(F.col("value").rlike(r"(?i)\bhorizon\b")).groupBy("path").agg(F.min("value").alias("header"))
+    rows = lookup(lines, headers.withColumn("headings", headings), ["path"]).where("not value <=> header")
+    complete = F.size(F.array_except(F.lit(list(_REQUIRED)), "headings")) == 0
+    complaint = F.raise_error(F.concat("file_name", F.lit(f" needs a header with {', '.join(_REQUIRED)}")))
+    rows = rows.withColumn("fields", F.when(complete, _fields(F.col("value"), separator)).otherwise(complaint))
+
+    def text(name: str) -> Column:
+        return F.nullif(F.get("fields", F.array_position("headings", name).cast("int") - 1), F.lit(""))
+
+    def typed(name: str, data_type: str) -> Column:
+        value = text(name)
+        if name.startswith("prediction_"):
+            is_tuned = F.array_contains("headings", name.replace("prediction", "tuning_time"))
+            value = F.coalesce(value, F.when(is_tuned, text("predictions")))
+        return F.when(separator == ";", F.translate(value, ",", ".")).otherwise(value).cast(data_type).alias(name)
+
+    columns = (typed(name, data_type) for name, data_type in TABLES["run_results"].items() if name != "file_name")
+    return rows.select("file_name", *columns)
+
+
+def _fields(line: Column, separator: Column) -> Column:
+    quoted = F.split(line, F.concat(separator, F.lit(_OUTSIDE_QUOTES)))
+    return F.transform(quoted, lambda field: F.btrim(field, F.lit('" ')))
+
+
+def _from_uri(part: Column) -> Column:
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))

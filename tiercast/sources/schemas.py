@@ -23,6 +23,7 @@ TABLES: Mapping[str, Mapping[str, str]] = {
     },
     "dept_sales": _SALES,
     "sales_updates": {"update_id": "bigint", "received_at": "timestamp", **_SALES},
+    "transactions": {"store": "bigint", "dept": "bigint", "week_end": "date", "weekly_sales": "double"},
     "inbox_lines": {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"},
     "leaf_forecasts": {
         "store": "bigint",

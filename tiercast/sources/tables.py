@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.dates import DAY_FIRST_FORMAT
 from tiercast.sources import filesystem
 from tiercast.sources.schemas import HEADINGS, TABLES, ddl
 
@@ -29,30 +30,46 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"input {name} not found; looked for {' and '.join(candidates)}")
 
 
-def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read input ``name`` from Parquet, from headed CSV (``*.csv``) or from the catalog (``table:<name>``)."""
+def read_table(spark: SparkSession, name: str, location: str, renamed: Mapping[str, str] | None = None) -> DataFrame:
+    """Read input ``name`` from Parquet, from headed CSV (``*.csv``) or from the catalog (``table:<name>``).
+
+    ``renamed`` maps headings, in lower case, to the declared columns that they hold.
+    """
     if location.startswith(CATALOG_PREFIX):
-        frame = spark.table(location.removeprefix(CATALOG_PREFIX))
-    elif location.lower().rstrip("/").endswith(".csv"):
-        frame = _read_headed_csv(spark, name, location)
-    else:
-        frame = spark.read.parquet(location)
-    columns = _column_names(frame.columns)
+        return as_declared(spark.table(location.removeprefix(CATALOG_PREFIX)), name, renamed)
+    if location.lower().rstrip("/").endswith(".csv"):
+        return as_declared(_read_headed_csv(spark, name, location, renamed or {}), name)
+    return as_declared(spark.read.parquet(location), name, renamed)
+
+
+def as_declared(frame: DataFrame, name: str, renamed: Mapping[str, str] | None = None) -> DataFrame:
+    """The declared columns of input ``name``, in their types. Dates where text is declared are spelled day first."""
+    columns = _column_names(frame.columns, renamed or {})
     missing = [column for column in TABLES[name] if column not in columns]
     if missing:
-        raise MissingColumnsError(f"input {name} at {location} lacks the columns: {', '.join(missing)}")
-    return frame.toDF(*columns).selectExpr(*(f"cast({c} as {t}) as {c}" for c, t in TABLES[name].items()))
+        found = ", ".join(frame.columns)
+        raise MissingColumnsError(f"input {name} lacks the columns: {', '.join(missing)}; it has {found}")
+    given = dict(zip(columns, (data_type for _, data_type in frame.dtypes)))
+
+    def typed(column: str, declared: str) -> Column:
+        is_spelled = declared == "string" and given[column].startswith(("date", "timestamp"))
+        return (F.date_format(column, DAY_FIRST_FORMAT) if is_spelled else F.col(column).cast(declared)).alias(column)
+
+    return frame.toDF(*columns).select(*(typed(column, declared) for column, declared in TABLES[name].items()))
 
 
-def _column_names(headings: Iterable[str]) -> list[str]:
-    lowered = (heading.strip().lower() for heading in headings)
-    return [HEADINGS.get(heading, heading) for heading in lowered]
+def _column_names(headings: Iterable[str], renamed: Mapping[str, str]) -> list[str]:
+    """A renamed heading displaces any other that would get the same name."""
+    lowered = [heading.strip().lower() for heading in headings]
+    claimed = {renamed[heading] for heading in lowered if heading in renamed}
+    usual = (HEADINGS.get(heading, heading) for heading in lowered)
+    return [renamed.get(heading, f"_{name}" if name in claimed else name) for heading, name in zip(lowered, usual)]
 
 
-def _read_headed_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
+def _read_headed_csv(spark: SparkSession, name: str, path: str, renamed: Mapping[str, str]) -> DataFrame:
     """The header gives the column order and the declared schema the types. A bad value or missing id fails the job."""
     headings = spark.read.csv(path, header=True).columns
-    columns = _column_names(headings)
+    columns = _column_names(headings, renamed)
     types = {heading: TABLES[name].get(column, "string") for heading, column in zip(headings, columns)}
     rows = spark.read.csv(path, schema=ddl(types), header=True, enforceSchema=False, nullValue="NA", mode="FAILFAST")
     ids = {key: F.coalesce(key, F.raise_error(f"a row of {path} has no {key}")) for key in _IDS if key in columns}
