@@ -26,6 +26,8 @@ PART_BYTES = 32 << 20
 
 _KEY_BYTES = 16
 _PROBES_PER_RANGE = 32
+# These bound the histogram that is collected. More ranges share the probes, and a larger corpus gets larger parts.
+_PROBES_AT_ONCE, _MAX_PARTS = 400_000, 100_000
 
 
 class _Range(NamedTuple):
@@ -57,7 +59,7 @@ def assign_shards(
     keys = materialize(docs.select(sort_key.alias("key"), size.alias("size")), "shard-keys")
     total, largest = (value or 0 for value in keys.agg(F.sum("size"), F.max("size")).first())
 
-    parts_per_shard = max(math.ceil(total / n_shards / part_bytes), 1)
+    parts_per_shard = max(math.ceil(min(total / part_bytes, _MAX_PARTS) / n_shards), 1)
     n_parts = n_shards * parts_per_shard
     targets = [total * part / n_parts for part in range(1, n_parts)]
     slack = max(min(tolerance * total / n_shards, part_bytes / 4), largest) / 2
@@ -84,7 +86,8 @@ def _find_splitters(keys: DataFrame, targets: Sequence[float], slack: float) ->
         cuts = [_nearest(bytes_below, target) for target in targets]
         missed = (target for target, cut in zip(targets, cuts) if abs(bytes_below[cut] - target) > slack)
         too_wide = {known[bisect_right(bytes_below, target) - 1] for target in missed}
-        probes = {probe for found in too_wide if found.low < found.high for probe in _probes_within(found)}
+        n_steps = min(_PROBES_PER_RANGE, _PROBES_AT_ONCE // (len(too_wide) + 1) + 2)
+        probes = {probe for found in too_wide if found.low < found.high for probe in _probes_within(found, n_steps)}
         edges = [0, *(min(found.high + 1, 256**_KEY_BYTES - 1) for found in known)]
         splitters = [edges[cut] for cut in cuts]
         if not probes:
@@ -93,9 +96,9 @@ def _find_splitters(keys: DataFrame, targets: Sequence[float], slack: float) ->
         known = _histogram(keys, sorted(probes.union(splitters)))
 
 
-def _probes_within(found: _Range) -> list[int]:
+def _probes_within(found: _Range, n_steps: int) -> list[int]:
     """Evenly spaced probes from the range's lowest to its highest key, so that it is cut at least once."""
-    return [found.low + (found.high - found.low) * step // _PROBES_PER_RANGE for step in range(_PROBES_PER_RANGE + 1)]
+    return [found.low + (found.high - found.low) * step // n_steps for step in range(n_steps + 1)]
 
 
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Range]:
