@@ -51,4 +51,6 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return tables.write_tables(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    tables.write_order_lines(folder, [], {})
+    return tables.write_tables(folder)

@@ -87,6 +87,17 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_order_lines(folder: Path, lines: Iterable[tuple], nations: dict[int, int | None]) -> None:
+    """Write ``lineitem`` from (supplier, time shipped, amount) and ``supplier`` from each supplier's nation."""
+    schemas = {
+        "lineitem": {"l_suppkey": pa.int64(), "l_shipdate": pa.timestamp("us"), "l_extendedprice": pa.float64()},
+        "supplier": {"s_suppkey": pa.int64(), "s_nationkey": pa.int32()},
+    }
+    for (name, types), rows in zip(schemas.items(), (lines, nations.items())):
+        table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+        pq.write_table(table, folder / f"{name}.parquet")
+
+
 def with_altered_future(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
     """The same sales and covariates in reverse order, with other numbers after the backtest origin."""
     later = {spelled(offset, padded) for offset in range(1, 60) for padded in (True, False)}

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import BAD_DATES, arrow_table, awkward_chain, week
+from tests.tables import BAD_DATES, arrow_table, awkward_chain, week, write_order_lines
 from tests.test_store_models import known, store_sales
 from tests.test_stored_outputs import csv_records
 from tiercast.operators import registry
@@ -83,12 +83,7 @@ def test_transactions_are_summed_into_sundays_and_forecast_coherently(spark, tmp
     lines += [
         (3, datetime(2000, 1, 3), 9.0), (4, days[0], 9.0), (5, days[0], 9.0), (None, days[0], 9.0), (1, None, 9.0)
     ]
-    pq.write_table(
-        pa.table(list(zip(*lines)), ["l_suppkey", "l_shipdate", "l_extendedprice"]), tmp_path / "lineitem.parquet"
-    )
-    pq.write_table(
-        pa.table({"s_suppkey": list(nations), "s_nationkey": list(nations.values())}), tmp_path / "supplier.parquet"
-    )
+    write_order_lines(tmp_path, lines, nations)
     actuals = defaultdict(float)
     for supplier, day, amount in lines[:900]:
         for node in ("Total", "Total/7", f"Total/7/7_{supplier}"):
