@@ -28,17 +28,3 @@ def centred(values: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, np.nda
 def independent_columns(triangle: np.ndarray) -> np.ndarray:
     """From the R of a QR factorisation: whether each column adds a direction to the columns before it."""
     return np.abs(np.diagonal(triangle)) > 1e-9 * np.linalg.norm(triangle, axis=0)[: len(triangle)]
-
-
-def uniform(*counters: np.ndarray | int) -> np.ndarray:
-    """Random numbers in [0, 1) that depend on the broadcast ``counters`` alone, not on what else is in a batch.
-
-    The counters are hashed with the SplitMix64 finaliser.
-    """
-    state = np.zeros(1, np.uint64)
-    for counter in counters:
-        state = state + np.asarray(counter).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-        state ^= state >> 31
-    return (state >> 11) * 2.0**-53
