@@ -80,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     space = fit_latent_space(weighted, rules.rank, rules.power_iterations)
     n_blocks = math.ceil(item_words / rules.block_words)
     blocks = (items.where(F.pmod(F.xxhash64("item_id", "terms"), n_blocks) == block) for block in range(n_blocks))
-    found = (materialize(_search(texts, block.toArrow(), space, rules), "leaks") for block in blocks)
+    found = (_search(texts, block.toArrow(), space, rules) for block in blocks)
     return reduce(lambda some, more: some.union(more), found).distinct()
 
 
@@ -125,13 +125,16 @@ def _hash_terms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rules: LeakRules) -> DataFrame:
     """The leaks of one block of items in all texts."""
+    shipped = texts.sparkSession.sparkContext.broadcast((items, tuple(space)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _ItemBlock(items, space, rules)
+        block = _ItemBlock(shipped.value[0], LatentSpace(*shipped.value[1]), rules)
         for batch in slices(batches, column="terms"):
             yield pa.RecordBatch.from_pylist(block.leaks_in(batch), _LEAKS)
 
-    return texts.mapInArrow(search, from_arrow_schema(_LEAKS))
+    leaks = materialize(texts.mapInArrow(search, from_arrow_schema(_LEAKS)), "leaks")
+    shipped.destroy()
+    return leaks
 
 
 class _ItemBlock:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,11 @@ _PADDING = N_COLUMNS
 _OVERSAMPLING = 8
 _SLICE_BYTES = 4 << 20
 _TASK_BYTES = 64 << 20
-_FAN_IN = 16
+_STRIPES, _FAN_IN = 32, 256
+_SUMS = "stripe long, sum binary"
 _CACHED_ROWS = 512
+# A direction with less than this share of the largest squared length is single-precision noise.
+_DEPENDENT = 1e-11
 
 
 def term_rows(texts: pa.Array) -> pa.Array:
@@ -95,8 +98,7 @@ class Passages:
         return starts // PASSAGE_WORDS, columns.ravel()[starts], np.diff(starts, append=columns.size)
 
 
-@dataclass(frozen=True)
-class LatentSpace:
+class LatentSpace(NamedTuple):
     """``axes`` holds the right singular vectors with ``idf`` multiplied in, so that it applies to raw term counts."""
 
     idf: np.ndarray
@@ -125,52 +127,70 @@ def fit_latent_space(texts: DataFrame, rank: int, power_iterations: int = 0, see
     idf[_PADDING] = 0
     basis = np.random.default_rng(seed).standard_normal((N_COLUMNS + 1, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_iterations + 1):
-        basis = np.linalg.qr(idf[:, None] * total(_covariance_times, idf, idf[:, None] * basis))[0]
-    energies, rotation = np.linalg.eigh(total(_covariance_within, idf, idf[:, None] * basis))
+        product = total(_covariance_times, idf, basis)
+        np.matmul(product, _whitening(product), out=basis)
+        del product
+    energies, rotation = np.linalg.eigh(total(_covariance_within, idf, basis))
     leading = np.argsort(-energies)[:rank]
-    axes = idf[:, None] * basis @ rotation[:, leading].astype(np.float32)
-    return LatentSpace(idf, axes, np.sqrt(np.maximum(energies[leading], 0)))
+    basis *= idf[:, None]
+    return LatentSpace(idf, basis @ rotation[:, leading].astype(np.float32), np.sqrt(np.maximum(energies[leading], 0)))
+
+
+def _whitening(tall: np.ndarray) -> np.ndarray:
+    """The small matrix that makes the columns of ``tall`` orthonormal, or 0 where they are dependent.
+
+    Unlike a QR factorisation, which makes several copies in double precision, this needs no room of ``tall``'s size.
+    """
+    gram = sum(rows.T.astype(np.float64) @ rows for rows in np.array_split(tall, len(tall) // _CACHED_ROWS))
+    squares, directions = np.linalg.eigh(gram)
+    lengths = np.sqrt(np.where(squares > _DEPENDENT * squares.max(), squares, np.inf))
+    return (directions / lengths).astype(np.float32)
 
 
 def _covariance_times(passages: Passages, weights: np.ndarray, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return passages.transposed_times(passages.times(matrix) * (weights / passages.norms(idf) ** 2)[:, None])
+    projected = passages.times(idf[:, None] * matrix) * (weights / passages.norms(idf) ** 2)[:, None]
+    return idf[:, None] * passages.transposed_times(projected)
 
 
 def _covariance_within(passages: Passages, weights: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    projected = passages.times(basis) * (np.sqrt(weights) / passages.norms(idf))[:, None]
+    projected = passages.times(idf[:, None] * basis) * (np.sqrt(weights) / passages.norms(idf))[:, None]
     return (projected.T @ projected).astype(np.float64)
 
 
 def _sum_over_passages(texts: DataFrame, n_tasks: int, term: Callable[..., np.ndarray], constants: tuple) -> np.ndarray:
-    """Add up ``term(passages, weights, *constants)``, an array of fixed size, in a tree of tasks."""
+    """Add up ``term(passages, weights, *constants)``, an array of fixed size, stripe by stripe in a tree of tasks."""
     shipped = texts.sparkSession.sparkContext.broadcast(constants)
 
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in slices(batches, _SLICE_BYTES, "terms"):
             passages = Passages(batch["terms"])
-            yield term(passages, batch["weight"].to_numpy().astype(np.float32)[passages.row], *shipped.value)
+            values = term(passages, batch["weight"].to_numpy().astype(np.float32)[passages.row], *shipped.value)
+            yield from enumerate(np.array_split(values, _STRIPES))
 
     def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sum_row(_decode(value.as_buffer()) for batch in batches for value in batch["sum"])
+        return _sum_stripes((row["stripe"], _decode(row["sum"])) for batch in batches for row in batch.to_pylist())
 
-    sums = texts.coalesce(n_tasks).mapInArrow(lambda batches: _sum_row(terms(batches)), "sum binary")
+    sums = texts.coalesce(n_tasks).mapInArrow(lambda batches: _sum_stripes(terms(batches)), _SUMS)
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _FAN_IN)
-        sums = sums.repartitionById(n_tasks, F.spark_partition_id()).mapInArrow(add_sums, "sum binary")
-    result = _decode(sums.collect()[0][0])
+        receiver = F.spark_partition_id() % n_tasks * _STRIPES + F.col("stripe").cast("int")
+        sums = sums.repartitionById(n_tasks * _STRIPES, receiver).mapInArrow(add_sums, _SUMS)
+    stripes = sorted(sums.collect())
     shipped.destroy()
-    return result
+    return np.concatenate([_decode(encoded) for _, encoded in stripes])
 
 
-def _sum_row(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row with the sum of the ``arrays``, or none if there are none."""
-    if (first := next(arrays, None)) is not None:
+def _sum_stripes(stripes: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for stripe, values in stripes:
+        totals[stripe] = totals.get(stripe, 0) + values
+    for stripe, total in totals.items():
         sink = pa.BufferOutputStream()
-        pa.ipc.write_tensor(pa.Tensor.from_numpy(sum(arrays, first)), sink)
-        yield pa.record_batch({"sum": [sink.getvalue().to_pybytes()]})
+        pa.ipc.write_tensor(pa.Tensor.from_numpy(total), sink)
+        yield pa.record_batch({"stripe": [stripe], "sum": [sink.getvalue().to_pybytes()]})
 
 
-def _decode(encoded: pa.Buffer | bytes) -> np.ndarray:
+def _decode(encoded: bytes) -> np.ndarray:
     return pa.ipc.read_tensor(pa.BufferReader(encoded)).to_numpy()
 
 

@@ -1,18 +1,15 @@
-"""Topics for documents that come without one: k-means clusters of their vocabulary, across languages."""
+"""Topics for documents that come without one: spherical k-means clusters of their vocabulary, across languages."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.columns import bind
 from tiercast.llm import corpus
 from tiercast.llm.arrays import list_rows, row_numbers, slices, sorted_sets
 from tiercast.llm.words import ASCII_LOWER, split_words
@@ -31,21 +28,22 @@ def with_topics(texts: DataFrame, n_topics: int, seed: int = 0) -> DataFrame:
     others = texts.drop("text").schema.toDDL()
     schema = f"{others}, n_words long, vector array<float>"
     vectors = materialize(texts.mapInArrow(_word_vectors, schema), "word-vectors")
-    means = vectors.groupBy(F.col("lang").alias("mean_of")).agg(
-        vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("mean")
-    )
-    means = corpus.broadcast_if_small(materialize(means, "language-means"))
-    explained = F.coalesce(F.try_divide(_dot("vector", "mean"), _dot("mean", "mean")), F.lit(0.0))
-    own = bind(explained, lambda share: F.zip_with("vector", "mean", lambda x, mean: x - share * mean))
-    points = vectors.join(means, F.col("lang").eqNullSafe(F.col("mean_of")))
-    points = points.withColumn("features", array_to_vector(own)).drop("vector", "mean", "mean_of")
-    worded = points.where("n_words > 0")
-    if n_topics < 2 or worded.isEmpty():
-        clustered = points.withColumn("topic", F.lit(0))
-    else:
-        kmeans = KMeans(k=n_topics, seed=seed, maxIter=_ITERATIONS, predictionCol="topic")
-        clustered = kmeans.fit(worded).transform(points)
-    return clustered.withColumn("topic", F.when(F.col("n_words") > 0, F.col("topic"))).drop("features")
+    means = corpus.broadcast_if_small(materialize(_language_means(vectors), "language-means"))
+    points = vectors.join(means, F.col("lang").eqNullSafe(F.col("mean_of"))).drop("mean_of")
+
+    centres = np.random.default_rng(seed).standard_normal((n_topics, _DIMENSIONS))
+    for _ in range(_ITERATIONS):
+        sums = points.select("vector", "mean").mapInArrow(partial(_topic_sums, centres.copy()), "cell long, sum double")
+        # Rounding keeps the order of summation from showing. A topic without texts keeps its centre.
+        for cell, total in sums.groupBy("cell").sum("sum").collect():
+            centres.flat[cell] = round(total, 6)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topics = pa.array(_nearest(_residuals(batch), centres), mask=batch["n_words"].to_numpy() == 0)
+            yield batch.drop_columns(["vector", "mean"]).append_column("topic", topics)
+
+    return points.mapInArrow(label, f"{others}, n_words long, topic long")
 
 
 def _word_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,11 +52,35 @@ def _word_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, bounds = sorted_sets(words.hashes().view(np.int64), words.bounds)
         cells = row_numbers(np.diff(bounds)) * _DIMENSIONS + hashes % _DIMENSIONS
         vectors = np.bincount(cells, np.sign(hashes), batch.num_rows * _DIMENSIONS).reshape(-1, _DIMENSIONS)
-        unit = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
-        vector = list_rows(unit.ravel(), np.arange(batch.num_rows + 1) * _DIMENSIONS)
+        vector = list_rows(_unit(vectors).astype(np.float32).ravel(), np.arange(batch.num_rows + 1) * _DIMENSIONS)
         others = batch.drop_columns("text")
         yield others.append_column("n_words", pa.array(words.counts)).append_column("vector", vector)
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+def _language_means(vectors: DataFrame) -> DataFrame:
+    elements = vectors.select(F.col("lang").alias("mean_of"), F.posexplode("vector"))
+    means = elements.groupBy("mean_of", "pos").agg(F.avg("col").alias("mean"))
+    return means.groupBy("mean_of").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("mean"))
+
+
+def _topic_sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        residuals = _residuals(batch)
+        cells = (_nearest(residuals, centres)[:, None] * _DIMENSIONS + np.arange(_DIMENSIONS)).ravel()
+        used = np.flatnonzero(np.bincount(cells))
+        yield pa.record_batch({"cell": used, "sum": np.bincount(cells, residuals.ravel())[used]})
+
+
+def _residuals(batch: pa.RecordBatch) -> np.ndarray:
+    """The vectors without their parts along their languages' means."""
+    vectors, means = (batch[name].flatten().to_numpy().reshape(-1, _DIMENSIONS) for name in ("vector", "mean"))
+    axes = _unit(means)
+    return vectors - (vectors * axes).sum(axis=1, keepdims=True) * axes
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ _unit(centres).T).argmax(axis=1)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
