@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.columns import bind, record
 from tiercast.llm import corpus
 from tiercast.operators.joins import dominant_keys
 from tiercast.sources.scratch import materialize
@@ -49,7 +50,7 @@ class QualityRules:
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
 ) -> DataFrame:
-    """Per row: ``doc_id``, five counts, ``base_failed``, ``kept``, the ``reason`` if not, two distances and ``text_hash``.
+    """Per row: ``doc_id``, five counts, ``base_failed``, ``kept``, a ``reason`` if not, distances and ``text_hash``.
 
     The counts are ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, those of ``#*$%&|<>``;
     ``n_dup_lines``, lines with a word that repeat an earlier one; and ``n_repeat_words``, words in three-word windows
@@ -126,15 +127,16 @@ def _learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the words of letters that the most documents use. The copies of a dominant text share their votes."""
-    texts = docs.select(corpus.optional(docs, "lang"), corpus.text_hash(), corpus.whole_text()).where("lang is not null")
+    """Per language, the words of letters that the most documents use. Copies of a dominant text share their votes."""
+    texts = docs.select(corpus.optional(docs, "lang"), corpus.text_hash(), corpus.whole_text()).dropna(subset="lang")
     mass_copies = dominant_keys(texts, "text_hash", min_rows=1, n_parts=_DOMINANT_TEXTS)
     word = F.explode(F.array_distinct(corpus.words_of("text"))).alias("word")
     votes = F.expr(f"{_DOMINANT_TEXTS} div coalesce(n_salts, 1) as votes")
     uses = texts.join(F.broadcast(mass_copies), "text_hash", "left").select("lang", votes, word)
     uses = uses.groupBy("lang", "word").agg(F.sum("votes").alias("count"))
-    by_use = Window.partitionBy("lang").orderBy(F.col("word").rlike(r"^\p{L}+$").desc(), F.desc("count"), "word")
-    top = uses.withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") <= rules.n_common_words)
+    of_letters = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(of_letters.desc(), F.desc("count"), "word"))
+    top = uses.withColumn("rank", rank).where((F.col("rank") <= rules.n_common_words) & of_letters)
     return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words"))
 
 
@@ -145,24 +147,26 @@ def _profile(docs: DataFrame, languages: DataFrame, rules: QualityRules) -> Data
     split = (
         texts.withColumn("words", corpus.words_of("text"))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{corpus.SPACES}]")))
-        .withColumn("windows", _sorted_windows(F.col("words")))
+        .withColumn("keys", _window_keys(F.col("words")))
+        .withColumn("windows", _suspect_windows(F.col("words"), F.col("keys")))
+        .withColumn("bins", bind(F.array_join("common_words", ","), _common_word_bins))
         .withColumn("ink", F.array_join("words", ""))
         .withColumn("not_lower", F.regexp_replace("ink", r"\p{Ll}+", ""))
     )
-    n_words = F.size("words")
+    word_counts = (F.size("bins") - F.size(F.array_remove("bins", i + 1)) for i in range(rules.n_common_words))
     counted = split.select(
         "doc_id",
         "text_hash",
         "lang",
         F.length("text").alias("n_chars"),
-        n_words.alias("n_words"),
+        F.size("words").alias("n_words"),
         F.length("ink").alias("word_chars"),
         F.regexp_count("not_lower", F.lit("[#*$%&|<>]")).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         _repeated_words(F.col("windows")).alias("n_repeat_words"),
         F.length("not_lower").alias("n_not_lower"),
         F.array(*(F.regexp_count("not_lower", F.lit(pattern)) for pattern in _CLASSES.values())).alias("class_counts"),
-        F.transform("common_words", lambda word: n_words - F.size(F.array_remove("words", word))).alias("word_counts"),
+        F.slice(F.array(*word_counts), 1, F.array_size("common_words")).alias("word_counts"),
     ).withColumns({name: F.col(name).cast("long") for name in _COUNTS})
     lower_and_space = F.expr("array(word_chars - n_not_lower, n_chars - word_chars)")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -175,14 +179,33 @@ def _profile(docs: DataFrame, languages: DataFrame, rules: QualityRules) -> Data
     ).drop("n_not_lower")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its start, sorted so that equal ones are neighbours."""
+def _common_word_bins(listed: Column) -> Column:
+    """For each use of a common word, its place from 1 in the comma-separated list."""
+    return F.array_remove(F.transform("words", lambda word: F.find_in_set(word, listed)), 0)
+
+
+def _window_keys(words: Column) -> Column:
+    """For every three-word window, its hash in the upper half of a long and its start in the lower, sorted."""
     openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
 
-    def window(word: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[start + 1], words[start + 2]).alias("words"), start.alias("start"))
+    def key(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[start + 1], words[start + 2]), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(openers, key))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The windows that share their hash, spelled out and sorted so that equal ones are neighbours."""
+
+    def shares_hash(key: Column, i: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, i + step)), 32) == 0 for step in (-1, 1))
+        return before | after
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        return record(words=F.concat_ws(" ", words[start], words[start + 1], words[start + 2]), start=start)
 
-    return F.sort_array(F.transform(openers, window))
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), spelled_out))
 
 
 def _repeated_words(windows: Column) -> Column:
