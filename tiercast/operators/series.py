@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,14 @@ def deal_out(frame: DataFrame, rows_per_task: int) -> DataFrame:
     """
     stored = materialize(frame, "work")
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(stored.count() / (cores * rows_per_task))
-    return stored.repartition(cores * max(waves, 1))
+    # A plain repartition would start afresh in each input split, and leave some tasks with several times their share.
+    sizes = dict(stored.groupBy("_metadata.file_name").count().collect())
+    firsts = F.from_json(
+        F.lit(json.dumps(dict(zip(sizes, accumulate(sizes.values(), initial=0))))), "map<string, long>"
+    )
+    number = firsts[F.col("_metadata.file_name")] + F.col("_metadata.row_index")
+    n_tasks = cores * max(math.ceil(sum(sizes.values()) / (cores * rows_per_task)), 1)
+    return stored.withColumn("_task", (number % n_tasks).cast("int")).repartitionById(n_tasks, "_task").drop("_task")
 
 
 def map_batches(
