@@ -71,6 +71,17 @@ def test_copies_and_answered_paraphrases_leak_and_lookalikes_do_not(spark):
     )
 
 
+def test_without_an_answer_a_paraphrase_must_keep_the_rarest_words(spark):
+    common, rare = "the of and to a in is that".split(), "zuvo quixa wexy jyzo".split()
+    frame = prose(3000, 12).split()
+    item = " ".join([*rare, *common, *frame])
+    # Both have about two thirds of the item's words in order: enough for a paraphrase, too few for a copy.
+    rows = [(1, " ".join([*reversed(rare), *common, *frame[:7]])), (2, " ".join([*common, *frame[3:]]))]
+    rows += [(10 + i, f"{prose(10 + i)} {frame[i % 12]}") for i in range(96)]
+    leaks = find_leaks(documents(spark, rows), spark.createDataFrame([(7, item, None)], BENCHMARK))
+    assert rows_of(leaks.select("doc_id", "answer_share")) == [(1, 1.0)]
+
+
 def test_only_the_leaking_text_of_a_shared_id_is_dropped(spark):
     docs = documents(spark, [(1, prose(1)), (1, prose(2)), (None, None)])
     kept = drop_contaminated(docs, spark.createDataFrame([(7, prose(1, 30))], "item_id int, text string"))

@@ -62,7 +62,7 @@ class LeakRules:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``text_hash``, ``item_id`` and the evidence.
 
-    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. For an item without an answer, its last informative
+    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. For an item without an answer, its rarest
     words stand in. Case and punctuation are ignored. Null and empty texts and items match nothing, ids may be null or
     shared, and repeated rows are reported once.
     """
@@ -180,8 +180,8 @@ class _ItemBlock:
         if len(words) < rules.min_loose_words and words.tobytes() not in nearby.tobytes():
             return None
         if not len(answer):
-            weights = self._space.idf[words % N_COLUMNS]
-            answer = words[weights >= np.median(weights)][-_STAND_IN_ANSWER_WORDS:]
+            terms = np.unique(words)
+            answer = terms[np.argsort(self._space.idf[terms % N_COLUMNS], kind="stable")[-_STAND_IN_ANSWER_WORDS:]]
         answer_share = float(np.isin(answer, nearby).mean())
         leaks = lcs_share >= rules.copy_share or answer_share >= rules.answer_share
         return (lcs_share, answer_share) if leaks else None
