@@ -30,6 +30,20 @@ def test_a_hot_text_is_split_to_meet_the_tolerance_in_one_exchange(spark):
     assert plan.count("Exchange") - plan.count("Exchange RoundRobin") == 1
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_one_row_repeated_as_a_third_of_the_table_is_split_too(spark, hot_id):
+    rows = [(hot_id, prose(0, 9)) if i % 3 == 0 else (i, prose(i, i % 17)) for i in range(3000)]
+    docs = documents(spark, rows)
+    sharded = assign_shards(docs, 7, F.length(docs["text"]), tolerance=0.01, part_bytes=10_000)
+    placed, sizes = in_shard_order(sharded), Counter()
+    for row in placed:
+        sizes[row.shard] += row.size
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+    assert [len(row.text) for row in placed] == sorted(len(text) for _, text in rows)
+    assert [sizes[shard] for shard in range(7)] == pytest.approx([sizes.total() / 7] * 7, rel=0.01)
+
+
 def test_shards_are_ranges_of_the_key_with_nulls_first_and_ties_by_id(spark):
     key = F.when(F.col("doc_id") % 7 > 0, F.col("doc_id") % 5 - 2)
     rows = in_shard_order(assign_shards(documents(spark, [(i, "word") for i in range(200)]), 4, key, tolerance=0))

@@ -24,7 +24,8 @@ from tiercast.sources.scratch import materialize
 
 PART_BYTES = 32 << 20
 
-_KEY_BYTES = 16
+# The lengths of a sort key made of the key and the id, and of one with a row number as well.
+_KEY_BYTES, _NUMBERED_KEY_BYTES = 16, 24
 _PROBES_PER_RANGE = 32
 # These bound the histogram that is collected. More ranges share the probes, and a larger corpus gets larger parts.
 _PROBES_AT_ONCE, _MAX_PARTS = 400_000, 100_000
@@ -39,6 +40,14 @@ class _Range(NamedTuple):
     n_rows: int
 
 
+class _Cuts(NamedTuple):
+    """A splitter per target, the number of rows below each, and whether all are as close as was asked."""
+
+    splitters: list[bytes]
+    rows_below: list[int]
+    close_enough: bool
+
+
 def assign_shards(
     docs: DataFrame, n_shards: int, key: Column | None = None, tolerance: float = 0.005, part_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -46,29 +55,35 @@ def assign_shards(
 
     A row's size is its text's UTF-8 bytes plus 1. Shards are consecutive ranges of the integer ``key``, nulls first,
     and slots number a shard's rows from 0 in that order. The default key is a hash of the text, which shuffles the
-    corpus and puts equal texts side by side. Ties go by ``doc_id``, so a group too large for the balance is split; only
-    rows equal in both key and id are never parted. Short of that, each shard is within ``tolerance`` of the mean size,
-    or within the largest row's size if that is more. With fewer rows than shards, some stay empty.
+    corpus and puts equal texts side by side. Ties go by ``doc_id``, and rows equal in both are in no set order, so any
+    group too large for the balance is split. Each shard is within ``tolerance`` of the mean size, or within the largest
+    row's size if that is more. With fewer rows than shards, some stay empty.
 
     A shard is sorted in parts of about ``part_bytes``, so no task holds a whole one.
     """
     if n_shards < 1 or tolerance < 0:
         raise ValueError("there must be at least one shard, and the tolerance cannot be negative")
     sort_key = F.concat(_ordered_bytes(corpus.text_hash() if key is None else key), _ordered_bytes(corpus.doc_id()))
+    part, order = corpus.unused_name(docs, "part"), corpus.unused_name(docs, "sort_key")
     size = F.octet_length(corpus.whole_text()).cast("long") + 1
-    keys = materialize(docs.select(sort_key.alias("key"), size.alias("size")), "shard-keys")
+    keyed, key_and_size = docs.withColumn(order, sort_key), [F.col(order).alias("key"), size.alias("size")]
+    keys = materialize(keyed.select(key_and_size), "shard-keys")
     total, largest = (value or 0 for value in keys.agg(F.sum("size"), F.max("size")).first())
 
     parts_per_shard = max(math.ceil(min(total / part_bytes, _MAX_PARTS) / n_shards), 1)
     n_parts = n_shards * parts_per_shard
     targets = [total * part / n_parts for part in range(1, n_parts)]
     slack = max(min(tolerance * total / n_shards, part_bytes / 4), largest) / 2
-    splitters, rows_below = _find_splitters(keys, targets, slack)
-
-    starts = [0, *rows_below]
-    first_slots = [start - starts[part - part % parts_per_shard] for part, start in enumerate(starts)]
-    part, order = corpus.unused_name(docs, "part"), corpus.unused_name(docs, "sort_key")
-    placed = docs.withColumn(order, sort_key).withColumn(part, _range_number(splitters, F.col(order)))
+    cuts = _find_splitters(keys, _KEY_BYTES, targets, slack)
+    if not cuts.close_enough:
+        # Only repeated rows can be in the way. Numbers tell them apart, and are stored so that every pass agrees.
+        numbered_key = F.concat(order, _ordered_bytes(F.monotonically_increasing_id()))
+        keyed = materialize(keyed.withColumn(order, numbered_key), "numbered-rows")
+        cuts = _find_splitters(keyed.select(key_and_size), _NUMBERED_KEY_BYTES, targets, slack)
+
+    starts = [0, *cuts.rows_below]
+    first_slots = [start - starts[number - number % parts_per_shard] for number, start in enumerate(starts)]
+    placed = keyed.withColumn(part, _range_number(cuts.splitters, F.col(order)))
     first_slot = corpus.constant(first_slots, "array<long>")[F.col(part)]
     added = {
         "size": size,
@@ -78,8 +93,8 @@ def assign_shards(
     return placed.repartitionById(n_parts, part).withColumns(added).drop(part, order)
 
 
-def _find_splitters(keys: DataFrame, targets: Sequence[float], slack: float) -> tuple[list[int], list[int]]:
-    """For each target, a key with that many bytes below it, give or take ``slack``, and the number of rows below it."""
+def _find_splitters(keys: DataFrame, key_bytes: int, targets: Sequence[float], slack: float) -> _Cuts:
+    """For each target, a key with that many bytes below it, give or take ``slack``, or as close as equal keys allow."""
     known = _histogram(keys, [])
     while True:
         bytes_below = [0, *accumulate(found.n_bytes for found in known)]
@@ -87,12 +102,13 @@ def _find_splitters(keys: DataFrame, targets: Sequence[float], slack: float) ->
         missed = (target for target, cut in zip(targets, cuts) if abs(bytes_below[cut] - target) > slack)
         too_wide = {known[bisect_right(bytes_below, target) - 1] for target in missed}
         n_steps = min(_PROBES_PER_RANGE, _PROBES_AT_ONCE // (len(too_wide) + 1) + 2)
-        probes = {probe for found in too_wide if found.low < found.high for probe in _probes_within(found, n_steps)}
-        edges = [0, *(min(found.high + 1, 256**_KEY_BYTES - 1) for found in known)]
-        splitters = [edges[cut] for cut in cuts]
+        divisible = (found for found in too_wide if found.low < found.high)
+        probes = {probe.to_bytes(key_bytes) for found in divisible for probe in _probes_within(found, n_steps)}
+        edges = [0, *(min(found.high + 1, 256**key_bytes - 1) for found in known)]
+        splitters = [edges[cut].to_bytes(key_bytes) for cut in cuts]
         if not probes:
             rows_below = [0, *accumulate(found.n_rows for found in known)]
-            return splitters, [rows_below[cut] for cut in cuts]
+            return _Cuts(splitters, [rows_below[cut] for cut in cuts], not too_wide)
         known = _histogram(keys, sorted(probes.union(splitters)))
 
 
@@ -101,7 +117,7 @@ def _probes_within(found: _Range, n_steps: int) -> list[int]:
     return [found.low + (found.high - found.low) * step // n_steps for step in range(n_steps + 1)]
 
 
-def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Range]:
+def _histogram(keys: DataFrame, probes: Sequence[bytes]) -> list[_Range]:
     """The non-empty ranges between the probes, in key order: at most one more than there are probes."""
     grouped = keys.groupBy(_range_number(probes, F.col("key")).alias("number"))
     counted = grouped.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).collect()
@@ -113,11 +129,11 @@ def _nearest(ascending: Sequence[int], target: float) -> int:
     return above - 1 if above and target - ascending[above - 1] <= ascending[above] - target else above
 
 
-def _range_number(probes: Sequence[int], key: Column) -> Column:
+def _range_number(probes: Sequence[bytes], key: Column) -> Column:
     """How many of the ascending ``probes`` are at or below ``key``."""
     if not probes:
         return F.lit(0)
-    ordered = np.array([probe.to_bytes(_KEY_BYTES) for probe in probes], f"S{_KEY_BYTES}")
+    ordered = np.array(probes, f"S{len(probes[0])}")
 
     @F.arrow_udf("int")
     def search(keys: pa.Array) -> pa.Array:
