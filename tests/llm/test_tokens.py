@@ -113,3 +113,13 @@ def test_fields_spans_and_sentences_as_sections(spark):
     for sections, expected in cases:
         counts = attribute_tokens(row.withColumn("text", text), sections)
         assert rows_of(counts.select("name", "start", "end", "n_tokens")) == expected
+
+
+def test_one_row_repeated_as_a_third_of_the_table_is_written_in_several_parts(spark, tmp_path):
+    rows = [(300, prose(300, 9)) if i % 3 == 0 else (i, prose(i, 9)) for i in range(600)]
+    manifest = write_token_files(documents(spark, rows, n_partitions=8), str(tmp_path), end_id=2, part_bytes=4000)
+    assert max(part.n_docs for part in manifest.collect()) < 120
+    stored = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    doc_ids, texts = zip(*sorted(rows))
+    assert tuple(row.doc_id for row in stored) == doc_ids
+    assert [row.ids for row in stored] == [[*own.ids, 2] for own in encode(texts)]

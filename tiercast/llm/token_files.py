@@ -30,6 +30,7 @@ PART_BYTES = 32 << 20
 
 _ENCODED_BYTES = 2 << 20
 _READ_TOKENS = 1 << 20
+_ORDER = ("doc_id", "text_hash")
 _PARTS = "part long, name string, id_bytes long, n_docs long, n_unnamed long, n_tokens long"
 
 
@@ -52,8 +53,9 @@ def write_token_files(
     encoder = shared_encoder(spark, vocabulary)
     rows = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text())
     n_parts = corpus.task_count(spark, corpus.text_bytes(docs), part_bytes)
-    ordered = rows.repartitionByRange(n_parts, "doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
-    texts = ordered.select("doc_id", corpus.valid_text())
+    # Repeats of one row are interchangeable, so the split that each came from may spread them over several parts.
+    ranged = rows.withColumn("split", F.spark_partition_id()).repartitionByRange(n_parts, *_ORDER, "split")
+    texts = ranged.sortWithinPartitions(*_ORDER).select("doc_id", corpus.valid_text())
     parts = texts.mapInArrow(lambda batches: _write_part(batches, folder, encoder(), end_id), _PARTS)
     # This window sees one row per part, not per document.
     earlier = Window.partitionBy("id_bytes").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
