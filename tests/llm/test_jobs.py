@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql, rows_of, run_sql
@@ -71,6 +73,23 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path, monke
     assert set(kept["mixing"]) < set(clean) and kept["sharding"] == kept["mixing"] != []
 
 
+@pytest.mark.filterwarnings("ignore:the corpus cannot meet")
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_later_stages_do_not_rely_on_the_first_to_remove_odd_rows(spark, tmp_path, name):
+    items = spark.createDataFrame([(1, prose(9007, 30)), (None, None)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, odd_rows())
+    given = Counter(row[:4] for row in docs.collect())
+    kept = Counter(row[:4] for row in dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect())
+    dropped = Counter(row[0] for row in (given - kept).elements())
+    assert kept and kept <= given
+    if name == "mixing":
+        assert dropped >= Counter([9001, 9002, 9003])
+    else:
+        expected = {"near_duplicates": [9007, 9008, None], "decontamination": [9007, 9007], "sharding": []}
+        assert dropped == Counter(expected[name])
+
+
 def test_the_pipeline_passes_an_empty_table_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
