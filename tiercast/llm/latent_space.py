@@ -173,7 +173,8 @@ def _sum_over_passages(texts: DataFrame, n_tasks: int, term: Callable[..., np.nd
     sums = texts.coalesce(n_tasks).mapInArrow(lambda batches: _sum_stripes(terms(batches)), _SUMS)
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _FAN_IN)
-        receiver = F.spark_partition_id() % n_tasks * _STRIPES + F.col("stripe").cast("int")
+        # Above the first level a sender's number tells its stripe, so a plain remainder would not spread a stripe.
+        receiver = F.pmod(F.hash(F.spark_partition_id()), n_tasks) * _STRIPES + F.col("stripe").cast("int")
         sums = sums.repartitionById(n_tasks * _STRIPES, receiver).mapInArrow(add_sums, _SUMS)
     stripes = sorted(sums.collect())
     shipped.destroy()
