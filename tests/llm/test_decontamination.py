@@ -16,6 +16,7 @@ from tiercast.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contamination,
+    words_in_common_runs,
 )
 from tiercast.llm.latent_space import N_COLUMNS, Passages, fit_latent_space, term_rows
 
@@ -82,6 +83,36 @@ def test_without_an_answer_a_paraphrase_must_keep_the_rarest_words(spark):
     assert rows_of(leaks.select("doc_id", "answer_share")) == [(1, 1.0)]
 
 
+def test_common_runs_are_counted_once_and_in_any_order():
+    item = [1, 2, 3, 4, 5, 6, 7, 8]
+    assert [words_in_common_runs(item, [6, 7, 8, 0, 1, 2, 3, 4, 1, 2, 3], size) for size in (3, 4, 5)] == [7, 4, 0]
+    assert words_in_common_runs([1, 2], item, 3) == words_in_common_runs(item, [], 3) == 0
+
+
+def test_reordered_clauses_and_long_excerpts_leak_and_a_short_quote_does_not(spark):
+    items = [(i, prose(4000 + i, size), None) for i, size in enumerate([36, 300])]
+    short, long = (text.split() for _, text, _ in items)
+    planted = [short[24:] + short[12:24] + short[:12], long[130:175], long[130:142]]
+    rows = [(i, " ".join([prose(i, 50), *words, prose(50 + i)])) for i, words in enumerate(planted)]
+    rows += [(100 + i, prose(100 + i)) for i in range(60)]
+    leaks = sorted(find_leaks(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect())
+    assert [(leak.doc_id, leak.item_id, leak.phrase_share) for leak in leaks] == [(0, 0, 1.0), (1, 1, 45 / 300)]
+    assert all(leak.lcs_share < LeakRules().paraphrase_share for leak in leaks)
+
+
+def test_the_cosine_search_recalls_what_checking_every_passage_finds(spark):
+    # More items than the latent space has dimensions, each planted with up to a third of its words replaced.
+    items = [(i, prose(5000 + i, 15 + i % 45), None) for i in range(150)]
+    planted = [edited(text, i, i % 45 // 3 + i % 6) for i, text, _ in items]
+    rows = [(i, f"{prose(i, i % 64)} {text} {prose(200 + i, 40)}") for i, text in enumerate(planted)]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
+    searched, exhaustive = (
+        set(rows_of(find_leaks(docs, benchmark, rules).select("doc_id", "item_id")))
+        for rules in (LeakRules(), LeakRules(min_cosine=-np.inf))
+    )
+    assert searched <= exhaustive and len(searched) >= 0.9 * len(exhaustive) > 90
+
+
 def test_only_the_leaking_text_of_a_shared_id_is_dropped(spark):
     docs = documents(spark, [(1, prose(1)), (1, prose(2)), (None, None)])
     kept = drop_contaminated(docs, spark.createDataFrame([(7, prose(1, 30))], "item_id int, text string"))

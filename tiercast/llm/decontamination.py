@@ -3,6 +3,7 @@
 Corpus and benchmark are cut into passages, and one latent space is fitted to both, with the benchmark as a whole
 weighing as much as the corpus. Every corpus passage is compared with the benchmark's by cosine. Where they are close,
 the words around the passage are checked against the item by longest common subsequence, and against its answer.
+A subsequence cannot follow clauses that changed places, so the phrases that both have in common are counted as well.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ from tiercast.sources.scratch import materialize
 
 _SCORES_AT_ONCE = 1 << 20
 _STAND_IN_ANSWER_WORDS = 4
+_SHARES = ("lcs_share", "phrase_share", "answer_share")
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "item_id": pa.int64(),
         "cosine": pa.float64(),
-        "lcs_share": pa.float64(),
-        "answer_share": pa.float64(),
+        **dict.fromkeys(_SHARES, pa.float64()),
     }
 )
 
@@ -42,9 +43,14 @@ class LeakRules:
     """What counts as a leak.
 
     A passage is a candidate if its cosine reaches ``min_cosine``. An item with less weight than the passage can reach
-    no more than the ratio of their lengths even if copied whole, so the bar is lowered by that ratio. A candidate leaks
-    if ``copy_share`` of the item's words occur around it in order, or ``paraphrase_share`` of them and ``answer_share``
-    of the answer's. An item of fewer than ``min_loose_words`` words leaks only as an unbroken run.
+    no more than the ratio of their lengths even if copied whole, so the bar is lowered by that ratio.
+
+    An item's words are sought around a candidate in two ways: in order, and as phrases of ``phrase_words`` in any
+    order. It leaks if either finds ``copy_share`` of them, or ``paraphrase_share`` of them with ``answer_share`` of the
+    answer's. An item of fewer than ``min_loose_words`` words leaks only as an unbroken run.
+
+    ``conclusive_words`` do not match by chance. So many in a row leak however long the item is, and a paraphrase with
+    so many needs no further evidence where the item has no answer.
 
     A larger benchmark needs a larger ``rank``, or candidates multiply. It is searched ``block_words`` at a time.
     """
@@ -57,6 +63,8 @@ class LeakRules:
     rank: int = 96
     power_iterations: int = 0
     block_words: int = 500_000
+    phrase_words: int = 4
+    conclusive_words: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -86,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the evidence for the item that leaked most fully."""
-    best = F.max(F.struct("lcs_share", "answer_share", "item_id", "cosine")).alias("best")
+    best = F.max(F.struct(*_SHARES, "item_id", "cosine")).alias("best")
     row = F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")
     leaks = find_leaks(docs, benchmark, rules).groupBy(*row)
     own = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.col("text_hash") == F.col("leak_hash"))
@@ -111,6 +119,17 @@ def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - unmatched.bit_count()
 
 
+def words_in_common_runs(left: Sequence[int], right: Sequence[int], size: int) -> int:
+    """How many words of ``left`` lie in a run of ``size`` words that ``right`` has too, wherever it stands there."""
+
+    def runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[skipped:] for skipped in range(size)))
+
+    common = set(runs(left)).intersection(runs(right))
+    starts = (start for start, run in enumerate(runs(left)) if run in common) if common else ()
+    return len({start + step for start in starts for step in range(size)})
+
+
 def _hash_terms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Store ``rows`` with these text ``columns`` as ``term_rows``, so that the passes that follow parse nothing."""
 
@@ -156,8 +175,8 @@ class _ItemBlock:
                 best[row, item] = max(best.get((row, item), ()), (*shares, float(cosine)))
         doc_ids, text_hashes = batch["doc_id"], batch["text_hash"]
         return [
-            dict(zip(_LEAKS.names, (doc_ids[row], text_hashes[row], self._ids[item], cosine, lcs, answer)))
-            for (row, item), (lcs, answer, cosine) in best.items()
+            dict(zip(_LEAKS.names, (doc_ids[row], text_hashes[row], self._ids[item], cosine, *shares)))
+            for (row, item), (*shares, cosine) in best.items()
         ]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
@@ -169,19 +188,25 @@ class _ItemBlock:
             passage, query = np.nonzero(cosines >= self._rules.min_cosine * reachable)
             yield from zip(passage + first, query, np.minimum(cosines[passage, query], 1))
 
-    def _check(self, text: np.ndarray, item: int, start: int) -> tuple[float, float] | None:
-        """The shares of the item and its answer in ``text``, where the item would begin near ``start``, if it leaks."""
+    def _check(self, text: np.ndarray, item: int, start: int) -> tuple[float, float, float] | None:
+        """The item's ``_SHARES`` in ``text``, where it would begin near ``start``, if it leaks."""
         rules, words, answer = self._rules, self._items.text(item), self._answers.text(item)
         begin = max(start - min(len(words), PASSAGE_WORDS), 0)
         nearby = text[begin : start + PASSAGE_WORDS + len(words) + len(answer)]
-        lcs_share = common_subsequence_length(words.tolist(), nearby.tolist()) / len(words)
-        if lcs_share < rules.paraphrase_share:
+        both = words.tolist(), nearby.tolist()
+        in_order, in_phrases = common_subsequence_length(*both), words_in_common_runs(*both, rules.phrase_words)
+        n_found = max(in_order, in_phrases)
+        quoted = in_phrases >= rules.conclusive_words and words_in_common_runs(*both, rules.conclusive_words) > 0
+        if n_found / len(words) < rules.paraphrase_share and not quoted:
             return None
         if len(words) < rules.min_loose_words and words.tobytes() not in nearby.tobytes():
             return None
+        certain = quoted or n_found / len(words) >= rules.copy_share
         if not len(answer):
+            # A leak makes the words that it keeps less rare, so the stand-in alone would miss many paraphrases.
+            certain = certain or n_found >= rules.conclusive_words
             terms = np.unique(words)
             answer = terms[np.argsort(self._space.idf[terms % N_COLUMNS], kind="stable")[-_STAND_IN_ANSWER_WORDS:]]
         answer_share = float(np.isin(answer, nearby).mean())
-        leaks = lcs_share >= rules.copy_share or answer_share >= rules.answer_share
-        return (lcs_share, answer_share) if leaks else None
+        leaks = certain or answer_share >= rules.answer_share
+        return (in_order / len(words), in_phrases / len(words), answer_share) if leaks else None
