@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose
+from tiercast.llm import mixing
 from tiercast.llm.mixing import Mixture, rake, sample_mixture, sampling_probabilities
 from tiercast.llm.topics import with_topics
 
@@ -41,6 +42,45 @@ def test_expected_and_drawn_tokens_meet_three_margins_despite_a_hot_source(spark
     assert sorted(row.doc_id for row in sample.collect()) == sorted(row.doc_id for row in drawn if row.selected)
 
 
+@pytest.mark.parametrize("margin", ["source", "lang"])
+def test_each_of_a_thousand_small_values_is_lifted_beside_a_hot_one(spark, margin):
+    values = ["hot"] * 500 + [None, "", *(f"small-{i}" for i in range(998))]
+    rows = [(i, "w w", *(("en", value) if margin == "source" else (value, "web"))) for i, value in enumerate(values)]
+    drawn = sampling_probabilities(documents(spark, rows).withColumn("theme", F.lit(0)), topic="theme").collect()
+    hot = 500**0.7 / (500**0.7 + 1000)
+    expected = dict.fromkeys(values, (1 - hot) / 1000) | {"hot": hot}
+    assert shares(drawn, margin, "probability") == pytest.approx(expected, rel=1e-9)
+
+
+def test_small_sources_give_nine_tenths_at_most_and_the_others_make_up_the_rest(spark):
+    sizes = [1] * 100 + [20] * 100 + [4000, 8000]
+    docs = documents(spark, [(i, "w " * size, "en", f"site-{i}") for i, size in enumerate(sizes)])
+    drawn = sampling_probabilities(docs, topic="lang").orderBy("doc_id").collect()
+    rest = (0.6 * sum(sizes) - 0.9 * 2100) / (4000**0.7 + 8000**0.7)
+    assert [row.probability for row in drawn] == pytest.approx([0.9] * 200 + [rest / 4000**0.3, rest / 8000**0.3])
+
+
+@pytest.mark.parametrize(
+    ("mixture", "missed"),
+    [(Mixture(), False), (Mixture({"lang": {"de": 0.8, "en": 0, "absent": 0.1}}, max_sweeps=3), True)],
+    ids=["within reach", "out of reach"],
+)
+def test_raking_tables_agrees_with_raking_in_memory(spark, monkeypatch, recwarn, mixture, missed):
+    rng = random.Random(7)
+    langs, sources = ["en", "en", "de", None], ["hot"] * 50 + [None, *(f"small-{i}" for i in range(100))]
+    rows = [(i, "w " * rng.randrange(9), rng.choice(langs), rng.choice(sources)) for i in range(9000)]
+    docs = documents(spark, rows).withColumn("theme", F.col("doc_id") % 3 == 0)
+
+    def probabilities() -> dict:
+        return dict(sampling_probabilities(docs, mixture, topic="theme").select("doc_id", "probability").collect())
+
+    in_memory = probabilities()
+    monkeypatch.setattr(mixing, "_LOCAL_CELLS", 0)
+    monkeypatch.delattr(mixing, "rake")
+    assert probabilities() == pytest.approx(in_memory, rel=1e-9)
+    assert sum("cannot meet all targets" in str(warning.message) for warning in recwarn) == 2 * missed
+
+
 def test_raking_keeps_odds_ratios_and_warns_about_targets_out_of_reach():
     tokens, halves = np.array([60, 20, 10, 10]), [np.full(2, 0.5)] * 2
     values = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]

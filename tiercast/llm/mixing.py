@@ -12,18 +12,22 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm import corpus
 from tiercast.llm.topics import with_topics
-from tiercast.sources.scratch import materialize
+from tiercast.sources.scratch import materialize, new_folder
 
 MARGINS = ("source", "lang", "topic")
 
 # A default target asks for at most this much of what a value has, which leaves the other margins room to fit.
 _MAX_USE = 0.9
 _MAX_WEIGHT = 1e12
+# Up to this many cells are raked in memory, where a sweep costs no Spark job. More get the same sweeps as tables.
+_LOCAL_CELLS = 250_000
+_GROUPS = [f"{margin}_group" for margin in MARGINS]
+_SHARES = [f"{margin}_share" for margin in MARGINS]
 
 
 @dataclass(frozen=True)
@@ -32,14 +36,13 @@ class Mixture:
 
     ``targets`` maps a margin to the shares of its values, for example ``{"lang": {"en": 0.5, "de": 0.3}}``. What is
     left of 1 goes to all other values together, null among them. A margin without targets has its natural shares
-    raised to the power ``smoothing``, which lifts the small ones; values beyond the ``max_values`` largest are pooled.
-    The raked table has a cell per combination of named values, so its size follows from these settings alone.
+    raised to the power ``smoothing``, which lifts the small ones. Each of its values, null too, then has a target of
+    its own, however many there are.
     """
 
     targets: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     token_share: float = 0.6
     smoothing: float = 0.7
-    max_values: int = 64
     n_topics: int = 8
     tolerance: float = 1e-6
     max_sweeps: int = 2000
@@ -65,22 +68,21 @@ def sampling_probabilities(
     that is.
     """
     rows = materialize(_describe(docs, mixture, topic, tokens), "mixture-rows")
-    shares = {margin: mixture.targets.get(margin) or _smoothed_shares(rows, margin, mixture) for margin in MARGINS}
-    numbers = {}
-    for margin, named in shares.items():
-        known = corpus.constant({str(value): number for number, value in enumerate(named)}, "map<string, long>")
-        numbers[f"{margin}_number"] = F.coalesce(F.try_element_at(known, F.col(margin)), F.lit(len(named)))
-    rows = rows.withColumns(numbers)
-
-    cells = rows.groupBy(*numbers).agg(F.sum("n_tokens").alias("n_tokens")).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in numbers])
-    targets = [np.array([*named.values(), max(1 - sum(named.values()), 0)]) for named in shares.values()]
-    fitted = rake(cells["n_tokens"].to_numpy(), [cells[name].to_numpy() for name in numbers], targets, mixture)
-    fitted = docs.sparkSession.createDataFrame(cells.drop_columns("n_tokens").append_column("fitted", pa.array(fitted)))
+    rows = rows.withColumns({group: _group(margin, mixture) for margin, group in zip(MARGINS, _GROUPS)})
+    cells = rows.where("n_tokens > 0").groupBy(*_GROUPS).agg(F.sum("n_tokens").alias("n_tokens"))
+    cells = materialize(cells, "mixture-cells")
+    n_cells, total = cells.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+
+    targeted = cells
+    for margin, group, share in zip(MARGINS, _GROUPS, _SHARES):
+        named = mixture.targets.get(margin)
+        shares = _named_shares(cells, group, named) if named else _smoothed_shares(cells, group, total, mixture)
+        targeted = targeted.join(shares.toDF(group, share), group)
+    fitted = _rake_in_memory(targeted, mixture) if n_cells <= _LOCAL_CELLS else _rake_tables(targeted, total, mixture)
 
     probability = F.when(F.col("n_tokens") > 0, F.col("fitted")).otherwise(0.0)
     selected = corpus.uniform(mixture.seed, "doc_id", "text_hash") < probability
-    return rows.join(F.broadcast(fitted), list(numbers)).select(
+    return rows.join(fitted, _GROUPS, "left").select(
         "doc_id", *MARGINS, "n_tokens", probability.alias("probability"), selected.alias("selected"), "text_hash"
     )
 
@@ -109,15 +111,61 @@ def rake(
         miss = 0.0
         for value, target in zip(values, wanted):
             drawn = np.bincount(value, tokens * np.minimum(weights, 1), len(target))
-            miss = max(miss, np.abs(drawn - target).max() / (budget or 1))
+            miss = max(miss, np.abs(drawn - target).max(initial=0) / (budget or 1))
             weights = np.minimum(weights * (target / np.where(drawn > 0, drawn, 1))[value], _MAX_WEIGHT)
         if miss <= mixture.tolerance:
             break
-    if miss > mixture.tolerance:
-        warnings.warn(f"the corpus cannot meet all targets; one is missed by {miss:.2%} of the sample", stacklevel=2)
+    _warn_if_missed(miss, mixture)
     return np.minimum(weights, 1)
 
 
+def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each cell's groups and its probability, ``fitted``, by ``rake``."""
+    table = cells.toArrow().sort_by([(group, "ascending") for group in _GROUPS])
+    values = [table[group].combine_chunks().dictionary_encode().indices.to_numpy().astype(int) for group in _GROUPS]
+    firsts = (np.unique(value, return_index=True)[1] for value in values)
+    shares = [table[share].to_numpy()[first] for share, first in zip(_SHARES, firsts)]
+    fitted = pa.array(rake(table["n_tokens"].to_numpy(), values, shares, mixture))
+    return F.broadcast(cells.sparkSession.createDataFrame(table.select(_GROUPS).append_column("fitted", fitted)))
+
+
+def _rake_tables(cells: DataFrame, total: int, mixture: Mixture) -> DataFrame:
+    """The same result by an aggregation and a join per margin and sweep. Only single numbers are collected."""
+    spark, budget = cells.sparkSession, mixture.token_share * total
+    folder = new_folder(spark, "mixture-sweeps")
+
+    def store(frame: DataFrame, sweep: int, name: str) -> DataFrame:
+        # A sweep reads only the one before it, so two places take turns and disk use does not grow with the sweeps.
+        path = f"{folder}/{name}-{sweep % 2}"
+        frame.write.parquet(path, mode="overwrite")
+        return spark.read.schema(frame.schema).parquet(path)
+
+    cells = materialize(cells.withColumn("weight", F.lit(float(mixture.token_share))), "mixture-weights")
+    probability, drawn, target = F.least("weight", F.lit(1.0)), F.col("drawn"), F.col("target")
+    factor = (target / F.when(drawn > 0, drawn).otherwise(1)).alias("factor")
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+    miss = 0.0
+    for sweep in range(mixture.max_sweeps):
+        gaps = []
+        for group, share in zip(_GROUPS, _SHARES):
+            sums = cells.groupBy(group).agg(
+                F.sum(F.col("n_tokens") * probability).alias("drawn"), (budget * F.max(share)).alias("target")
+            )
+            sums = store(sums, sweep, group)
+            gaps.append(sums.agg(F.max(F.abs(drawn - target))).first()[0])
+            cells = cells.join(sums.select(group, factor), group).withColumn("weight", weight).drop("factor")
+        cells, miss = store(cells, sweep, "cells"), max(gaps) / budget
+        if miss <= mixture.tolerance:
+            break
+    _warn_if_missed(miss, mixture)
+    return cells.select(*_GROUPS, probability.alias("fitted"))
+
+
+def _warn_if_missed(miss: float, mixture: Mixture) -> None:
+    if miss > mixture.tolerance:
+        warnings.warn(f"the corpus cannot meet all targets; one is missed by {miss:.2%} of the sample", stacklevel=3)
+
+
 def _describe(docs: DataFrame, mixture: Mixture, topic: str | None, tokens: str | None) -> DataFrame:
     """Each row's identity, its values on the margins as strings, and ``n_tokens``."""
     known = [corpus.doc_id(), corpus.text_hash(), corpus.optional(docs, "source"), corpus.optional(docs, "lang")]
@@ -132,15 +180,37 @@ def _describe(docs: DataFrame, mixture: Mixture, topic: str | None, tokens: str
     return rows.select("doc_id", "text_hash", "source", "lang", F.col("topic").cast("string"), n_tokens)
 
 
-def _smoothed_shares(rows: DataFrame, margin: str, mixture: Mixture) -> dict[str, float]:
-    sizes = rows.groupBy(margin).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
-    natural = sizes.select(margin, (F.col("n_tokens") / sizes.agg(F.sum("n_tokens")).scalar()).alias("share"))
-    largest = dict(natural.dropna().orderBy(F.desc("share"), margin).limit(mixture.max_values).collect())
-    have = np.array([*largest.values(), max(1 - sum(largest.values()), 0)])
-    limit, shares = have * max(_MAX_USE / mixture.token_share, 1), have**mixture.smoothing
-    full = np.zeros(len(have), bool)
+def _group(margin: str, mixture: Mixture) -> Column:
+    """What a row has in common with the others under its target on this margin; never null, so that it joins."""
+    named = mixture.targets.get(margin)
+    if not named:
+        # The prefix tells an empty value from null, and bytes need not be valid UTF-8.
+        return F.coalesce(F.concat(F.lit("="), F.col(margin)), F.lit("")).cast("binary")
+    known = corpus.constant({str(value): number for number, value in enumerate(named)}, "map<string, long>")
+    return F.coalesce(F.try_element_at(known, F.col(margin)), F.lit(len(named)))
+
+
+def _named_shares(cells: DataFrame, group: str, named: Mapping[str, float]) -> DataFrame:
+    """Each group and its given share, which takes up its part of the shares of groups without tokens."""
+    given = corpus.constant([*map(float, named.values()), max(1 - float(sum(named.values())), 0.0)], "array<double>")
+    present = cells.select(group).distinct().withColumn("share", F.get(given, F.col(group).cast("int")))
+    return present.select(group, F.col("share") / (present.agg(_stable_sum(F.col("share"))).first()[0] or 1))
+
+
+def _smoothed_shares(cells: DataFrame, group: str, total: int, mixture: Mixture) -> DataFrame:
+    """Each group and its smoothed share. What a group cannot supply passes to the others in proportion."""
+    natural = cells.groupBy(group).agg((F.sum("n_tokens") / total).alias("have"))
+    limit, smoothed = F.col("have") * max(_MAX_USE / mixture.token_share, 1), F.col("have") ** mixture.smoothing
+    scale = 0.0
     while True:
-        shares = np.where(full, limit, shares * (1 - limit[full].sum()) / (shares[~full].sum() or 1))
-        if not (shares > limit).any():
-            return dict(zip(largest, shares.tolist()))
-        full |= shares > limit
+        full = scale * smoothed > limit
+        taken, free = natural.agg(_stable_sum(F.when(full, limit)), _stable_sum(F.when(~full, smoothed))).first()
+        # The scale rises as long as further groups fill up.
+        if not free or (1 - taken) / free <= scale:
+            return natural.select(group, F.least(scale * smoothed, limit))
+        scale = (1 - taken) / free
+
+
+def _stable_sum(shares: Column) -> Column:
+    """A sum, 0 for no rows, that does not depend on their order, because it is taken in decimals."""
+    return F.coalesce(F.sum(shares.cast("decimal(38, 24)")).cast("double"), F.lit(0.0))
