@@ -46,7 +46,8 @@ def refresh_hierarchy_totals(
 
 def _open_history(inputs: Inputs, outputs: Outputs) -> tuple[KeyedTable, DataFrame]:
     """The stored history and the latest update per leaf and week. Updates without a valid date are set aside."""
-    delivered, initial = inputs.table("sales_updates"), updates.initial_history(inputs.sales)
+    delivered = inputs.table("sales_updates")
+    initial = updates.initial_history(inputs.sales, inputs.table("dept_sales").count())
     winners = updates.latest(panel.clean_sales(delivered), updates.LEAF_WEEK, updates.ARRIVAL_ORDER)
     history, accepted, _ = concurrently(
         inputs.spark,
