@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.numeric import CONSTANT_TOLERANCE, array_mean, pearson
 from tiercast.kernels.correlation import pairwise_pearson
-from tiercast.operators.series import map_series, pack
+from tiercast.operators.series import map_series, pack, with_parent_columns
 from tiercast.operators.windows import changes, lead_names
+from tiercast.sources.scratch import materialize
 
 _Z_95 = 1.96
 
@@ -63,19 +64,29 @@ def change_correlations(series: DataFrame, keys: Sequence[str], lags: int, limit
     return per_lag.select(*keys, F.inline("both")).where(F.abs("r") > limit)
 
 
-def correlation_pairs(series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int) -> DataFrame:
-    """``r`` and ``n_pairs`` for every two of ``y``, its leads and the covariates, with ``col_a`` < ``col_b``."""
-    rows, names = _matrix_rows(series, keys, covariates, leads)
+def correlation_pairs(
+    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int, shared: DataFrame | None = None
+) -> DataFrame:
+    """``r`` and ``n_pairs`` for every two of ``y``, its leads and the covariates, with ``col_a`` < ``col_b``.
+
+    The covariates are columns of ``series`` or, if it is given, of ``shared``, which has a row per first key and date.
+    """
+    rows, names = _matrix_rows(series, keys, covariates, leads, shared)
     cells = rows.select(*keys, F.col("feature").alias("col_a"), "n_pairs", F.posexplode("r").alias("position", "r"))
     named = cells.withColumns({"col_b": F.get(names, "position"), "n_pairs": F.get("n_pairs", "position")})
     return named.where(F.col("col_a") < F.col("col_b")).select(*keys, "col_a", "col_b", "n_pairs", "r")
 
 
 def persistent_columns(
-    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int, limit: float
+    series: DataFrame,
+    keys: Sequence[str],
+    covariates: Sequence[str],
+    leads: int,
+    limit: float,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """The columns whose correlation exceeds ``limit`` with ``y`` and with every one of its leads."""
-    rows, _ = _matrix_rows(series, keys, covariates, leads)
+    rows, _ = _matrix_rows(series, keys, covariates, leads, shared)
     strengths = F.transform(F.slice("r", 1, leads + 1), lambda r: F.coalesce(F.abs(r), F.lit(-1.0)))
     weakest = rows.select(*keys, "feature", F.get("r", 0).alias("r_target"), F.array_min(strengths).alias("min_abs_r"))
     return weakest.where(F.col("min_abs_r") > limit)
@@ -113,7 +124,7 @@ def _against_value(other: Column) -> tuple[Column, Column]:
 
 
 def _matrix_rows(
-    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int
+    series: DataFrame, keys: Sequence[str], covariates: Sequence[str], leads: int, shared: DataFrame | None
 ) -> tuple[DataFrame, Column]:
     """One row per series and ``feature`` with arrays ``n_pairs`` and ``r``, and the names that index them.
 
@@ -121,8 +132,13 @@ def _matrix_rows(
     """
     names = F.lit(["y", *lead_names(leads), *covariates])
     later = [F.slice("y", k + 1, F.size("y")) for k in range(1, leads + 1)]
+    if shared is None:
+        packed = pack(series.repartition(*keys), keys, ["y", *covariates])
+    else:
+        own = materialize(pack(series.repartition(*keys), keys), "packed-series")
+        packed = with_parent_columns(own, keys, shared, covariates)
     matrices = map_series(
-        pack(series.repartition(*keys), keys, ["y", *covariates]),
+        packed,
         lambda columns: pairwise_pearson(columns, columns, CONSTANT_TOLERANCE),
         inputs=[F.array("y", *later, *covariates)],
         returns="n_pairs array<array<bigint>>, r array<array<double>>",
